@@ -4,7 +4,8 @@ Each ``.sql`` file in the package states, in DuckDB SQL over the exports
 registered as views under their table names, what one job returns with the
 default parameters of ``salescope.config``. A line ``-- include: NAME`` is
 replaced by ``NAME AS (<body of NAME.sql>),`` so reports can start from the
-cleaned opportunities without repeating the cascade.
+cleaned opportunities without repeating the cascade; a line
+``-- splice: NAME`` inserts the text of ``NAME.sql`` as it is (a list of CTEs).
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ def _resolve(text: str, raw: dict[str, str]) -> str:
         stripped = line.strip()
         if stripped.startswith("-- include:"):
             name = stripped.split(":", 1)[1].strip()
-            out.append(f"{name} AS ({_resolve(raw[name], raw)}),")
+            out.append(f"{name} AS ({_resolve(raw[name], raw).strip().rstrip(';')}),")
+        elif stripped.startswith("-- splice:"):
+            name = stripped.split(":", 1)[1].strip()
+            out.append(_resolve(raw[name], raw))
         else:
             out.append(line)
     return "\n".join(out)
