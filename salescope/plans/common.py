@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from salescope.functions.expressions import bu_group
 
 DEC = "decimal(28,2)"
-ZERO = F.lit(0).cast(DEC)
+
+
+def zero() -> Column:
+    return F.lit(0).cast(DEC)
 
 
 def principal_filter(principals: Iterable[str] | None, column: str = "principal") -> Column:

@@ -18,7 +18,7 @@ from salescope.functions.expressions import round_even
 from salescope.operators.ranking import top_k, with_total
 from salescope.operators.visits import visit_counts, with_visit_counts
 from salescope.period import Period
-from salescope.plans.common import DEC, ZERO, principal_filter, product_lists, sum_where, with_bu_group
+from salescope.plans.common import DEC, principal_filter, zero, product_lists, sum_where, with_bu_group
 
 CUSTOMER_COLUMNS = ["customer", "kg", "products"]
 
@@ -143,7 +143,7 @@ def new_customers(sales: DataFrame, period: Period, principals=None, include_sta
         (F.col("year") < y) | ((F.col("year") == y) & (F.col("month") <= period.end.month))
     )
     per = s.groupBy("customer").agg(
-        F.min("month_start").alias("first_month"), F.coalesce(F.sum("kg"), ZERO).alias("kg")
+        F.min("month_start").alias("first_month"), F.coalesce(F.sum("kg"), zero()).alias("kg")
     )
     start = F.lit(period.start)
     keep = (F.col("first_month") >= start) if include_start else (F.col("first_month") > start)
@@ -230,7 +230,7 @@ def customer_movement_classes(sales: DataFrame, period: Period, principals=None)
         sum_where((F.col("year") == y - 1) & in_months, "kg").alias("kg_y1"),
         sum_where(in_y & in_months, "kg").alias("kg_y0"),
         sum_where(in_y, "kg").alias("kg_in_y"),
-        F.coalesce(F.sum("kg"), ZERO).alias("kg_all"),
+        F.coalesce(F.sum("kg"), zero()).alias("kg_all"),
         F.min(F.when(in_y, F.col("month_start"))).alias("first_in_y"),
         F.max(F.when(~in_y, F.col("month_start"))).alias("last_before_y"),
         F.min("month_start").alias("first_month"),

@@ -19,20 +19,15 @@ from salescope.operators.ranking import with_total
 from salescope.period import Period, created_by, in_year
 from salescope.plans.common import DEC, principal_filter, sorted_distinct_join, with_bu_group
 
-LINE_ORDER = [
-    F.col("value_usd").desc_nulls_last(),
-    F.col("opportunity_id").asc(),
-    F.col("project").asc(),
-    F.col("final_customer").asc_nulls_first(),
-    F.col("product_group").asc(),
-]
-KG_ORDER = [
-    F.col("kg").desc_nulls_last(),
-    F.col("opportunity_id").asc(),
-    F.col("project").asc(),
-    F.col("final_customer").asc_nulls_first(),
-    F.col("product_group").asc(),
-]
+def _line_order(measure: str) -> list:
+    """Largest ``measure`` first (NULL last), then the opportunity id, then the rest of the key as tie-break."""
+    return [
+        F.col(measure).desc_nulls_last(),
+        F.col("opportunity_id").asc(),
+        F.col("project").asc(),
+        F.col("final_customer").asc_nulls_first(),
+        F.col("product_group").asc(),
+    ]
 
 
 def _not_canceled() -> Column:
@@ -50,7 +45,7 @@ def _management_lines(rows: DataFrame, n: int, with_close: bool) -> DataFrame:
     cols += ["value_usd", "kg", "opportunity_id"]
     out = with_total(
         with_bu_group(rows),
-        LINE_ORDER,
+        _line_order("value_usd"),
         n,
         columns=cols,
         measures=["value_usd", "kg"],
@@ -181,7 +176,7 @@ def open_rows(clean: DataFrame, period: Period, principals=None, due_in_y: bool
 def _repriced_table(rows: DataFrame, latest_price: DataFrame, n: int | None, cols: list[str]) -> DataFrame:
     priced = reprice(rows, latest_price)
     out = with_total(
-        priced, KG_ORDER, n, columns=cols, measures=["kg", "usd"], types={"kg": DEC, "usd": USD}
+        priced, _line_order("kg"), n, columns=cols, measures=["kg", "usd"], types={"kg": DEC, "usd": USD}
     )
     return out
 
@@ -280,7 +275,7 @@ def product_watchlist(
         return out.select("rank", "is_total", "product_group", "project", "kg", "usd", "expected_close_at", "n_rows")
     cols = ["opportunity_id", "product_group", "project", "kg", "usd", "expected_close_at"]
     priced = reprice(rows, latest_price)
-    out = with_total(priced, KG_ORDER, None, columns=cols, measures=["kg", "usd"], always=True,
+    out = with_total(priced, _line_order("kg"), None, columns=cols, measures=["kg", "usd"], always=True,
                      types={"kg": DEC, "usd": USD})
     return out.select("rank", "is_total", *cols, "n_rows")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from salescope.functions.expressions import month_key, replace_chain, yes_no
 from salescope import config
@@ -16,6 +17,8 @@ from salescope.sources import schemas
 from salescope.sources.tables import read_table
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields] + ["month_start"]
+# The stored ledger: the export's columns and the month key (year comes back as the partition column).
+STORED_LEDGER = StructType(schemas.LEDGER.fields + [StructField("month_start", DateType())])
 
 
 def ledger_reasons() -> F.Column:
@@ -42,8 +45,7 @@ def ingest_ledger(
     valid, bad = split_ledger(read_table(spark, source, "ledger", fmt))
     valid.write.mode("overwrite").partitionBy("year").parquet(target)
     bad.write.mode("overwrite").parquet(quarantine)
-    schema = schemas.LEDGER.add("month_start", "date")
-    return spark.read.schema(schema).parquet(target).select(*LEDGER_COLUMNS)
+    return spark.read.schema(STORED_LEDGER).parquet(target).select(*LEDGER_COLUMNS)
 
 
 def typed_opportunity_lines(raw: DataFrame) -> DataFrame:
