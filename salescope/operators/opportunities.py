@@ -7,15 +7,22 @@ looks only at keys with several rows and a non-NULL final customer. A rule
 which is ``min(c) != max(c)``.
 
 The rules are decided from grouped aggregates, never from windows over the
-lines: rules 1-2 from one aggregate per key, rules 3-4 from aggregates per
-(key, priority) - at most twelve rows per key - and rules 5-6 from one final
-``min`` over a struct per key. Aggregates pre-combine on the map side, so a
-key that holds a third of all lines (the unnamed projects of one large
-customer do) shrinks to one partial row per task before any shuffle. The
-per-key decision tables hold only keys where a rule fires, usually small
-enough for AQE to broadcast; otherwise the joins run as sort-merge joins whose
-skewed partitions AQE splits. The plan stays linear: each stage reads the
-one before it at most twice.
+lines, and the lines are read twice in all:
+
+1. One aggregate per (K, priority) - at most twelve rows per key, however many
+   lines it holds - carries counts and value ranges for each of the four line
+   sets rules 1 and 2 can leave (all lines, not canceled, not zero, neither).
+   A window over those few rows per key then decides rules 1-3, and a further
+   aggregate per (final_customer, product_group) decides rule 4's scope test.
+2. The per-key decisions (only keys where a rule fires) are joined onto the
+   lines, giving each line its survive-rule-4 flag, and one aggregate per K
+   picks the rule 5 / rule 6 survivor as ``min`` over a struct.
+
+Aggregates pre-combine on the map side, so a key that holds a third of all
+lines (the unnamed projects of one large customer do) shrinks to one partial
+row per task before any shuffle. The decision table is small enough for AQE
+to broadcast in practice; when it is not, the join is a sort-merge join whose
+skewed partitions AQE splits.
 """
 
 from __future__ import annotations
@@ -99,98 +106,118 @@ def _varies(lo: str | Column, hi: str | Column) -> Column:
     return _flag(lo != hi)
 
 
-def rules_1_2(df: DataFrame) -> DataFrame:
-    """Rules 1 and 2 from one aggregate per key.
+def _canceled() -> Column:
+    return _flag(F.col("status") == F.lit(config.CANCELED))
 
-    Rule 1 drops canceled rows when the status varies; rule 2 then looks at
-    the survivors, so the aggregate also carries the value range and row
-    count of the non-canceled rows. Adds ``_drop1`` and ``_drop2`` flags.
-    """
-    canceled = _flag(F.col("status") == F.lit(config.CANCELED))
-    stats = (
-        df.where(_dup_group())
-        .groupBy(*KEY)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("status").alias("_s_lo"),
-            F.max("status").alias("_s_hi"),
-            F.min("value_usd").alias("_v_lo"),
-            F.max("value_usd").alias("_v_hi"),
-            F.count_if(~canceled).alias("_n_nc"),
-            F.min(F.when(~canceled, F.col("value_usd"))).alias("_vnc_lo"),
-            F.max(F.when(~canceled, F.col("value_usd"))).alias("_vnc_hi"),
-        )
+
+def _zero() -> Column:
+    return _flag(F.col("value_usd") == F.lit(0))
+
+
+# The four line sets rules 1 and 2 can leave in a key, by (rule 1 fired, rule 2 fired).
+_VARIANTS = {
+    (False, False): lambda: F.lit(True),
+    (True, False): lambda: ~_canceled(),
+    (False, True): lambda: ~_zero(),
+    (True, True): lambda: ~_canceled() & ~_zero(),
+}
+
+
+def _pick(f1: Column, f2: Column, name: str) -> Column:
+    """The column ``{name}_{i}`` of the variant chosen by the two rule flags."""
+    return (
+        F.when(f1 & f2, F.col(f"{name}_3"))
+        .when(f1, F.col(f"{name}_1"))
+        .when(f2, F.col(f"{name}_2"))
+        .otherwise(F.col(f"{name}_0"))
     )
-    f1 = (F.col("_n") > 1) & _varies("_s_lo", "_s_hi")
-    n1 = F.when(f1, F.col("_n_nc")).otherwise(F.col("_n"))
-    v1_lo = F.when(f1, F.col("_vnc_lo")).otherwise(F.col("_v_lo"))
-    v1_hi = F.when(f1, F.col("_vnc_hi")).otherwise(F.col("_v_hi"))
-    f2 = (n1 > 1) & _varies(v1_lo, v1_hi)
-    fired = stats.where(f1 | f2).select(*KEY, f1.alias("_f1"), f2.alias("_f2"))
-    joined = df.join(fired, on=KEY, how="left")
-    drop1 = _flag(F.col("_f1")) & canceled
-    drop2 = ~drop1 & _flag(F.col("_f2")) & _flag(F.col("value_usd") == F.lit(0))
-    return joined.withColumn("_drop1", drop1).withColumn("_drop2", drop2).drop("_f1", "_f2")
-
-
-def rules_3_4(df: DataFrame) -> DataFrame:
-    """Rules 3 and 4 on the survivors of rule 2, from aggregates per (key, priority).
-
-    A key has at most one aggregate row per priority (twelve, NULL included),
-    so the window that finds the key's top priority spans a bounded number of
-    rows however many lines the key holds. Rule 4's scope test then runs on
-    one row per key. Adds ``_drop3`` and ``_drop4`` flags.
+
+
+def rule_decisions(lines: DataFrame) -> DataFrame:
+    """Per key where any of rules 1-4 fires: the flags and the values rules 3 and 4 keep.
+
+    Columns: K, ``_f1``, ``_f2``, ``_f3``, ``_best3`` (kept priority), ``_f4``,
+    ``_best4`` (kept value).
     """
+    aggs = [F.min("status").alias("_s_lo"), F.max("status").alias("_s_hi")]
+    for i, cond in enumerate(_VARIANTS.values()):
+        c = cond()
+        aggs += [
+            F.count_if(c).alias(f"_n_{i}"),
+            F.min(F.when(c, F.col("value_usd"))).alias(f"_vlo_{i}"),
+            F.max(F.when(c, F.col("value_usd"))).alias(f"_vhi_{i}"),
+        ]
+    per_class = lines.where(_dup_group()).groupBy(*KEY, "priority").agg(*aggs)
+
+    key = Window.partitionBy(*KEY)
+    # Rule 1: status varies among all lines of the key.
+    per_class = per_class.withColumn("_f1", (F.sum("_n_0").over(key) > 1) & _varies(
+        F.min("_s_lo").over(key), F.max("_s_hi").over(key)
+    ))
+    # Rule 2: value varies among the survivors of rule 1.
+    n1 = F.when(F.col("_f1"), F.sum("_n_1").over(key)).otherwise(F.sum("_n_0").over(key))
+    lo1 = F.when(F.col("_f1"), F.min("_vlo_1").over(key)).otherwise(F.min("_vlo_0").over(key))
+    hi1 = F.when(F.col("_f1"), F.max("_vhi_1").over(key)).otherwise(F.max("_vhi_0").over(key))
+    per_class = per_class.withColumn("_f2", (n1 > 1) & _varies(lo1, hi1))
+    # Survivors of rule 2 in this priority class.
+    f1, f2 = F.col("_f1"), F.col("_f2")
     per_class = (
-        df.where(_dup_group())
-        .groupBy(*KEY, "priority")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("value_usd").alias("_v_lo"),
-            F.max("value_usd").alias("_v_hi"),
-        )
+        per_class.withColumn("_m", _pick(f1, f2, "_n"))
+        .withColumn("_mlo", _pick(f1, f2, "_vlo"))
+        .withColumn("_mhi", _pick(f1, f2, "_vhi"))
     )
-    w = Window.partitionBy(*KEY)
+    # Rule 3: priority varies among the survivors of rule 2; keep the top priority.
+    live_p = F.when(F.col("_m") > 0, F.col("priority"))
     per_class = (
-        per_class.withColumn("_nk", F.sum("_n").over(w))
-        .withColumn("_p_lo", F.min("priority").over(w))
-        .withColumn("_p_hi", F.max("priority").over(w))
+        per_class.withColumn("_n2", F.sum("_m").over(key))
+        .withColumn("_p_lo", F.min(live_p).over(key))
+        .withColumn("_p_hi", F.max(live_p).over(key))
     )
-    f3 = (F.col("_nk") > 1) & _varies("_p_lo", "_p_hi")
+    f3 = (F.col("_n2") > 1) & _varies("_p_lo", "_p_hi")
     kept3 = ~f3 | _flag(F.col("priority") == F.col("_p_hi"))
     per_key = (
-        per_class.where(kept3)
+        per_class.withColumn("_f3", f3)
         .groupBy(*KEY)
         .agg(
-            F.first(f3).alias("_f3"),
+            F.first("_f1").alias("_f1"),
+            F.first("_f2").alias("_f2"),
+            F.first("_f3").alias("_f3"),
             F.first("_p_hi").alias("_best3"),
-            F.sum("_n").alias("_n3"),
-            F.min("_v_lo").alias("_v3_lo"),
-            F.max("_v_hi").alias("_v3_hi"),
+            F.sum(F.when(kept3, F.col("_m")).otherwise(0)).alias("_n3"),
+            F.min(F.when(kept3, F.col("_mlo"))).alias("_v3_lo"),
+            F.max(F.when(kept3, F.col("_mhi"))).alias("_v3_hi"),
         )
     )
-    dup = per_key.where(F.col("_n3") > 1)
+    # Rule 4: value varies across the scope's keys that are still duplicated; keep the key's top value.
     varying_scopes = (
-        dup.groupBy(*SCOPE)
+        per_key.where(F.col("_n3") > 1)
+        .groupBy(*SCOPE)
         .agg(F.min("_v3_lo").alias("_s_lo"), F.max("_v3_hi").alias("_s_hi"))
         .where(_varies("_s_lo", "_s_hi"))
         .select(*SCOPE, F.lit(True).alias("_scope_varies"))
     )
-    decisions = (
+    return (
         per_key.join(varying_scopes, on=SCOPE, how="left")
         .select(
-            *KEY,
-            "_f3",
-            "_best3",
+            *KEY, "_f1", "_f2", "_f3", "_best3",
             ((F.col("_n3") > 1) & _flag(F.col("_scope_varies"))).alias("_f4"),
             F.col("_v3_hi").alias("_best4"),
         )
-        .where(F.col("_f3") | F.col("_f4"))
+        .where(F.col("_f1") | F.col("_f2") | F.col("_f3") | F.col("_f4"))
+    )
+
+
+def flag_lines(lines: DataFrame) -> DataFrame:
+    """Lines with ``_s1`` .. ``_s4``: whether each survives rules 1 to 4."""
+    joined = lines.join(rule_decisions(lines), on=KEY, how="left")
+    s1 = ~(_flag(F.col("_f1")) & _canceled())
+    s2 = s1 & ~(_flag(F.col("_f2")) & _zero())
+    s3 = s2 & (~_flag(F.col("_f3")) | _flag(F.col("priority") == F.col("_best3")))
+    s4 = s3 & (~_flag(F.col("_f4")) | _flag(F.col("value_usd") == F.col("_best4")))
+    return (
+        joined.withColumn("_s1", s1).withColumn("_s2", s2).withColumn("_s3", s3).withColumn("_s4", s4)
+        .drop("_f1", "_f2", "_f3", "_best3", "_f4", "_best4")
     )
-    joined = df.join(decisions, on=KEY, how="left")
-    drop3 = _flag(F.col("_f3")) & ~_flag(F.col("priority") == F.col("_best3"))
-    drop4 = ~drop3 & _flag(F.col("_f4")) & ~_flag(F.col("value_usd") == F.col("_best4"))
-    return joined.withColumn("_drop3", drop3).withColumn("_drop4", drop4).drop("_f3", "_best3", "_f4", "_best4")
 
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -203,7 +230,7 @@ def _latest_first(c: str) -> Column:
 
 
 def rules_5_6(df: DataFrame) -> DataFrame:
-    """Rules 5 and 6 as one aggregate per key (NULL final customers form keys here).
+    """Rules 5 and 6 as one aggregate per key over the survivors of rule 4 (NULL final customers form keys here).
 
     If the creation time varies within a duplicated key, the latest rows stay
     and of those the lowest id wins; otherwise the lowest id wins. Both picks
@@ -231,60 +258,46 @@ def rules_5_6(df: DataFrame) -> DataFrame:
     return picked.select(*KEY, "_row.*")
 
 
-def rule_stages(raw: DataFrame, rules: CleaningRules = config.DEFAULT_RULES) -> list[tuple[str, DataFrame]]:
-    """The cascade as named stages (exclusions, rule1..rule6), for auditing row counts.
+def clean_opportunities(raw: DataFrame, rules: CleaningRules = config.DEFAULT_RULES) -> DataFrame:
+    """One row per (project, final customer, product group) with status label, priority and stage."""
+    flagged = flag_lines(prepare(raw, rules))
+    survivors = flagged.where(F.col("_s4")).drop("_s1", "_s2", "_s3", "_s4")
+    return rules_5_6(survivors).select(*OUTPUT_COLUMNS)
+
 
-    Intermediate stages are the flagged rows filtered; rule 5 alone is
-    recomputed here from a per-key maximum, since ``clean_opportunities``
-    folds it into rule 6.
+def dedup_rule_counts(raw: DataFrame, rules: CleaningRules = config.DEFAULT_RULES) -> DataFrame:
+    """Row counts after exclusions and after each rule, to audit the cleaning.
+
+    Rule 5's survivors are the rule-4 survivors at their key's latest creation
+    time when that time varies; rule 6 leaves one row per key with survivors.
+    Every count is a conditional count in one global aggregate.
     """
-    base = prepare(raw, rules)
-    r12 = rules_1_2(base)
-    r2 = r12.where(~F.col("_drop1") & ~F.col("_drop2")).drop("_drop1", "_drop2")
-    r34 = rules_3_4(r2)
-    r4 = r34.where(~F.col("_drop3") & ~F.col("_drop4")).drop("_drop3", "_drop4")
+    flagged = flag_lines(prepare(raw, rules))
+    s4 = flagged.where(F.col("_s4"))
     latest = (
-        r4.where(_dup_group())
+        s4.where(_dup_group())
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("_n"), F.min("created_at").alias("_lo"), F.max("created_at").alias("_hi"))
         .where((F.col("_n") > 1) & _varies("_lo", "_hi"))
         .select(*KEY, F.col("_hi").alias("_best5"))
     )
-    r5 = r4.join(latest, on=KEY, how="left").where(
+    s5 = s4.join(latest, on=KEY, how="left").where(
         F.col("_best5").isNull() | _flag(F.col("created_at") == F.col("_best5"))
-    ).drop("_best5")
-    return [
-        ("exclusions", base),
-        ("rule1", r12.where(~F.col("_drop1"))),
-        ("rule2", r2),
-        ("rule3", r34.where(~F.col("_drop3"))),
-        ("rule4", r4),
-        ("rule5", r5),
-        ("rule6", rules_5_6(r4)),
-    ]
-
-
-def clean_opportunities(raw: DataFrame, rules: CleaningRules = config.DEFAULT_RULES) -> DataFrame:
-    """One row per (project, final customer, product group) with status label, priority and stage."""
-    base = prepare(raw, rules)
-    r2 = rules_1_2(base).where(~F.col("_drop1") & ~F.col("_drop2")).drop("_drop1", "_drop2")
-    r4 = rules_3_4(r2).where(~F.col("_drop3") & ~F.col("_drop4")).drop("_drop3", "_drop4")
-    return rules_5_6(r4).select(*OUTPUT_COLUMNS)
-
-
-def dedup_rule_counts(raw: DataFrame, rules: CleaningRules = config.DEFAULT_RULES) -> DataFrame:
-    """Row counts after exclusions and after each rule, to audit the cleaning."""
-    parts = [raw.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(0).alias("stage_order"), F.lit("raw").alias("stage"), "n_rows")]
-    for i, (name, df) in enumerate(rule_stages(raw, rules), start=1):
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(i).alias("stage_order"), F.lit(name).alias("stage"), "n_rows"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    stage_counts = flagged.agg(
+        F.count(F.lit(1)).alias("exclusions"),
+        *[F.count_if(F.col(f"_s{i}")).alias(f"rule{i}") for i in range(1, 5)],
+    )
+    tail = s5.agg(
+        F.count(F.lit(1)).alias("rule5"),
+        F.count_distinct(F.struct(*KEY)).alias("rule6"),
+    )
+    total = raw.agg(F.count(F.lit(1)).alias("raw"))
+    names = ["raw", "exclusions", "rule1", "rule2", "rule3", "rule4", "rule5", "rule6"]
+    wide = total.crossJoin(stage_counts).crossJoin(tail)
+    pairs = F.array(*[F.struct(F.lit(i).alias("stage_order"), F.lit(n).alias("stage"), F.col(n).cast("long").alias("n_rows"))
+                      for i, n in enumerate(names)])
+    return wide.select(F.inline(pairs))
 
 
 def status_lookup(raw: DataFrame) -> DataFrame:
