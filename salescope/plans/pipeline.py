@@ -58,24 +58,40 @@ def _management_lines(rows: DataFrame, n: int, with_close: bool) -> DataFrame:
 def _management_by_customer(rows: DataFrame, n: int) -> DataFrame:
     """Roll-up per (BU group, customer) with joined principals, product groups and projects.
 
+    Customers are ranked on their sums first; the text lists are then built
+    only for the N kept per group, from the distinct (customer, value) pairs
+    of their lines, so no list is gathered for a customer that is not shown.
     The n_rows of the total counts lines before the roll-up, NULL customers
     included; its sums cover lines with a customer only.
     """
+    from salescope.operators.ranking import top_k
+
     grouped = with_bu_group(rows)
     named = grouped.where(F.col("customer").isNotNull())
     per = named.groupBy("bu_group", "customer").agg(
-        sorted_distinct_join("principal", ", ").alias("principals"),
-        sorted_distinct_join("product_group", ", ").alias("product_groups"),
-        sorted_distinct_join("project", "/ ").alias("projects"),
         F.coalesce(F.sum("value_usd"), F.lit(0).cast(DEC)).alias("value_usd"),
         F.coalesce(F.sum("kg"), F.lit(0).cast(DEC)).alias("kg"),
     )
-    from salescope.operators.ranking import top_k
+    top = top_k(per, [F.col("value_usd").desc(), F.col("customer").asc()], n, per=["bu_group"])
+    # At most N rows per BU group, and the groups are a fixed configured list.
+    shown = F.broadcast(top.select("bu_group", "customer"))
+    lists = named.join(shown, ["bu_group", "customer"], "left_semi")
+
+    def joined(column: str, sep: str) -> DataFrame:
+        pairs = lists.where(F.col(column).isNotNull()).select("bu_group", "customer", column).distinct()
+        return pairs.groupBy("bu_group", "customer").agg(sorted_distinct_join(column, sep).alias(f"_{column}"))
 
     lines = (
-        top_k(per, [F.col("value_usd").desc(), F.col("customer").asc()], n, per=["bu_group"])
-        .withColumn("is_total", F.lit(False))
-        .withColumn("n_rows", F.lit(None).cast("long"))
+        top.join(joined("principal", ", "), ["bu_group", "customer"], "left")
+        .join(joined("product_group", ", "), ["bu_group", "customer"], "left")
+        .join(joined("project", "/ "), ["bu_group", "customer"], "left")
+        .select(
+            "bu_group", F.col("rank").cast("int"), F.lit(False).alias("is_total"), "customer",
+            F.coalesce(F.col("_principal"), F.lit("")).alias("principals"),
+            F.coalesce(F.col("_product_group"), F.lit("")).alias("product_groups"),
+            F.coalesce(F.col("_project"), F.lit("")).alias("projects"),
+            F.col("value_usd").cast(DEC), F.col("kg").cast(DEC), F.lit(None).cast("long").alias("n_rows"),
+        )
     )
     counts = grouped.groupBy("bu_group").agg(F.count(F.lit(1)).alias("n_rows"))
     sums = named.groupBy("bu_group").agg(F.sum("value_usd").alias("value_usd"), F.sum("kg").alias("kg"))
@@ -94,12 +110,7 @@ def _management_by_customer(rows: DataFrame, n: int) -> DataFrame:
             F.col("n_rows").cast("long"),
         )
     )
-    cols = ["bu_group", "rank", "is_total", "customer", "principals", "product_groups", "projects", "value_usd", "kg", "n_rows"]
-    lines = lines.select(
-        "bu_group", F.col("rank").cast("int"), "is_total", "customer", "principals", "product_groups", "projects",
-        F.col("value_usd").cast(DEC), F.col("kg").cast(DEC), "n_rows",
-    )
-    return lines.select(*cols).unionByName(tot.select(*cols))
+    return lines.unionByName(tot.select(*lines.columns))
 
 
 def due_rows(clean: DataFrame, end: date) -> DataFrame:
