@@ -114,7 +114,7 @@ def format_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def display_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The open-opportunity report as display text, with shortened customers and aliased principals."""
+    """The top-growth report as display text: shortened customer names and money columns formatted."""
     inp = _inputs(spark, base_dir)
     report = customers.top_growth_customers(inp.sales, inp.visits, END)
     money_cols = ["usd_y4", "usd_y3", "usd_y2", "usd_y1", "usd_y0", "delta"]
@@ -334,6 +334,6 @@ def pack_custom(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_report_pack(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The management pack written as Parquet under a fresh run folder; returns its manifest."""
     inp = _inputs(spark, base_dir, shared=True)
-    path = run_folder(spark, "report_pack")
-    return packs.write_report_pack(packs.management_members(inp, END), path, Period.month(END))
+    return packs.run_pack(inp, "pack_management", END, run_folder(spark, "report_pack"))

@@ -196,3 +196,30 @@ def member_counts(manifest: DataFrame, order: list[str] | None = None) -> DataFr
         return out
     pos = F.array_position(F.lit(order), F.col("member")).cast("int")
     return out.select(pos.alias("position"), "member", "n_rows")
+
+
+PACKS = ("pack_management", "pack_principal_quarterly", "pack_principal_monthly")
+
+
+def pack_members(
+    inp: Inputs, pack: str, end: date, principals=None, n: int = config.DEFAULT_N,
+    as_of: datetime = config.DEFAULT_AS_OF,
+) -> tuple[dict[str, DataFrame], Period]:
+    """The member tables of a named pack and the period its manifest records."""
+    if pack == "pack_management":
+        return management_members(inp, end, n), Period.month(end)
+    if pack == "pack_principal_quarterly":
+        return principal_quarterly_members(inp, end, principals, n, as_of), Period.year_to_date(end)
+    if pack == "pack_principal_monthly":
+        return principal_monthly_members(inp, end, n, principals), Period.year_to_date(end)
+    raise ValueError(f"unknown pack {pack!r}; expected one of {PACKS}")
+
+
+def run_pack(
+    inp: Inputs, pack: str, end: date, path: str, principals=None, n: int = config.DEFAULT_N,
+    as_of: datetime = config.DEFAULT_AS_OF, fmt: str = "parquet",
+) -> DataFrame:
+    """Build a named pack over shared inputs and write it with its manifest; returns the manifest."""
+    members, period = pack_members(inp, pack, end, principals, n, as_of)
+    listed = principals if isinstance(principals, (list, tuple, set, frozenset)) else None
+    return write_report_pack(members, path, period, listed, fmt)
