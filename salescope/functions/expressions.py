@@ -189,3 +189,20 @@ def fill_zero(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 def sorted_join(values: Column, sep: str) -> Column:
     """Distinct non-NULL strings of an aggregate, sorted ascending and joined."""
     return F.array_join(F.array_sort(F.collect_set(values)), sep)
+
+
+def label(*parts: str | Column, sep: str = ": ") -> Column:
+    """Parts joined by ``sep``, e.g. "customer: products"; a NULL part makes the label NULL."""
+    return _strict_join(sep, [col(p) for p in parts])
+
+
+def _strict_join(sep: str, parts: list[Column]) -> Column:
+    out = parts[0]
+    for p in parts[1:]:
+        out = F.concat(out, F.lit(sep), p)
+    return out
+
+
+def total_label(n: str | Column, word: str = "Total") -> Column:
+    """The label of a total row: "Total (n)"; NULL when n is NULL."""
+    return F.when(col(n).isNotNull(), F.format_string(f"{word} (%d)", col(n)))

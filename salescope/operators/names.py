@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.expressions import money, quantity, replace_with_rules
+from salescope.functions.expressions import label, money, quantity, replace_with_rules, total_label
 
 
 def noise_rules(name_noise: DataFrame):
@@ -76,7 +76,11 @@ def display_table(
     money_columns: Sequence[str] = (),
     quantity_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Every cell as upper-case text; customers shortened, principals aliased, measures formatted."""
+    """Every cell as upper-case text; customers shortened, principals aliased, measures formatted.
+
+    In tables with a ``products`` column the customer cell reads "customer: products", and on
+    total rows (``is_total`` with ``n_rows``) the first customer column reads "Total (n)".
+    """
     out = df
     for c in money_columns:
         if c in out.columns:
@@ -90,4 +94,9 @@ def display_table(
     for c in principal_columns:
         if c in out.columns and principal_aliases is not None:
             out = apply_aliases(out, c, principal_aliases)
+    first = next((c for c in customer_columns if c in out.columns), None)
+    if first and "products" in out.columns:
+        out = out.withColumn(first, F.coalesce(label(first, "products"), F.col(first)))
+    if first and "is_total" in out.columns and "n_rows" in out.columns:
+        out = out.withColumn(first, F.when(F.col("is_total"), total_label("n_rows")).otherwise(F.col(first)))
     return out.select(*[F.upper(F.col(c).cast("string")).alias(c) for c in df.columns])

@@ -49,6 +49,11 @@ def read_csv_export(spark: SparkSession, path: str, table: str, multiline: bool
     return raw.select(*cols)
 
 
+def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep, order and rename columns in one ``select``: ``{source name: output name}``."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
 class Tables:
     """The seven exports of one snapshot folder, opened on first use."""
 

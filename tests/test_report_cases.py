@@ -151,3 +151,19 @@ def test_noise_removed_in_position_order_without_trim(spark):
     ledger = ledger_rows(spark, [{"customer": "Grupo Ação Ltda."}, {"customer": "ACME LTDA"}, {"customer": " LTDA"}])
     got = {r.customer: r.short_name for r in shorten_customer_names(ledger, noise).collect()}
     assert got == {"Grupo Ação Ltda.": "AÇÃO", "ACME LTDA": "ACME", " LTDA": ""}
+
+
+def test_labels_and_display(spark):
+    from salescope.functions.expressions import label, total_label
+    from salescope.operators.names import display_table
+    from salescope.sources.tables import project
+
+    df = spark.createDataFrame([("Acme Ltda", "A, B", False, None), (None, None, True, 12)],
+                               "customer string, products string, is_total boolean, n_rows long")
+    got = [tuple(r) for r in df.select(label("customer", "products"), total_label("n_rows")).collect()]
+    assert got == [("Acme Ltda: A, B", None), (None, "Total (12)")]
+    noise = spark.createDataFrame([(1, " LTDA")], "position int, text string")
+    shown = [r.customer for r in display_table(df, noise).collect()]
+    assert shown == ["ACME: A, B", "TOTAL (12)"]
+    renamed = project(df, {"products": "product_list", "customer": "name"})
+    assert renamed.columns == ["product_list", "name"]
