@@ -327,10 +327,9 @@ CUSTOM_SELECTION = (
 
 
 def pack_custom(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A custom pack of seven reports over January..September 2025, in the fixed report order."""
     inp = _inputs(spark, base_dir, shared=True)
-    members = packs.custom_members(inp, CUSTOM_SELECTION, PERIOD)
-    manifest = _pack(spark, base_dir, "pack_custom", members, PERIOD)
-    return packs.member_counts(manifest, order=list(members))
+    return packs.run_custom_pack(inp, CUSTOM_SELECTION, PERIOD, run_folder(spark, "pack_custom"))
 
 
 def write_report_pack(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,3 +57,18 @@ def product_lists(sales_df: DataFrame, customers: DataFrame, where: Column, sep:
         .distinct()
     )
     return pairs.groupBy("customer").agg(sorted_distinct_join("product_group", sep).alias("products"))
+
+
+def with_application_groups(df: DataFrame, column: str = "application", groups=None) -> DataFrame:
+    """One row per (row, application group it matches), the group id in ``app_group``.
+
+    Groups may overlap, so a row can appear under several groups; rows in no
+    group drop out. Reports grouped by ``app_group`` then cover every group in
+    one scan instead of one run per group.
+    """
+    from salescope import config
+    from salescope.functions.expressions import contains_any
+
+    groups = groups or config.APPLICATION_GROUPS
+    matches = F.array(*[F.when(contains_any(column, pats), F.lit(gid)) for gid, pats in sorted(groups.items())])
+    return df.withColumn("app_group", F.explode(F.filter(matches, lambda g: g.isNotNull())))

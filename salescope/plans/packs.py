@@ -84,6 +84,11 @@ def principal_monthly_members(
     return out
 
 
+MANIFEST_SCHEMA = (
+    "table_name string, n_rows bigint, period_start date, period_end date, principals array<string>, "
+    "created_at timestamp_ntz"
+)
+
 # Reports a custom pack can select, in the fixed order they run and are listed.
 CUSTOM_ORDER = (
     "top_growth_customers", "top_decline_customers", "dormant_customers",
@@ -150,6 +155,7 @@ def write_report_pack(
     period: Period,
     principals=None,
     fmt: str = "parquet",
+    spark=None,
 ) -> DataFrame:
     """Write every member table under its name in ``path`` and a manifest beside them.
 
@@ -157,9 +163,13 @@ def write_report_pack(
     content. The manifest's row counts are read back from the written files.
     Returns the manifest.
     """
-    spark = next(iter(members.values())).sparkSession if members else None
-    if spark is None:
-        raise ValueError("a report pack needs at least one member")
+    if not members:
+        if spark is None:
+            raise ValueError("an empty report pack needs the session to write its manifest")
+        manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
+        manifest.write.mode("overwrite").parquet(f"{path}/_manifest")
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/_manifest")
+    spark = next(iter(members.values())).sparkSession
     for name, df in members.items():
         writer = df.write.mode("overwrite")
         if fmt == "csv":
@@ -189,6 +199,17 @@ def write_report_pack(
     return spark.read.parquet(f"{path}/_manifest")
 
 
+def run_custom_pack(
+    inp: Inputs, selection: Iterable[str], period: Period, path: str, fmt: str = "parquet", **options
+) -> DataFrame:
+    """Write the chosen reports as a pack; returns (position, member, n_rows) in the fixed report order."""
+    members = custom_members(inp, selection, period, **options)
+    principals = options.get("principals")
+    listed = principals if isinstance(principals, (list, tuple, set, frozenset)) else None
+    manifest = write_report_pack(members, path, period, listed, fmt, spark=inp.spark)
+    return member_counts(manifest, order=list(members))
+
+
 def member_counts(manifest: DataFrame, order: list[str] | None = None) -> DataFrame:
     """(member, n_rows) from a written pack's manifest; with ``order`` also a 1-based position."""
     out = manifest.select(F.col("table_name").alias("member"), "n_rows")

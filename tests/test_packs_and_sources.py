@@ -103,3 +103,22 @@ def test_approximate_wait_quantiles_within_one_percent_of_rank(spark, medium):
             hi = sum(x <= v for x in values)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_empty_custom_selection_gives_no_rows(spark, small):
+    inp = Inputs(Tables(spark, small))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = packs.run_custom_pack(inp, [], Period.year_to_date(END), folder)
+    assert out.count() == 0 and out.columns == ["position", "member", "n_rows"]
+
+
+def test_application_groups_overlap_and_drop(spark):
+    from salescope.plans.common import with_application_groups
+
+    df = spark.createDataFrame(
+        [("I&I - LAUNDRY",), ("HAIR CARE - SHAMPOO",), ("HOUSEHOLD - HAIR CARE",), ("FOOD",), (None,)],
+        "application string",
+    )
+    got = sorted((r.application, r.app_group) for r in with_application_groups(df).collect())
+    assert got == [("HAIR CARE - SHAMPOO", 2), ("HOUSEHOLD - HAIR CARE", 1), ("HOUSEHOLD - HAIR CARE", 2),
+                   ("I&I - LAUNDRY", 1)]
