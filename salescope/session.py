@@ -26,6 +26,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Uses a reliable checkpoint in the shared checkpoint folder when one is set;
     otherwise keeps the data in memory and on disk, recomputable from lineage.
+    The data is cached while the checkpoint is written, so it is computed once
+    rather than once for the count and again for the files.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
@@ -33,5 +35,9 @@ def materialize(df: DataFrame) -> DataFrame:
         if conf_dir:
             spark.sparkContext.setCheckpointDir(conf_dir)
     if spark.sparkContext.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cached.checkpoint(eager=True)
+        finally:
+            cached.unpersist()
     return df.persist(StorageLevel.MEMORY_AND_DISK)
