@@ -16,13 +16,13 @@ lines, and the lines are read twice in all:
    aggregate per (final_customer, product_group) decides rule 4's scope test.
 2. The per-key decisions (only keys where a rule fires) are joined onto the
    lines, giving each line its survive-rule-4 flag, and one aggregate per K
-   picks the rule 5 / rule 6 survivor as ``min`` over a struct.
+   picks the rule 5 / rule 6 survivor as ``min`` over a struct. The join
+   salts the lines of each key over ``DECISION_SALT`` partitions, so a hot key
+   does not land in one task.
 
 Aggregates pre-combine on the map side, so a key that holds a third of all
 lines (the unnamed projects of one large customer do) shrinks to one partial
-row per task before any shuffle. The decision table is small enough for AQE
-to broadcast in practice; when it is not, the join is a sort-merge join whose
-skewed partitions AQE splits.
+row per task before any shuffle.
 """
 
 from __future__ import annotations
@@ -207,9 +207,28 @@ def rule_decisions(lines: DataFrame) -> DataFrame:
     )
 
 
-def flag_lines(lines: DataFrame) -> DataFrame:
+# Salt values for joining per-key decisions back onto the lines: a key holding a large share of all
+# lines is spread over this many shuffle partitions; each decision row is repeated once per value.
+DECISION_SALT = 16
+
+
+def join_decisions(lines: DataFrame, decisions: DataFrame, salt: int = DECISION_SALT) -> DataFrame:
+    """Left join of one-row-per-key decisions onto the lines, with the lines of every key salted.
+
+    The salt is a hash of the whole line, so it is the same on every rerun of a
+    task. The decisions side grows ``salt`` times, which is small beside the
+    lines; AQE may still broadcast it when its measured size allows.
+    """
+    if salt <= 1:
+        return lines.join(decisions, on=KEY, how="left")
+    salted = lines.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(salt)))
+    spread = decisions.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+    return salted.join(spread, on=KEY + ["_salt"], how="left").drop("_salt")
+
+
+def flag_lines(lines: DataFrame, salt: int = DECISION_SALT) -> DataFrame:
     """Lines with ``_s1`` .. ``_s4``: whether each survives rules 1 to 4."""
-    joined = lines.join(rule_decisions(lines), on=KEY, how="left")
+    joined = join_decisions(lines, rule_decisions(lines), salt)
     s1 = ~(_flag(F.col("_f1")) & _canceled())
     s2 = s1 & ~(_flag(F.col("_f2")) & _zero())
     s3 = s2 & (~_flag(F.col("_f3")) | _flag(F.col("priority") == F.col("_best3")))
