@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from salescope import config
 from salescope.config import CleaningRules
 from salescope.functions.expressions import status_label, status_priority, status_stage, yes_no
+from salescope.operators.joins import salted_left_join
 
 KEY = ["project", "final_customer", "product_group"]
 SCOPE = ["final_customer", "product_group"]
@@ -212,23 +213,9 @@ def rule_decisions(lines: DataFrame) -> DataFrame:
 DECISION_SALT = 16
 
 
-def join_decisions(lines: DataFrame, decisions: DataFrame, salt: int = DECISION_SALT) -> DataFrame:
-    """Left join of one-row-per-key decisions onto the lines, with the lines of every key salted.
-
-    The salt is a hash of the whole line, so it is the same on every rerun of a
-    task. The decisions side grows ``salt`` times, which is small beside the
-    lines; AQE may still broadcast it when its measured size allows.
-    """
-    if salt <= 1:
-        return lines.join(decisions, on=KEY, how="left")
-    salted = lines.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(salt)))
-    spread = decisions.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
-    return salted.join(spread, on=KEY + ["_salt"], how="left").drop("_salt")
-
-
 def flag_lines(lines: DataFrame, salt: int = DECISION_SALT) -> DataFrame:
     """Lines with ``_s1`` .. ``_s4``: whether each survives rules 1 to 4."""
-    joined = join_decisions(lines, rule_decisions(lines), salt)
+    joined = salted_left_join(lines, rule_decisions(lines), on=KEY, salt=salt)
     s1 = ~(_flag(F.col("_f1")) & _canceled())
     s2 = s1 & ~(_flag(F.col("_f2")) & _zero())
     s3 = s2 & (~_flag(F.col("_f3")) | _flag(F.col("priority") == F.col("_best3")))
