@@ -282,6 +282,12 @@ def conversions_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     return conversions.conversions_by_quarter(_inputs(spark, base_dir).sales, PERIOD)
 
 
+def won_opportunity_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per won cleaned opportunity, the kg and USD its customer bought of its product group from the close month on."""
+    inp = _inputs(spark, base_dir)
+    return conversions.won_opportunity_sales(inp.clean, inp.sales)
+
+
 def approx_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct buying customers per principal and month (HyperLogLog++, 1% error)."""
     s = ledger_ops.sales(Tables(spark, base_dir).ledger)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salescope import config
 from salescope.functions.expressions import application_group
+from salescope.operators.joins import salted_left_join
 from salescope.operators.ledger import first_purchase
 from salescope.operators.pricing import USD, reprice
 from salescope.operators.ranking import with_total
@@ -67,3 +68,45 @@ def conversions_by_quarter(sales: DataFrame, period: Period, principals=None, se
         F.coalesce(F.col("lifetime_kg"), F.lit(0)).cast(DEC).alias("lifetime_kg"),
         F.coalesce(F.col("quarter_kg"), F.lit(0)).cast(DEC).alias("quarter_kg"),
     ).orderBy("quarter")
+
+
+def won_opportunity_sales(clean: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per won opportunity: what its customer bought of its product group from the close month on.
+
+    Checks whether invoiced CRM projects turned into ledger sales. A sale
+    counts when the ledger customer and product group equal the
+    opportunity's and its month is on or after the month of ``closed_at``;
+    every principal counts. Won rows without a close time are left out.
+
+    Hot pairs stay bounded: opportunities are reduced to distinct
+    (customer, product group, close month) before meeting the monthly sales,
+    so both sides hold at most one row per month for a pair; the result is
+    joined back onto the opportunities with a salted join.
+    """
+    won = clean.where((F.col("stage") == F.lit("won")) & F.col("closed_at").isNotNull()).withColumn(
+        "close_month", F.trunc(F.col("closed_at").cast("date"), "month")
+    )
+    monthly = (
+        sales.where(F.col("customer").isNotNull() & F.col("product_group").isNotNull())
+        .groupBy("customer", "product_group", "month_start")
+        .agg(F.sum("kg").alias("_kg"), F.sum("usd").alias("_usd"))
+    )
+    closes = won.where(F.col("customer").isNotNull()).select("customer", "product_group", "close_month").distinct()
+    after = (
+        closes.join(monthly, ["customer", "product_group"])
+        .where(F.col("month_start") >= F.col("close_month"))
+        .groupBy("customer", "product_group", "close_month")
+        .agg(
+            F.count(F.lit(1)).alias("sale_months"),
+            F.sum("_kg").alias("kg_after"),
+            F.sum("_usd").alias("usd_after"),
+        )
+    )
+    joined = salted_left_join(won, after, on=["customer", "product_group", "close_month"])
+    return joined.select(
+        "opportunity_id", "project", "final_customer", "product_group", "customer", "closed_at",
+        F.coalesce(F.col("sale_months"), F.lit(0)).cast("long").alias("sale_months"),
+        F.coalesce(F.col("kg_after"), F.lit(0)).cast(DEC).alias("kg_after"),
+        F.coalesce(F.col("usd_after"), F.lit(0)).cast(DEC).alias("usd_after"),
+        (F.coalesce(F.col("sale_months"), F.lit(0)) > 0).alias("has_sales"),
+    )

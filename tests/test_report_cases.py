@@ -167,3 +167,31 @@ def test_labels_and_display(spark):
     assert shown == ["ACME: A, B", "TOTAL (12)"]
     renamed = project(df, {"products": "product_list", "customer": "name"})
     assert renamed.columns == ["product_list", "name"]
+
+
+def test_won_opportunity_sales_counts_from_close_month(spark):
+    from salescope.operators.opportunities import clean_opportunities
+    from salescope.plans.conversions import won_opportunity_sales
+    from tests.helpers import opportunity_lines
+
+    opps = opportunity_lines(spark, [
+        {"opportunity_id": 1, "customer": "C", "final_customer": "C", "project": "A", "status": "Faturado",
+         "closed_at": dt.datetime(2025, 3, 20, 15, 0)},
+        {"opportunity_id": 2, "customer": None, "final_customer": "D", "project": "B", "status": "Faturado",
+         "closed_at": dt.datetime(2025, 3, 1)},
+        {"opportunity_id": 3, "customer": "C", "final_customer": "C", "project": "E", "status": "Faturado",
+         "closed_at": None},
+        {"opportunity_id": 4, "customer": "C", "final_customer": "C", "project": "F", "status": "Aprovado",
+         "closed_at": dt.datetime(2025, 1, 1)},
+    ])
+    sales = ledger_ops.sales(ledger_rows(spark, [
+        {"customer": "C", "product_group": "PG", "year": 2025, "month": 2, "kg": 100, "usd": 1000},
+        {"customer": "C", "product_group": "PG", "year": 2025, "month": 3, "kg": 10, "usd": 50},
+        {"customer": "C", "product_group": "PG", "year": 2025, "month": 3, "kg": 5, "usd": 25},
+        {"customer": "C", "product_group": "PG", "year": 2025, "month": 5, "kg": 1, "usd": 5},
+        {"customer": "C", "product_group": "OTHER", "year": 2025, "month": 6, "kg": 7, "usd": 70},
+    ]))
+    got = {r.opportunity_id: r for r in won_opportunity_sales(clean_opportunities(opps), sales).collect()}
+    assert set(got) == {1, 2}
+    assert (got[1].sale_months, float(got[1].kg_after), float(got[1].usd_after), got[1].has_sales) == (2, 16.0, 80.0, True)
+    assert (got[2].sale_months, float(got[2].kg_after), got[2].has_sales) == (0, 0.0, False)
