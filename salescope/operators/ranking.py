@@ -87,9 +87,8 @@ def with_total(
         "n_rows", F.lit(None).cast("long")
     )
     tot = totals(df, measures, per)
-    if per and not always:
-        pass
-    elif not per and not always:
+    if not per and not always:
+        # A global aggregate returns one row even on empty input; keep it only when rows qualified.
         tot = tot.where(F.col("n_rows") > 0)
     tot = tot.withColumn("is_total", F.lit(True)).withColumn("rank", F.lit(None).cast("int"))
     out_cols = list(per) + ["rank", "is_total"] + [c for c in columns if c not in per] + ["n_rows"]

@@ -31,11 +31,6 @@ def raw_side(raw: DataFrame, period: Period) -> DataFrame:
     return with_bu_group(raw.where(F.col("status").isin(list(config.OPEN_STATUSES)) & created_by("created_at", period)))
 
 
-def _group_grid(spark, categories: list[tuple]) -> DataFrame:
-    rows = [(g,) + c for g, _ in config.BU_GROUPS for c in categories]
-    return rows
-
-
 def _clean_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("projects"),
