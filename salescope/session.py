@@ -21,23 +21,29 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/salescope/{name}/{uuid.uuid4().hex}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the shared checkpoint folder (required, not optional).
+
+    Used before overwriting a table the data was read from. The data is cached
+    while the checkpoint is written, so it is computed once.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a shared input so later reports and executor losses do not recompute it.
 
     Uses a reliable checkpoint in the shared checkpoint folder when one is set;
     otherwise keeps the data in memory and on disk, recomputable from lineage.
-    The data is cached while the checkpoint is written, so it is computed once
-    rather than once for the count and again for the files.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if conf_dir:
-            spark.sparkContext.setCheckpointDir(conf_dir)
-    if spark.sparkContext.getCheckpointDir() is not None:
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return cached.checkpoint(eager=True)
-        finally:
-            cached.unpersist()
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if spark.sparkContext.getCheckpointDir() is None and not spark.conf.get("spark.checkpoint.dir", None):
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(df)

@@ -27,6 +27,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.storagelevel import StorageLevel
 
 from salescope.config import DEFAULT_RULES, CleaningRules
+from salescope.session import cut_lineage
 from salescope.operators.opportunities import clean_opportunities
 from salescope.sources.schemas import RAW_OPPORTUNITIES
 
@@ -67,7 +68,7 @@ def process_batch(
     stored = spark.read.schema(STORED_RAW).parquet(_raw_path(root))
     affected = stored.where(F.col("scope_bucket").isin(touched)).drop("batch_id")
     cleaned = clean_opportunities(affected.drop("scope_bucket"), rules).withColumn("scope_bucket", scope_bucket(buckets))
-    cleaned = cleaned.checkpoint(eager=True)
+    cleaned = cut_lineage(cleaned)
     (
         cleaned.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from salescope import config
+from salescope.session import cut_lineage
 from salescope.functions.expressions import month_key
 from salescope.sources.schemas import LEDGER
 
@@ -59,7 +60,7 @@ def merge_month_totals(spark: SparkSession, updated: DataFrame, target: str) ->
     kept = current.join(updated.select(*KEYS), KEYS, "left_anti")
     merged = kept.unionByName(updated.select(*KEYS, "kg", "usd", "lines"))
     # Cut the lineage to the target before overwriting its partitions.
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
