@@ -155,6 +155,11 @@ def dormant_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.dormant_customers(inp.sales, inp.visits, END)
 
 
+def reactivation_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per principal, customers returning in 2025 by months away since their last earlier sale."""
+    return customers.reactivation_gaps(_inputs(spark, base_dir).sales, PERIOD)
+
+
 def customers_declining(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.customers_declining(_inputs(spark, base_dir).sales, PERIOD)
 

@@ -290,20 +290,19 @@ def dedup_rule_counts(raw: DataFrame, rules: CleaningRules = config.DEFAULT_RULE
     s5 = s4.join(latest, on=KEY, how="left").where(
         F.col("_best5").isNull() | _flag(F.col("created_at") == F.col("_best5"))
     )
-    stage_counts = flagged.agg(
-        F.count(F.lit(1)).alias("exclusions"),
-        *[F.count_if(F.col(f"_s{i}")).alias(f"rule{i}") for i in range(1, 5)],
-    )
-    tail = s5.agg(
-        F.count(F.lit(1)).alias("rule5"),
-        F.count_distinct(F.struct(*KEY)).alias("rule6"),
+    def stages(df: DataFrame, named: list[tuple[int, str, Column]]) -> DataFrame:
+        counts = df.agg(*[c.alias(name) for _, name, c in named])
+        pairs = [F.struct(F.lit(i).alias("stage_order"), F.lit(name).alias("stage"),
+                          F.col(name).cast("long").alias("n_rows")) for i, name, _ in named]
+        return counts.select(F.inline(F.array(*pairs)))
+
+    everything = F.count(F.lit(1))
+    return (
+        stages(raw, [(0, "raw", everything)])
+        .unionByName(stages(flagged, [(1, "exclusions", everything)]
+                            + [(i + 1, f"rule{i}", F.count_if(F.col(f"_s{i}"))) for i in range(1, 5)]))
+        .unionByName(stages(s5, [(6, "rule5", everything), (7, "rule6", F.count_distinct(F.struct(*KEY)))]))
     )
-    total = raw.agg(F.count(F.lit(1)).alias("raw"))
-    names = ["raw", "exclusions", "rule1", "rule2", "rule3", "rule4", "rule5", "rule6"]
-    wide = total.crossJoin(stage_counts).crossJoin(tail)
-    pairs = F.array(*[F.struct(F.lit(i).alias("stage_order"), F.lit(n).alias("stage"), F.col(n).cast("long").alias("n_rows"))
-                      for i, n in enumerate(names)])
-    return wide.select(F.inline(pairs))
 
 
 def status_lookup(raw: DataFrame) -> DataFrame:

@@ -256,3 +256,56 @@ def customer_movement_classes(sales: DataFrame, period: Period, principals=None)
     )
     exploded = per.select("customer", F.explode(F.filter(classes, lambda c: c.isNotNull())).alias("c"))
     return exploded.select("customer", F.col("c.class").alias("class"), F.col("c.kg").alias("kg"))
+
+
+# Gap buckets in whole months between a customer's last month with sales before the year and its first
+# month in the year: (label, lowest gap, highest gap or None for open-ended).
+GAP_BUCKETS = (("1-3", 1, 3), ("4-6", 4, 6), ("7-12", 7, 12), ("13-24", 13, 24), ("25+", 25, None))
+
+
+def reactivation_gaps(sales: DataFrame, period: Period, principals=None) -> DataFrame:
+    """Per principal and gap bucket: customers buying in Y after a gap, and their kg in Y.
+
+    For each (principal, customer) with sales both before Y and in Y up to the
+    end month, the gap is the number of whole months from the last month with
+    sales before Y to the first month in Y. The report shows how long
+    customers stay away before returning, which is what the reactivation rule's
+    365-day threshold cuts. All buckets appear for every principal with a
+    returning customer, zeros included.
+    """
+    y = period.year
+    s = _period_sales(sales, principals).where(
+        (F.col("year") < y) | ((F.col("year") == y) & (F.col("month") <= period.end.month))
+    )
+    in_y = F.col("year") == y
+    per = s.groupBy("principal", "customer").agg(
+        F.min(F.when(in_y, F.col("month_start"))).alias("first_in_y"),
+        F.max(F.when(~in_y, F.col("month_start"))).alias("last_before_y"),
+        sum_where(in_y, "kg").alias("kg"),
+    )
+    gap = F.months_between("first_in_y", "last_before_y").cast("int")
+    returning = per.where(F.col("first_in_y").isNotNull() & F.col("last_before_y").isNotNull()).withColumn("gap", gap)
+    label = None
+    order = None
+    for i, (name, lo, hi) in enumerate(GAP_BUCKETS, start=1):
+        cond = F.col("gap") >= lo if hi is None else F.col("gap").between(lo, hi)
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+        order = F.when(cond, F.lit(i)) if order is None else order.when(cond, F.lit(i))
+    counted = (
+        returning.withColumn("bucket_order", order)
+        .groupBy("principal", "bucket_order")
+        .agg(F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("kg"), zero()).alias("kg"))
+    )
+    buckets = F.array(*[
+        F.struct(F.lit(name).alias("gap_bucket"), F.lit(i).alias("bucket_order"))
+        for i, (name, _, _) in enumerate(GAP_BUCKETS, start=1)
+    ])
+    grid = counted.select("principal").distinct().select("principal", F.inline(buckets))
+    return (
+        grid.join(counted, ["principal", "bucket_order"], "left")
+        .select(
+            "principal", "gap_bucket", F.col("bucket_order").cast("int"),
+            F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
+            F.coalesce(F.col("kg"), zero()).cast(DEC).alias("kg"),
+        )
+    )

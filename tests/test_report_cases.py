@@ -195,3 +195,17 @@ def test_won_opportunity_sales_counts_from_close_month(spark):
     assert set(got) == {1, 2}
     assert (got[1].sale_months, float(got[1].kg_after), float(got[1].usd_after), got[1].has_sales) == (2, 16.0, 80.0, True)
     assert (got[2].sale_months, float(got[2].kg_after), got[2].has_sales) == (0, 0.0, False)
+
+
+def test_reactivation_gaps_bucket_whole_months(spark):
+    rows = [
+        {"customer": "A", "year": 2024, "month": 12, "kg": 1}, {"customer": "A", "year": 2025, "month": 2, "kg": 4},
+        {"customer": "B", "year": 2023, "month": 1, "kg": 1}, {"customer": "B", "year": 2025, "month": 3, "kg": 6},
+        {"customer": "B", "year": 2025, "month": 10, "kg": 50},
+        {"customer": "C", "year": 2025, "month": 1, "kg": 9},
+        {"customer": "D", "year": 2022, "month": 5, "kg": 1},
+    ]
+    sales = ledger_ops.sales(ledger_rows(spark, rows))
+    got = {r.gap_bucket: (r.customers, float(r.kg)) for r in customers.reactivation_gaps(sales, PERIOD).collect()}
+    # A: 2 months away; B: 26 months away (its October sale is after the end month); C and D never return.
+    assert got == {"1-3": (1, 4.0), "4-6": (0, 0.0), "7-12": (0, 0.0), "13-24": (0, 0.0), "25+": (1, 6.0)}
