@@ -203,6 +203,11 @@ def new_projects_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.new_projects_yoy(_inputs(spark, base_dir).clean, PERIOD)
 
 
+def pipeline_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per principal and quarter of 2025 (to September): projects created and their current stage."""
+    return pipeline.pipeline_funnel(_inputs(spark, base_dir).clean, PERIOD)
+
+
 def open_opportunities(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = _inputs(spark, base_dir)
     return pipeline.open_opportunities(inp.clean, inp.latest_price, PERIOD)

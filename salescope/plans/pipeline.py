@@ -309,3 +309,28 @@ def single_product_opportunities(
     cols = ["opportunity_id", "customer", "product_group", "project", "status_label", "kg", "usd", "expected_close_at"]
     out = _repriced_table(rows, latest_price, n, cols)
     return out.select("rank", "is_total", *cols, "n_rows")
+
+
+def pipeline_funnel(clean: DataFrame, period: Period, principals=None) -> DataFrame:
+    """Per principal and quarter of creation in Y: projects created and where they stand now.
+
+    Counts the cleaned opportunities created in the period's year up to the
+    end month by their current stage: still open, won, canceled, rejected
+    (NULL or unknown status in none of them). win_rate is won over all closed
+    projects (won, canceled, rejected) as a truncated percentage, NULL when none
+    is closed. One grouped aggregate; quarters without projects are absent.
+    """
+    ytd = Period.year_to_date(period.end)
+    rows = clean.where(principal_filter(principals) & ytd.timestamps("created_at", [ytd.year]))
+    per = rows.groupBy("principal", F.quarter("created_at").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("created"),
+        F.count_if(F.col("stage") == "open").alias("open"),
+        F.count_if(F.col("stage") == "won").alias("won"),
+        F.count_if(F.col("stage") == "canceled").alias("canceled"),
+        F.count_if(F.col("stage") == "rejected").alias("rejected"),
+    )
+    closed = F.col("won") + F.col("canceled") + F.col("rejected")
+    return per.select(
+        "principal", F.col("quarter").cast("int"), "created", "open", "won", "canceled", "rejected",
+        F.when(closed > 0, (F.col("won").cast("double") / closed.cast("double") * 100).cast("int")).alias("win_rate"),
+    )

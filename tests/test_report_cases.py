@@ -209,3 +209,20 @@ def test_reactivation_gaps_bucket_whole_months(spark):
     got = {r.gap_bucket: (r.customers, float(r.kg)) for r in customers.reactivation_gaps(sales, PERIOD).collect()}
     # A: 2 months away; B: 26 months away (its October sale is after the end month); C and D never return.
     assert got == {"1-3": (1, 4.0), "4-6": (0, 0.0), "7-12": (0, 0.0), "13-24": (0, 0.0), "25+": (1, 6.0)}
+
+
+def test_pipeline_funnel_counts_current_stage(spark):
+    from salescope.operators.opportunities import clean_opportunities
+    from salescope.plans.pipeline import pipeline_funnel
+    from tests.helpers import opportunity_lines
+
+    lines = [
+        {"opportunity_id": i, "project": f"P{i}", "status": s, "created_at": dt.datetime(2025, m, 5)}
+        for i, (s, m) in enumerate([("Faturado", 1), ("Cancelado", 2), ("Aprovado", 3), ("Reprovado", 3),
+                                    (None, 2), ("Faturado", 4), ("Aprovado", 10)], start=1)
+    ]
+    got = {r.quarter: r for r in pipeline_funnel(clean_opportunities(opportunity_lines(spark, lines)), PERIOD).collect()}
+    q1 = got[1]
+    assert (q1.created, q1.open, q1.won, q1.canceled, q1.rejected, q1.win_rate) == (5, 1, 1, 1, 1, 33)
+    assert (got[2].created, got[2].won, got[2].win_rate) == (1, 1, 100)
+    assert set(got) == {1, 2}
