@@ -23,7 +23,6 @@ import re
 import struct
 import sys
 import unicodedata
-from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,13 +30,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salescope.llm.batches import map_texts
 
 #: Above every rank.
 NEVER = 1 << 32
 #: Code points below this are Latin letters, their accents, digits and punctuation.
 LATIN = 0x250
-#: Rows encoded at a time, so what is made of long texts stays small.
-ROWS = 256
 BEYOND_LATIN = re.compile(f"[^\\x00-\\u{LATIN - 1:04x}]")
 
 
@@ -221,17 +221,11 @@ def encode_documents(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", te
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(texts: list[str | None]) -> list[pa.Array]:
         bpe = encoder_of(ranks.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
-                ids = [bpe.encode(t or "") for t in part.column(1).to_pylist()]
-                counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-                decoded = pa.array(map(bpe.decode, ids), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), counts, pa.array(ids, pa.binary()), decoded], ["doc_id", "n_tokens", "ids", "decoded"]
-                )
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary, decoded binary")
+        ids = [bpe.encode(t or "") for t in texts]
+        counts = pa.array([len(x) // 4 for x in ids], pa.int64())
+        return [counts, pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())]
+
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text"))
+    return map_texts(texts, "_text", run, "n_tokens long, ids binary, decoded binary", keep_text=False)

@@ -7,13 +7,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import byte_bpe, quality_rules, source_mixing
+from salescope.llm import (
+    byte_bpe,
+    embedding_duplicates,
+    language_id,
+    license_scan,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    source_mixing,
+    token_attribution,
+    warc_archive,
+)
+from salescope.session import run_folder, ship_package
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, with this package made available to the workers that will handle its rows."""
+    ship_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -42,3 +56,54 @@ def encode_document_texts(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def in_fold(parts: int, fold: int) -> Column:
+    """Whether a document belongs to one of ``parts`` folds, by its id's checksum; a NULL id belongs to none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == fold, F.lit(False))
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by a classifier that never saw the held-out fold's labels."""
+    documents, held_out = table(spark, folder, "documents"), in_fold(4, 2)
+    trusted = table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out)
+    model = quality_classifier.train_quality_model(documents, trusted)
+    scored = quality_classifier.score_quality(documents.select("doc_id", "text"), model, keep_text=False)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside the held-out fold."""
+    documents, held_out = table(spark, folder, "documents"), in_fold(3, 1)
+    trees = language_id.learn_languages(documents.where(~held_out))
+    found = language_id.identify_languages(documents.select("doc_id", "text"), trees, keep_text=False)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def find_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document, and the one to keep of each."""
+    return near_duplicates.find_near_duplicates(table(spark, folder, "documents"))
+
+
+def find_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every vector among all vectors with a cosine of at least 0.9."""
+    return embedding_duplicates.find_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in every document."""
+    return license_scan.scan_licenses(table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+
+
+def count_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, each document encoded once as a whole."""
+    return token_attribution.count_section_tokens(table(spark, folder, "documents"), rank_file())
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives that hold each payload once, and list the records read back."""
+    target = run_folder(spark, "page_archives")
+    pages = table(spark, folder, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    warc_archive.write_archives(pages, target, written_at="2025-01-01T00:00:00Z")
+    records = warc_archive.resolve_revisits(warc_archive.read_archives(spark, target))
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -131,5 +131,6 @@ def mixed_documents(
     Texts stay where they are read: sources join as one small row each, and
     only documents of a source's last slice are moved to be ordered.
     """
-    mixed = with_copies(docs, doc_id, text, source, weights, max_epochs, narrow=False).where("_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows = docs.select(*(F.col(c).alias(a) for c, a in ((doc_id, "id"), (text, "text"), (source, "source"))), F.struct("*").alias("row"))
+    mixed = with_copies(rows, "id", "text", "source", weights, max_epochs, narrow=False).where("_copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")
