@@ -82,7 +82,7 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip((rows - self.mean) / self.scale @ self.weights + self.bias, -30, 30)))
 
 
-def minimise(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+def minimise(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, decay: float = 1e-2) -> tuple[np.ndarray, float]:
     """Weights and bias with the least non-negative risk under the logistic loss, by Adam."""
     rows = np.hstack([np.vstack([good, mixed]), np.ones((len(good) + len(mixed), 1), np.float32)])
     n = len(good)
@@ -92,12 +92,11 @@ def minimise(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400
         p = 1 / (1 + np.exp(-z))
         as_bad = np.log1p(np.exp(z))
         excess = as_bad[n:].mean() - prior * as_bad[:n].mean()
-        slope = np.empty(len(z), np.float32)
-        slope[:n], slope[n:] = -prior * p[:n] / n, p[n:] / len(mixed)
-        if excess < 0:  # more than good text explains: undo instead of fitting it
-            slope = -slope
-        else:
-            slope[:n] += prior * (p[:n] - 1) / n
+        slope = np.zeros(len(z), np.float32)
+        slope[:n] = prior * (p[:n] - 1) / n
+        if excess > 0:
+            slope[:n] -= prior * p[:n] / n
+            slope[n:] = p[n:] / len(mixed)
         gradient = slope @ rows + decay * w
         m = 0.9 * m + 0.1 * gradient
         v = 0.999 * v + 0.001 * gradient**2
@@ -126,6 +125,8 @@ def fit(good: np.ndarray, mixed: np.ndarray, prior: float | None = None) -> Line
     mean, scale = everything.mean(0), everything.std(0) + 0.01
     good, mixed = (good - mean) / scale, (mixed - mean) / scale
     if prior is None:
+        shuffle = np.random.default_rng(0).permutation
+        good, mixed = good[shuffle(len(good))], mixed[shuffle(len(mixed))]
         w, b = minimise(good[::2], mixed[::2], 0.5)
         prior = estimated_prior(good[1::2] @ w + b, mixed[1::2] @ w + b)
     return LinearModel(mean, scale, *minimise(good, mixed, prior), prior)
