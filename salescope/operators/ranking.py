@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.session import cut_lineage
+
 
 def _order(by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in by]
@@ -39,20 +41,24 @@ _LOW_BITS = (1 << 33) - 1
 def rank_all(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """1-based position of every row in a total order, without moving all rows to one task.
 
-    The rows are range-partitioned and sorted within partitions; each row's
-    position is its partition's offset (from a per-partition count, one row
-    per partition, so its size is bounded) plus its index within the partition,
-    read from ``monotonically_increasing_id``. ``order`` must be a total order,
-    so both reads of the sorted data agree.
+    The rows are range-partitioned, sorted within partitions and numbered there
+    by ``monotonically_increasing_id``. That frame is stored before it is read
+    twice, since a second sort could cut the ranges elsewhere: once for the
+    count of each partition, one row each, and once for the rows, whose position
+    is their partition's offset plus their number within it.
     """
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ided = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
-    ided = ided.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+    ided = cut_lineage(sorted_df.withColumn("_mid", F.monotonically_increasing_id()))
+    ided = ided.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
+        "_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
+    )
     counts = ided.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).select("_pid", "_off")
     ranked = ided.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn("rank", (F.col("_off") + F.col("_idx") + 1).cast("int")).drop("_mid", "_pid", "_idx", "_off")
+    return ranked.withColumn(
+        "rank", (F.col("_off") + F.col("_idx") + 1).cast("int")
+    ).drop("_mid", "_pid", "_idx", "_off")
 
 
 def totals(df: DataFrame, measures: Sequence[str], per: Sequence[str] = (), count_name: str = "n_rows") -> DataFrame:
