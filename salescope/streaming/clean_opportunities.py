@@ -6,29 +6,29 @@ one scope (final customer, product group), which contains its keys. The
 cleaned rows of a scope therefore depend only on the raw lines of that scope,
 and a new line can change or remove earlier survivors of its scope only.
 
-Both stored tables are partitioned by ``scope_bucket``, a hash of the scope
-into a fixed number of buckets. Each micro-batch
+All stored tables are partitioned by ``scope_bucket``, a hash of the scope into
+a fixed number of buckets. Each micro-batch
 
 1. appends its lines to the raw table (one folder per batch id, overwritten if
    the batch runs again after a failure, so lines are never stored twice);
-2. finds the buckets its lines fall in (at most ``buckets`` integers);
-3. re-cleans every stored line of those buckets and overwrites just those
-   buckets of the cleaned table (dynamic partition overwrite).
+2. cleans the stored lines of just the scopes it touches, and logs their
+   cleaned rows under the batch id;
+3. rebuilds the buckets of these scopes in the cleaned table from the log, each
+   scope as its latest batch left it (dynamic partition overwrite).
 
-The work per batch grows with the buckets it touches, not with the table.
+Cleaning work grows with the scopes a batch touches, not with the table. No step
+reads a table that it overwrites, so a batch can stop anywhere and run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-from pyspark.storagelevel import StorageLevel
 
 from salescope.config import DEFAULT_RULES, CleaningRules
-from salescope.session import cut_lineage
-from salescope.operators.opportunities import clean_opportunities
+from salescope.operators.opportunities import SCOPE, clean_opportunities
 from salescope.sources.schemas import RAW_OPPORTUNITIES
 
 DEFAULT_BUCKETS = 64
@@ -41,42 +41,50 @@ STREAM_COLUMNS = [
 ]
 
 
-def scope_bucket(buckets: int) -> F.Column:
+def scope_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col("final_customer"), F.col("product_group")), F.lit(buckets)).cast("int")
 
 
-def _raw_path(root: str) -> str:
-    return f"{root}/raw"
-
-
-def _clean_path(root: str) -> str:
-    return f"{root}/clean"
-
-
 def process_batch(
     spark: SparkSession, lines: DataFrame, batch_id: int, root: str, buckets: int, rules: CleaningRules
 ) -> None:
-    """Store one batch of raw lines and re-clean the buckets it touches."""
-    tagged = lines.withColumn("scope_bucket", scope_bucket(buckets)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tagged.write.mode("overwrite").partitionBy("scope_bucket").parquet(f"{_raw_path(root)}/batch_id={batch_id}")
-        touched = sorted(r[0] for r in tagged.select("scope_bucket").distinct().collect())
-    finally:
-        tagged.unpersist()
-    if not touched:
-        return
-    stored = spark.read.schema(STORED_RAW).parquet(_raw_path(root))
-    affected = stored.where(F.col("scope_bucket").isin(touched)).drop("batch_id")
-    cleaned = clean_opportunities(affected.drop("scope_bucket"), rules).withColumn("scope_bucket", scope_bucket(buckets))
-    cleaned = cut_lineage(cleaned)
+    """Store one batch of raw lines, re-clean the scopes it touches and rebuild their buckets."""
+    raw, log, clean = (f"{root}/{name}" for name in ("raw", "log", "clean"))
+    part = f"batch_id={batch_id}"
+    lines.withColumn(
+        "scope_bucket", scope_bucket(buckets)
+    ).write.mode("overwrite").partitionBy("scope_bucket").parquet(f"{raw}/{part}")
+
+    stored = spark.read.schema(STORED_RAW).parquet(raw)
+    touched = stored.where(F.col("batch_id") == batch_id).select("scope_bucket", *SCOPE).distinct()
+    affected = stored.join(touched, same_scope(stored, touched), "left_semi").select(*RAW_OPPORTUNITIES.names)
+    cleaned = clean_opportunities(affected, rules).withColumn("scope_bucket", scope_bucket(buckets))
+    cleaned.write.mode("overwrite").partitionBy("scope_bucket").parquet(f"{log}/{part}")
+
+    # Cleaning leaves at least one row of every key it has seen, so a scope's latest batch is its whole state.
+    with_batch = StructType([*cleaned.schema, StructField("batch_id", LongType())])
+    logged = spark.read.schema(with_batch).parquet(log).join(
+        touched.select("scope_bucket").distinct(), "scope_bucket", "left_semi"
+    )
+    latest = logged.groupBy("scope_bucket", *SCOPE).agg(F.max("batch_id").alias("latest"))
+    current = logged.join(latest, same_scope(logged, latest) & (F.col("batch_id") == F.col("latest")), "left_semi")
     (
-        cleaned.write.mode("overwrite")
+        current.drop("batch_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scope_bucket")
-        .parquet(_clean_path(root))
+        .parquet(clean)
     )
 
 
+def same_scope(a: DataFrame, b: DataFrame) -> Column:
+    """Equal scopes, NULL like any value."""
+    same = a["scope_bucket"] == b["scope_bucket"]
+    for c in SCOPE:
+        same = same & a[c].eqNullSafe(b[c])
+    return same
+
+
 def start_clean_opportunities(
     spark: SparkSession,
     source: str,
@@ -102,5 +110,5 @@ def start_clean_opportunities(
 
 
 def read_clean_opportunities(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    df = spark.read.parquet(_clean_path(root)).drop("scope_bucket")
+    df = spark.read.parquet(f"{root}/clean").drop("scope_bucket")
     return df.select(*(columns or STREAM_COLUMNS))

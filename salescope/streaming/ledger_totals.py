@@ -1,17 +1,18 @@
 """Monthly sales per principal, kept current while ledger export files arrive.
 
 The stream reads new Parquet files from a folder, keeps running sums per
-(principal, month) in Spark's state store and, after every micro-batch, merges
-the groups that changed into a result table partitioned by month. Only the
-months touched by the batch are rewritten (dynamic partition overwrite), so a
-row arriving late for an old month updates that month in place.
+(principal, month) in Spark's state store and, after every micro-batch, appends
+the groups that changed to a log. The result table is partitioned by month; the
+months a batch touches are rebuilt from the log, taking each principal's latest
+batch. The table itself is never read, so a stop at any moment loses nothing:
+the batch runs again and rewrites its part of the log and its months.
 
 No watermark is set: the exports may re-send any old month, and the state is
 bounded by the number of (principal, month) groups, not by the rows.
 
 Restarts: the checkpoint folder records which files each batch read and the
-state after it. A batch that ran again after a failure writes the same
-absolute totals, so the table neither loses nor double-counts rows.
+state after it. A batch that runs again after a failure writes the same
+absolute totals, so rows are neither lost nor counted twice.
 """
 
 from __future__ import annotations
@@ -19,15 +20,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 
 from salescope import config
-from salescope.session import cut_lineage
 from salescope.functions.expressions import month_key
 from salescope.sources.schemas import LEDGER
 
 KEYS = ["principal", "month_start"]
 DEC = "decimal(28,2)"
+TOTALS = f"principal string, kg {DEC}, usd {DEC}, lines long, month_start date"
+LOGGED = f"{TOTALS}, batch_id long"
 
 
 def month_totals(ledger: DataFrame) -> DataFrame:
@@ -44,28 +45,18 @@ def month_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
-def merge_month_totals(spark: SparkSession, updated: DataFrame, target: str) -> None:
-    """Replace the changed (principal, month) rows of ``target``, rewriting only the months they touch."""
-    if not _table_exists(spark, target):
-        updated.write.mode("overwrite").partitionBy("month_start").parquet(target)
-        return
-    months = updated.select("month_start").distinct()
-    current = spark.read.parquet(target).join(months, "month_start", "left_semi")
-    kept = current.join(updated.select(*KEYS), KEYS, "left_anti")
-    merged = kept.unionByName(updated.select(*KEYS, "kg", "usd", "lines"))
-    # Cut the lineage to the target before overwriting its partitions.
-    merged = cut_lineage(merged)
+def merge_month_totals(spark: SparkSession, updated: DataFrame, batch_id: int, target: str) -> None:
+    """Log the changed (principal, month) rows of a batch and rebuild the months they touch."""
+    updated.write.mode("overwrite").partitionBy("month_start").parquet(f"{target}/log/batch_id={batch_id}")
+    log = spark.read.schema(LOGGED).parquet(f"{target}/log")
+    touched = log.where(F.col("batch_id") == batch_id).select("month_start").distinct()
+    latest = F.max_by(F.struct("kg", "usd", "lines"), "batch_id").alias("latest")
+    months = log.join(touched, "month_start", "left_semi").groupBy(*KEYS).agg(latest).select(*KEYS, "latest.*")
     (
-        merged.write.mode("overwrite")
+        months.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_start")
-        .parquet(target)
+        .parquet(f"{target}/months")
     )
 
 
@@ -77,18 +68,14 @@ def start_month_totals(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from the ledger files in ``source`` into the month-partitioned table ``target``."""
+    """Start the stream from the ledger files in ``source`` into the tables under ``target``."""
     reader = spark.readStream.schema(LEDGER)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     totals = month_totals(reader.parquet(source))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            merge_month_totals(batch.sparkSession, batch, target)
-        finally:
-            batch.unpersist()
+        merge_month_totals(batch.sparkSession, batch, batch_id, target)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -96,4 +83,6 @@ def start_month_totals(
 
 
 def read_month_totals(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("principal", "month_start", "kg", "usd", "lines")
+    return spark.read.schema(TOTALS).parquet(f"{target}/months").select(
+        "principal", "month_start", "kg", "usd", "lines"
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from salescope.operators.opportunities import clean_opportunities
 from salescope.sources.tables import Tables
 from salescope.streaming import clean_opportunities as clean_stream
 from salescope.streaming import ledger_totals
-from tests.helpers import rows_of
+from salescope.session import run_folder
+from tests.helpers import opportunity_lines, rows_of
 
 
 def _deliver(df, folder, waves):
@@ -37,7 +40,9 @@ def test_clean_table_matches_batch_cleaning(spark, small):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     raw = Tables(spark, small).raw_opportunities
     for _ in _deliver(raw, f"{root}/source", 3):
-        q = clean_stream.start_clean_opportunities(spark, f"{root}/source", f"{root}/tables", f"{root}/ckpt", 1, buckets=8)
+        q = clean_stream.start_clean_opportunities(
+            spark, f"{root}/source", f"{root}/tables", f"{root}/ckpt", 1, buckets=8
+        )
         q.awaitTermination()
     cols = clean_stream.STREAM_COLUMNS
     got = rows_of(clean_stream.read_clean_opportunities(spark, f"{root}/tables"))
@@ -53,3 +58,37 @@ def test_rerun_of_a_batch_does_not_store_lines_twice(spark, small):
     assert stored.count() == raw.count()
     got = rows_of(clean_stream.read_clean_opportunities(spark, root))
     assert got == rows_of(clean_opportunities(raw).select(*clean_stream.STREAM_COLUMNS))
+
+
+def test_month_totals_survive_a_stop_at_any_write(spark):
+    """A batch that stopped after an empty table folder, or with a month missing, ends right when it runs again."""
+    root = f"{run_folder(spark, 'test_totals')}"
+    rows = [("A", dt.date(2025, 1, 1), 1), ("B", dt.date(2025, 1, 1), 2), ("B", dt.date(2025, 2, 1), 3)]
+    totals = lambda rows: spark.createDataFrame(rows, "principal string, month_start date, lines long").selectExpr(
+        "principal", "month_start", "CAST(lines AS decimal(28,2)) AS kg", "CAST(0 AS decimal(28,2)) AS usd", "lines"
+    )
+    os.makedirs(f"{root.removeprefix('file:')}/months")
+    ledger_totals.merge_month_totals(spark, totals(rows), 0, root)
+    assert {
+        (r.principal, r.month_start, r.lines) for r in ledger_totals.read_month_totals(spark, root).collect()
+    } == set(rows)
+    changed = ("A", dt.date(2025, 1, 1), 9)
+    totals([changed]).write.mode("overwrite").partitionBy("month_start").parquet(f"{root}/log/batch_id=1")
+    empty = totals([]).drop("month_start")
+    empty.write.mode("overwrite").parquet(f"{root}/months/month_start=2025-01-01")
+    ledger_totals.merge_month_totals(spark, totals([changed]), 1, root)
+    got = {(r.principal, r.month_start, r.lines) for r in ledger_totals.read_month_totals(spark, root).collect()}
+    assert got == {changed, *rows[1:]}
+
+
+def test_a_batch_leaves_other_scopes_alone(spark):
+    root = run_folder(spark, "test_clean")
+    line = lambda i, customer, status: {"opportunity_id": i, "final_customer": customer, "status": status}
+    first = opportunity_lines(spark, [line(1, "A", "Aprovado"), line(2, "B", "Aprovado"), line(3, None, "Aprovado")])
+    second = opportunity_lines(spark, [line(4, "A", "Faturado")])
+    for batch, lines in enumerate((first, second)):
+        clean_stream.process_batch(spark, lines, batch, root, 1, clean_stream.DEFAULT_RULES)
+    got = rows_of(clean_stream.read_clean_opportunities(spark, root))
+    assert got == rows_of(clean_opportunities(first.union(second)).select(*clean_stream.STREAM_COLUMNS))
+    logged = spark.read.parquet(f"{root}/log").where("batch_id = 1").select("final_customer").distinct().collect()
+    assert [r.final_customer for r in logged] == ["A"]
