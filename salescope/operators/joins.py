@@ -1,12 +1,10 @@
-"""Left joins of a large table onto a table with one row per key, safe for hot keys.
-
-When a few keys hold a large share of the left rows, a plain shuffle join
-sends all of a key's rows to one task. Salting gives each left row a salt in
-0..salt-1 (a hash of the row, so a rerun of a task computes the same salt) and
-repeats each right row once per salt value; the join then runs on (key, salt)
-and a hot key's rows spread over ``salt`` tasks. The right side grows ``salt``
-times, which stays small when it holds one row per key; AQE may still choose a
-broadcast join when its measured size allows.
+"""Left join for results that are grouped by the join key afterwards.
+
+Spark splits the oversized partitions of a skewed join by itself, but not when a
+later aggregate relies on the join's partitioning by key. This join then spreads
+the hot keys: their left rows go to as many tasks as there are shuffle
+partitions, and only their right rows are copied for each. Other keys join as
+usual.
 """
 
 from __future__ import annotations
@@ -16,39 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SALT = 16
+#: A key is hot when it holds more than this share of all rows, so there are at most 100.
+HOT_SHARE = 0.01
 
 
-def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str] | None = None,
-    salt: int = DEFAULT_SALT,
-    left_on: Sequence[str] | None = None,
-    right_on: Sequence[str] | None = None,
-) -> DataFrame:
-    """``left`` left-joined to ``right`` (at most one row per key) on equal keys, salted.
+def hot_keys(rows: DataFrame, on: Sequence[str], share: float = HOT_SHARE) -> Column:
+    """Hashes of the keys holding more than ``share`` of ``rows``, as a scalar subquery of bounded size.
 
-    Either ``on`` names key columns present on both sides (they appear once in
-    the output), or ``left_on`` and ``right_on`` pair up differently named keys.
+    Counts are approximate; a key missed or added changes where rows go, not the result.
     """
-    if salt <= 1:
-        if on is not None:
-            return left.join(right, on=list(on), how="left")
-        return left.join(right, _pairs(left, right, left_on, right_on), "left")
-    salted = left.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt)))
-    values = F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))
-    if on is not None:
-        spread = right.withColumn("_salt", F.explode(values))
-        return salted.join(spread, on=list(on) + ["_salt"], how="left").drop("_salt")
-    spread = right.withColumn("_rsalt", F.explode(values))
-    cond = _pairs(salted, spread, left_on, right_on) & (salted["_salt"] == spread["_rsalt"])
-    return salted.join(spread, cond, "left").drop("_salt", "_rsalt")
-
-
-def _pairs(left: DataFrame, right: DataFrame, left_on, right_on) -> Column:
-    cond = None
-    for a, b in zip(left_on, right_on):
-        part = left[a] == right[b]
-        cond = part if cond is None else cond & part
-    return cond
+    hashes = rows.select(F.xxhash64(*on).alias("h"))
+    top = F.expr(f"approx_top_k(h, {int(1 / share)}, {int(100 / share)})")
+    hot = F.filter("top", lambda x: x["count"] > share * F.col("n"))
+    return hashes.agg(
+        top.alias("top"), F.count(F.lit(1)).alias("n")
+    ).select(F.transform(hot, lambda x: x["item"])).scalar()
+
+
+def spread_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], share: float = HOT_SHARE) -> DataFrame:
+    """``left`` left-joined to ``right`` (at most one row per key) on the columns ``on``, hot keys spread."""
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.array_contains("_hot", F.xxhash64(*on))
+    hot_left, hot_right = (side.withColumn("_hot", hot_keys(left, on, share)) for side in (left, right))
+    place = F.pmod(F.xxhash64(*left.columns), F.lit(tasks))
+    placed = hot_left.withColumn("_place", F.when(hot, place).otherwise(F.lit(0)).cast("int")).drop("_hot")
+    last = F.when(hot, F.lit(tasks - 1)).otherwise(F.lit(0))
+    copied = hot_right.withColumn("_place", F.explode(F.sequence(F.lit(0), last))).drop("_hot")
+    return placed.join(copied, [*on, "_place"], "left").drop("_place")

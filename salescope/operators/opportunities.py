@@ -9,16 +9,15 @@ which is ``min(c) != max(c)``.
 The rules are decided from grouped aggregates, never from windows over the
 lines, and the lines are read twice in all:
 
-1. One aggregate per (K, priority) - at most twelve rows per key, however many
-   lines it holds - carries counts and value ranges for each of the four line
+1. One aggregate per (K, status) - a few rows per key, however many lines it
+   holds - carries counts and value ranges for each of the four line
    sets rules 1 and 2 can leave (all lines, not canceled, not zero, neither).
    A window over those few rows per key then decides rules 1-3, and a further
    aggregate per (final_customer, product_group) decides rule 4's scope test.
 2. The per-key decisions (only keys where a rule fires) are joined onto the
    lines, giving each line its survive-rule-4 flag, and one aggregate per K
    picks the rule 5 / rule 6 survivor as ``min`` over a struct. The join
-   salts the lines of each key over ``DECISION_SALT`` partitions, so a hot key
-   does not land in one task.
+   spreads the lines of hot keys over many tasks.
 
 Aggregates pre-combine on the map side, so a key that holds a third of all
 lines (the unnamed projects of one large customer do) shrinks to one partial
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from salescope import config
 from salescope.config import CleaningRules
 from salescope.functions.expressions import status_label, status_priority, status_stage, yes_no
-from salescope.operators.joins import salted_left_join
+from salescope.operators.joins import spread_left_join
 
 KEY = ["project", "final_customer", "product_group"]
 SCOPE = ["final_customer", "product_group"]
@@ -140,7 +139,7 @@ def rule_decisions(lines: DataFrame) -> DataFrame:
     Columns: K, ``_f1``, ``_f2``, ``_f3``, ``_best3`` (kept priority), ``_f4``,
     ``_best4`` (kept value).
     """
-    aggs = [F.min("status").alias("_s_lo"), F.max("status").alias("_s_hi")]
+    aggs = []
     for i, cond in enumerate(_VARIANTS.values()):
         c = cond()
         aggs += [
@@ -148,12 +147,12 @@ def rule_decisions(lines: DataFrame) -> DataFrame:
             F.min(F.when(c, F.col("value_usd"))).alias(f"_vlo_{i}"),
             F.max(F.when(c, F.col("value_usd"))).alias(f"_vhi_{i}"),
         ]
-    per_class = lines.where(_dup_group()).groupBy(*KEY, "priority").agg(*aggs)
+    per_class = lines.where(_dup_group()).groupBy(*KEY, "status", "priority").agg(*aggs)
 
     key = Window.partitionBy(*KEY)
     # Rule 1: status varies among all lines of the key.
     per_class = per_class.withColumn("_f1", (F.sum("_n_0").over(key) > 1) & _varies(
-        F.min("_s_lo").over(key), F.max("_s_hi").over(key)
+        F.min("status").over(key), F.max("status").over(key)
     ))
     # Rule 2: value varies among the survivors of rule 1.
     n1 = F.when(F.col("_f1"), F.sum("_n_1").over(key)).otherwise(F.sum("_n_0").over(key))
@@ -208,14 +207,9 @@ def rule_decisions(lines: DataFrame) -> DataFrame:
     )
 
 
-# Salt values for joining per-key decisions back onto the lines: a key holding a large share of all
-# lines is spread over this many shuffle partitions; each decision row is repeated once per value.
-DECISION_SALT = 16
-
-
-def flag_lines(lines: DataFrame, salt: int = DECISION_SALT) -> DataFrame:
+def flag_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``_s1`` .. ``_s4``: whether each survives rules 1 to 4."""
-    joined = salted_left_join(lines, rule_decisions(lines), on=KEY, salt=salt)
+    joined = spread_left_join(lines, rule_decisions(lines), KEY)
     s1 = ~(_flag(F.col("_f1")) & _canceled())
     s2 = s1 & ~(_flag(F.col("_f2")) & _zero())
     s3 = s2 & (~_flag(F.col("_f3")) | _flag(F.col("priority") == F.col("_best3")))
@@ -238,30 +232,18 @@ def _latest_first(c: str) -> Column:
 def rules_5_6(df: DataFrame) -> DataFrame:
     """Rules 5 and 6 as one aggregate per key over the survivors of rule 4 (NULL final customers form keys here).
 
-    If the creation time varies within a duplicated key, the latest rows stay
-    and of those the lowest id wins; otherwise the lowest id wins. Both picks
-    are ``min`` over a struct whose first fields are the sort keys and whose
-    remaining fields break ties, so the choice is independent of input order
-    and partitioning, and the aggregate pre-combines on the map side.
+    Within a key with a final customer the latest rows stay and of those the
+    lowest id wins; where all were created at once, and in keys without a final
+    customer, the lowest id wins. That is one ``min`` over a struct whose first
+    fields are the sort keys and whose remaining fields break ties, so the choice
+    is independent of input order and partitioning, and the aggregate
+    pre-combines on the map side.
     """
     rest = [c for c in df.columns if c not in KEY and c != "opportunity_id"]
-    by_id = F.min(F.struct(F.col("opportunity_id"), *[F.col(c) for c in rest]))
-    by_latest = F.min(
-        F.struct(_latest_first("created_at").alias("_t"), F.col("opportunity_id"), *[F.col(c) for c in rest])
-    )
-    agg = df.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("created_at").alias("_c_lo"),
-        F.max("created_at").alias("_c_hi"),
-        by_id.alias("_by_id"),
-        by_latest.alias("_by_latest"),
-    )
-    f5 = F.col("final_customer").isNotNull() & (F.col("_n") > 1) & _varies("_c_lo", "_c_hi")
-    picked = agg.select(
-        *KEY,
-        F.when(f5, F.col("_by_latest").dropFields("_t")).otherwise(F.col("_by_id")).alias("_row"),
-    )
-    return picked.select(*KEY, "_row.*")
+    latest = F.when(_dup_group(), _latest_first("created_at")).alias("_t")
+    first = F.min(F.struct(latest, F.col("opportunity_id"), *[F.col(c) for c in rest]))
+    picked = df.groupBy(*KEY).agg(first.alias("_row"))
+    return picked.select(*KEY, "_row.*").drop("_t")
 
 
 def clean_opportunities(raw: DataFrame, rules: CleaningRules = config.DEFAULT_RULES) -> DataFrame:
@@ -276,20 +258,19 @@ def dedup_rule_counts(raw: DataFrame, rules: CleaningRules = config.DEFAULT_RULE
 
     Rule 5's survivors are the rule-4 survivors at their key's latest creation
     time when that time varies; rule 6 leaves one row per key with survivors.
-    Every count is a conditional count in one global aggregate.
+    Both follow from the survivors counted per key and creation time, so no key's
+    lines come together.
     """
     flagged = flag_lines(prepare(raw, rules))
-    s4 = flagged.where(F.col("_s4"))
-    latest = (
-        s4.where(_dup_group())
-        .groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("created_at").alias("_lo"), F.max("created_at").alias("_hi"))
-        .where((F.col("_n") > 1) & _varies("_lo", "_hi"))
-        .select(*KEY, F.col("_hi").alias("_best5"))
-    )
-    s5 = s4.join(latest, on=KEY, how="left").where(
-        F.col("_best5").isNull() | _flag(F.col("created_at") == F.col("_best5"))
+    per_time = flagged.where(F.col("_s4")).groupBy(*KEY, "created_at").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_time.groupBy(*KEY).agg(
+        F.sum("_n").alias("_n"),
+        F.max_by("_n", "created_at").alias("_latest"),
+        F.min("created_at").alias("_lo"),
+        F.max("created_at").alias("_hi"),
     )
+    after_rule5 = F.sum(F.when(_dup_group() & _varies("_lo", "_hi"), F.col("_latest")).otherwise(F.col("_n")))
+
     def stages(df: DataFrame, named: list[tuple[int, str, Column]]) -> DataFrame:
         counts = df.agg(*[c.alias(name) for _, name, c in named])
         pairs = [F.struct(F.lit(i).alias("stage_order"), F.lit(name).alias("stage"),
@@ -301,7 +282,7 @@ def dedup_rule_counts(raw: DataFrame, rules: CleaningRules = config.DEFAULT_RULE
         stages(raw, [(0, "raw", everything)])
         .unionByName(stages(flagged, [(1, "exclusions", everything)]
                             + [(i + 1, f"rule{i}", F.count_if(F.col(f"_s{i}"))) for i in range(1, 5)]))
-        .unionByName(stages(s5, [(6, "rule5", everything), (7, "rule6", F.count_distinct(F.struct(*KEY)))]))
+        .unionByName(stages(per_key, [(6, "rule5", F.coalesce(after_rule5, F.lit(0))), (7, "rule6", everything)]))
     )
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.operators.joins import salted_left_join
-
 USD = "decimal(38,6)"
 
 
@@ -31,12 +29,10 @@ def latest_purchase_price(purchases: DataFrame) -> DataFrame:
 def reprice(df: DataFrame, latest_price: DataFrame, kg_col: str = "kg", out_col: str = "usd") -> DataFrame:
     """Value = kg x latest unit price of the product group; 0 when kg, group or price is missing.
 
-    The price table has one row per product group. The join is salted, so a
-    product group holding a large share of the rows spreads over several
-    tasks; AQE still turns it into a broadcast join when the price table's
-    measured size allows.
+    The price table has one row per product group. Spark broadcasts it when its
+    measured size allows and otherwise splits the partitions of hot groups.
     """
     prices = latest_price.select(F.col("product_group").alias("_pg"), F.col("unit_price_usd").alias("_price"))
-    joined = salted_left_join(df, prices, left_on=["product_group"], right_on=["_pg"])
+    joined = df.join(prices, F.col("product_group") == F.col("_pg"), "left")
     value = F.coalesce((F.col(kg_col) * F.col("_price")).cast(USD), F.lit(0).cast(USD))
     return joined.withColumn(out_col, value).drop("_pg", "_price")

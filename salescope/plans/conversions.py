@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from salescope import config
 from salescope.functions.expressions import application_group
-from salescope.operators.joins import salted_left_join
 from salescope.operators.ledger import first_purchase
 from salescope.operators.pricing import USD, reprice
 from salescope.operators.ranking import with_total
@@ -81,7 +80,7 @@ def won_opportunity_sales(clean: DataFrame, sales: DataFrame) -> DataFrame:
     Hot pairs stay bounded: opportunities are reduced to distinct
     (customer, product group, close month) before meeting the monthly sales,
     so both sides hold at most one row per month for a pair; the result is
-    joined back onto the opportunities with a salted join.
+    joined back onto the opportunities.
     """
     won = clean.where((F.col("stage") == F.lit("won")) & F.col("closed_at").isNotNull()).withColumn(
         "close_month", F.trunc(F.col("closed_at").cast("date"), "month")
@@ -102,7 +101,7 @@ def won_opportunity_sales(clean: DataFrame, sales: DataFrame) -> DataFrame:
             F.sum("_usd").alias("usd_after"),
         )
     )
-    joined = salted_left_join(won, after, on=["customer", "product_group", "close_month"])
+    joined = won.join(after, ["customer", "product_group", "close_month"], "left")
     return joined.select(
         "opportunity_id", "project", "final_customer", "product_group", "customer", "closed_at",
         F.coalesce(F.col("sale_months"), F.lit(0)).cast("long").alias("sale_months"),
