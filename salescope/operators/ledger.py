@@ -56,3 +56,17 @@ def lifetime_totals(sales_df: DataFrame) -> DataFrame:
         .groupBy("customer")
         .agg(F.coalesce(F.sum("usd"), zero).alias("usd"), F.coalesce(F.sum("kg"), zero).alias("kg"))
     )
+
+
+MONTHLY_KEYS = ("movement_type", "year", "month", "business_unit", "customer", "product_group", "principal", "segment")
+
+
+def monthly_sums(ledger: DataFrame) -> DataFrame:
+    """Sales, returns and budget summed per month and everything that reports group or filter by.
+
+    Amounts keep the ledger's types, so a report gives the same result on these
+    rows as on the ledger itself.
+    """
+    used = ledger.where(F.col("movement_type").isin([*config.SALE_TYPES, config.BUDGET]))
+    amounts = ("kg", "usd", "budget_kg", "budget_usd")
+    return used.groupBy(*MONTHLY_KEYS).agg(*[F.sum(a).cast(ledger.schema[a].dataType).alias(a) for a in amounts])

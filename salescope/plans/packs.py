@@ -1,8 +1,8 @@
 """Report packs: several reports over shared inputs, written together.
 
 A pack builds its member tables from one ``Inputs`` whose cleaned
-opportunities and latest prices are materialised once, writes every member
-with ``write_report_pack`` and reports the written row counts.
+opportunities, latest prices and monthly ledger sums are stored once, writes
+every member with ``write_report_pack`` and reports the written row counts.
 """
 
 from __future__ import annotations
@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope import config
 from salescope.period import Period
 from salescope.plans import conversions, customers, pipeline, samples, trends
+from salescope.plans.common import principal_filter
 from salescope.plans.pipeline import active_principals
+from salescope.publishing import publish, published_folder
 from salescope.workspace import Inputs
 
 
@@ -80,7 +82,9 @@ def principal_monthly_members(
         out["converted_products" + sfx] = conversions.converted_products(s, lp, period, chosen, g, n)
         out["conversions_by_quarter" + sfx] = conversions.conversions_by_quarter(s, period, chosen, g)
         out["actives_opened_in_month" + sfx] = pipeline.actives_opened_in_month(c, lp, end, principals, g, n)
-        out["single_product_opportunities" + sfx] = pipeline.single_product_opportunities(c, lp, config.SINGLE_PRODUCT_GROUP, g, n)
+        out["single_product_opportunities" + sfx] = pipeline.single_product_opportunities(
+            c, lp, config.SINGLE_PRODUCT_GROUP, g, n
+        )
     return out
 
 
@@ -89,10 +93,13 @@ MANIFEST_SCHEMA = (
     "created_at timestamp_ntz"
 )
 
+MANIFEST = "_manifest"
+
 # Reports a custom pack can select, in the fixed order they run and are listed.
 CUSTOM_ORDER = (
     "top_growth_customers", "top_decline_customers", "dormant_customers",
-    "opportunities_due", "opportunities_due_by_customer", "opportunities_created", "opportunities_won",
+    "opportunities_due", "opportunities_due_by_customer", "opportunities_created", "opportunities_created_by_customer",
+    "opportunities_won", "opportunities_won_by_customer",
     "sample_status_summary", "sample_wait_aging", "sample_sent_aging",
     "purchases_vs_budget", "purchases_three_year", "sales_three_year_vs_budget",
     "customers_declining", "customers_lost", "customers_growing", "customers_reactivated", "customers_new",
@@ -112,91 +119,86 @@ def custom_members(
     unknown = chosen - set(CUSTOM_ORDER)
     if unknown:
         raise ValueError(f"unknown reports: {sorted(unknown)}")
-    c, lp, s, end = inp.clean, inp.latest_price, inp.sales, period.end
+    end = period.end
     build = {
-        "top_growth_customers": lambda: customers.top_growth_customers(s, inp.visits, end),
-        "top_decline_customers": lambda: customers.top_decline_customers(s, inp.visits, end),
-        "dormant_customers": lambda: customers.dormant_customers(s, inp.visits, end, n),
-        "opportunities_due": lambda: pipeline.opportunities_due(c, end, n),
-        "opportunities_due_by_customer": lambda: pipeline.opportunities_due(c, end, n, by_customer=True),
-        "opportunities_created": lambda: pipeline.opportunities_created(c, period, n),
-        "opportunities_won": lambda: pipeline.opportunities_won(c, period, n),
-        "sample_status_summary": lambda: samples.sample_status_summary(c, inp.raw, period),
-        "sample_wait_aging": lambda: samples.sample_wait_aging(c, inp.raw, period, as_of),
-        "sample_sent_aging": lambda: samples.sample_sent_aging(c, inp.raw, period, as_of),
-        "purchases_vs_budget": lambda: trends.purchases_vs_budget(inp.tables.purchases, period, principals, purchase_budget),
-        "purchases_three_year": lambda: trends.purchases_three_year(inp.tables.purchases, period, principals, purchase_budget),
+        "top_growth_customers": lambda: customers.top_growth_customers(inp.sales, inp.visits, end),
+        "top_decline_customers": lambda: customers.top_decline_customers(inp.sales, inp.visits, end),
+        "dormant_customers": lambda: customers.dormant_customers(inp.sales, inp.visits, end, n),
+        "opportunities_due": lambda: pipeline.opportunities_due(inp.clean, end, n),
+        "opportunities_due_by_customer": lambda: pipeline.opportunities_due(inp.clean, end, n, by_customer=True),
+        "opportunities_created": lambda: pipeline.opportunities_created(inp.clean, period, n),
+        "opportunities_created_by_customer": lambda: pipeline.opportunities_created(
+            inp.clean, period, n, by_customer=True
+        ),
+        "opportunities_won": lambda: pipeline.opportunities_won(inp.clean, period, n),
+        "opportunities_won_by_customer": lambda: pipeline.opportunities_won(inp.clean, period, n, by_customer=True),
+        "sample_status_summary": lambda: samples.sample_status_summary(inp.clean, inp.raw, period),
+        "sample_wait_aging": lambda: samples.sample_wait_aging(inp.clean, inp.raw, period, as_of),
+        "sample_sent_aging": lambda: samples.sample_sent_aging(inp.clean, inp.raw, period, as_of),
+        "purchases_vs_budget": lambda: trends.purchases_vs_budget(
+            inp.tables.purchases, period, principals, purchase_budget
+        ),
+        "purchases_three_year": lambda: trends.purchases_three_year(
+            inp.tables.purchases, period, principals, purchase_budget
+        ),
         "sales_three_year_vs_budget": lambda: trends.sales_three_year_vs_budget(inp.ledger, period, principals),
-        "customers_declining": lambda: customers.customers_declining(s, period, principals, n, products),
-        "customers_lost": lambda: customers.customers_lost(s, period, principals, n, products),
-        "customers_growing": lambda: customers.customers_growing(s, period, principals, n, products),
-        "customers_reactivated": lambda: customers.customers_reactivated(s, period, principals, n, products),
-        "customers_new": lambda: customers.customers_new(s, period, principals, n, products),
-        "new_projects_yoy": lambda: pipeline.new_projects_yoy(c, period, principals, app_group),
-        "open_opportunities": lambda: pipeline.open_opportunities(c, lp, period, principals, due_in_y, app_group, n),
-        "open_stage_mix": lambda: pipeline.open_stage_mix(c, period, principals, due_in_y),
-        "projects_opened": lambda: pipeline.projects_opened(c, lp, period, principals, app_group, n),
-        "lost_projects_mix": lambda: pipeline.lost_projects_mix(c, period, principals, app_group),
-        "rejected_projects": lambda: pipeline.rejected_projects(c, lp, period, principals, app_group, n),
-        "converted_products": lambda: conversions.converted_products(s, lp, period, principals, app_group, n),
-        "conversions_by_quarter": lambda: conversions.conversions_by_quarter(s, period, principals, app_group),
-        "product_watchlist": lambda: pipeline.product_watchlist(c, lp),
-        "actives_opened_in_month": lambda: pipeline.actives_opened_in_month(c, lp, end, None, app_group or 1, n),
+        "customers_declining": lambda: customers.customers_declining(inp.sales, period, principals, n, products),
+        "customers_lost": lambda: customers.customers_lost(inp.sales, period, principals, n, products),
+        "customers_growing": lambda: customers.customers_growing(inp.sales, period, principals, n, products),
+        "customers_reactivated": lambda: customers.customers_reactivated(inp.sales, period, principals, n, products),
+        "customers_new": lambda: customers.customers_new(inp.sales, period, principals, n, products),
+        "new_projects_yoy": lambda: pipeline.new_projects_yoy(inp.clean, period, principals, app_group),
+        "open_opportunities": lambda: pipeline.open_opportunities(
+            inp.clean, inp.latest_price, period, principals, due_in_y, app_group, n
+        ),
+        "open_stage_mix": lambda: pipeline.open_stage_mix(inp.clean, period, principals, due_in_y),
+        "projects_opened": lambda: pipeline.projects_opened(
+            inp.clean, inp.latest_price, period, principals, app_group, n
+        ),
+        "lost_projects_mix": lambda: pipeline.lost_projects_mix(inp.clean, period, principals, app_group),
+        "rejected_projects": lambda: pipeline.rejected_projects(
+            inp.clean, inp.latest_price, period, principals, app_group, n
+        ),
+        "converted_products": lambda: conversions.converted_products(
+            inp.sales, inp.latest_price, period, principals, app_group, n
+        ),
+        "conversions_by_quarter": lambda: conversions.conversions_by_quarter(inp.sales, period, principals, app_group),
+        "product_watchlist": lambda: pipeline.product_watchlist(inp.clean, inp.latest_price),
+        "actives_opened_in_month": lambda: pipeline.actives_opened_in_month(
+            inp.clean, inp.latest_price, end, None, app_group or 1, n
+        ),
         "single_product_opportunities": lambda: pipeline.single_product_opportunities(
-            c, lp, config.SINGLE_PRODUCT_GROUP, app_group or 1, n
+            inp.clean, inp.latest_price, config.SINGLE_PRODUCT_GROUP, app_group or 1, n
         ),
     }
     return {name: build[name]() for name in CUSTOM_ORDER if name in chosen}
 
 
+def chosen_principals(inp: Inputs, principals=None) -> list[str]:
+    """The principals a choice stands for, sorted: those given, or those of the supplier list that it selects."""
+    if principals is not None and not isinstance(principals, Column):
+        return sorted(set(principals))
+    listed = inp.tables.principals.where(principal_filter(principals)).select("principal").distinct()
+    return sorted(r.principal for r in listed.collect())
+
+
 def write_report_pack(
-    members: dict[str, DataFrame],
-    path: str,
-    period: Period,
-    principals=None,
-    fmt: str = "parquet",
-    spark=None,
+    spark: SparkSession, members: dict[
+        str,
+        DataFrame,
+    ], path: str, period: Period, principals: list[str], fmt: str = "parquet"
 ) -> DataFrame:
-    """Write every member table under its name in ``path`` and a manifest beside them.
+    """Write every member table under its name, with a manifest beside them, as the new content of ``path``.
 
-    Each write overwrites its own folder, so a rerun replaces the previous
-    content. The manifest's row counts are read back from the written files.
+    The tables of an earlier run are replaced as a set (see :mod:`salescope.publishing`).
     Returns the manifest.
     """
-    if not members:
-        if spark is None:
-            raise ValueError("an empty report pack needs the session to write its manifest")
-        manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
-        manifest.write.mode("overwrite").parquet(f"{path}/_manifest")
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/_manifest")
-    spark = next(iter(members.values())).sparkSession
-    for name, df in members.items():
-        writer = df.write.mode("overwrite")
-        if fmt == "csv":
-            writer.option("header", True).csv(f"{path}/{name}")
-        elif fmt == "parquet":
-            writer.parquet(f"{path}/{name}")
-        else:
-            raise ValueError(f"unknown format {fmt!r}")
-    chosen = None if principals is None or not isinstance(principals, (list, tuple, set, frozenset)) else sorted(set(principals))
-    parts = []
-    for name, df in members.items():
-        reader = spark.read.schema(df.schema)
-        written = reader.option("header", True).csv(f"{path}/{name}") if fmt == "csv" else reader.parquet(f"{path}/{name}")
-        parts.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows"))
-    manifest = parts[0]
-    for p in parts[1:]:
-        manifest = manifest.unionByName(p)
-    manifest = manifest.select(
-        "table_name",
-        F.col("n_rows").cast("long"),
-        F.lit(period.start).alias("period_start"),
-        F.lit(period.end).alias("period_end"),
-        (F.lit(chosen) if chosen is not None else F.lit(None)).cast("array<string>").alias("principals"),
-        F.localtimestamp().alias("created_at"),
+    created_at = datetime.now()
+    describe = lambda counts: spark.createDataFrame(
+        [(name, n, period.start, period.end, principals, created_at) for name, n in counts.items()], MANIFEST_SCHEMA
     )
-    manifest.write.mode("overwrite").parquet(f"{path}/_manifest")
-    return spark.read.parquet(f"{path}/_manifest")
+    publish(spark, path, members, fmt, describe)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{published_folder(spark, path)}/{MANIFEST}")
 
 
 def run_custom_pack(
@@ -204,9 +206,9 @@ def run_custom_pack(
 ) -> DataFrame:
     """Write the chosen reports as a pack; returns (position, member, n_rows) in the fixed report order."""
     members = custom_members(inp, selection, period, **options)
-    principals = options.get("principals")
-    listed = principals if isinstance(principals, (list, tuple, set, frozenset)) else None
-    manifest = write_report_pack(members, path, period, listed, fmt, spark=inp.spark)
+    manifest = write_report_pack(
+        inp.spark, members, path, period, chosen_principals(inp, options.get("principals")), fmt
+    )
     return member_counts(manifest, order=list(members))
 
 
@@ -219,6 +221,55 @@ def member_counts(manifest: DataFrame, order: list[str] | None = None) -> DataFr
     return out.select(pos.alias("position"), "member", "n_rows")
 
 
+# Reports of the whole period or of the quarter that closes it.
+EITHER_WINDOW = (
+    "purchases_vs_budget", "purchases_three_year", "sales_three_year_vs_budget", "new_projects_yoy", "projects_opened",
+    "lost_projects_mix", "rejected_projects", "converted_products",
+)
+PERIOD_ONLY = ("customers_declining", "customers_lost", "customers_growing", "customers_reactivated", "customers_new")
+# Reports whose dates follow from the end month, and for two of them whether only opportunities due this year count.
+NO_WINDOW = (
+    "top_growth_customers", "top_decline_customers", "dormant_customers", "opportunities_due", "opportunities_created",
+    "opportunities_won", "opportunities_due_by_customer", "opportunities_created_by_customer",
+    "opportunities_won_by_customer", "sample_status_summary", "sample_wait_aging", "sample_sent_aging",
+    "open_opportunities_full", "open_opportunities_due", "open_stage_mix_full", "open_stage_mix_due",
+)
+WINDOWED = (
+    *((name, window) for name in EITHER_WINDOW for window in ("period", "quarter")),
+    *((name, "period") for name in PERIOD_ONLY),
+    *((name, "none") for name in NO_WINDOW),
+)
+
+
+def windowed_members(
+    inp: Inputs, chosen: Iterable[tuple[str, str]], period: Period, **options
+) -> dict[tuple[str, str], DataFrame]:
+    """The chosen (report, window) pairs; the window is 'period', its closing 'quarter', or 'none'."""
+    chosen = set(chosen)
+    if unknown := chosen - set(WINDOWED):
+        raise ValueError(f"unknown reports: {sorted(unknown)}")
+    out = {}
+    for name, window in WINDOWED:
+        if (name, window) in chosen:
+            report = name.removesuffix("_full") if name.endswith("_full") else name
+            due = name in ("open_opportunities_due", "open_stage_mix_due")
+            report = name.removesuffix("_due") if due else report
+            dates = Period.quarter_ending(period.end) if window == "quarter" else period
+            out[name, window] = custom_members(inp, [report], dates, due_in_y=due, **options)[report]
+    return out
+
+
+def run_windowed_pack(
+    inp: Inputs, period: Period, path: str, chosen: Iterable[tuple[str, str]] = WINDOWED, **options
+) -> DataFrame:
+    """Write the chosen reports, both windows of one side by side; returns (member, window, n_rows)."""
+    members = windowed_members(inp, chosen, period, **options)
+    named = {f"{name}.{window}": table for (name, window), table in members.items()}
+    manifest = write_report_pack(inp.spark, named, path, period, chosen_principals(inp, options.get("principals")))
+    parts = F.split("table_name", r"\.")
+    return manifest.select(parts[0].alias("member"), parts[1].alias("window"), "n_rows")
+
+
 PACKS = ("pack_management", "pack_principal_quarterly", "pack_principal_monthly")
 
 
@@ -242,5 +293,6 @@ def run_pack(
 ) -> DataFrame:
     """Build a named pack over shared inputs and write it with its manifest; returns the manifest."""
     members, period = pack_members(inp, pack, end, principals, n, as_of)
-    listed = principals if isinstance(principals, (list, tuple, set, frozenset)) else None
-    return write_report_pack(members, path, period, listed, fmt)
+    if pack == "pack_principal_monthly" and principals is None:
+        principals = active_principals()
+    return write_report_pack(inp.spark, members, path, period, chosen_principals(inp, principals), fmt)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import shutil
 import tempfile
 import uuid
@@ -24,6 +25,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/salescope/{name}/{uuid.uuid4().hex}"
 
 
+def snapshot_folder(spark: SparkSession, snapshot: str) -> str:
+    """The folder for tables stored from one snapshot, the same for every run, so that a rerun replaces them."""
+    return f"{shared_root(spark)}/salescope/snapshots/{hashlib.sha256(snapshot.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """A reliable checkpoint of ``df`` in the shared checkpoint folder (required, not optional).
 

@@ -1,10 +1,9 @@
 """Derived inputs shared by the reports of one snapshot.
 
 ``Inputs`` builds the sales and budget views, the cleaned opportunities, the
-latest-price table and the folded contact log once per snapshot. With
-``shared=True`` (report packs) the expensive ones are materialised, so every
-member report reads the same cleaned table instead of re-running the
-de-duplication cascade.
+latest-price table and the folded contact log once per snapshot, each when a
+report first asks for it. With ``shared=True`` (report packs) they are stored, so
+member reports neither clean the opportunities nor scan the ledger again.
 """
 
 from __future__ import annotations
@@ -34,15 +33,16 @@ class Inputs:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return ledger_ops.sales(self.tables.ledger)
+        return ledger_ops.sales(self.ledger)
 
     @cached_property
     def budget(self) -> DataFrame:
-        return ledger_ops.budget(self.tables.ledger)
+        return ledger_ops.budget(self.ledger)
 
-    @property
+    @cached_property
     def ledger(self) -> DataFrame:
-        return self.tables.ledger
+        """The ledger; shared reports get its monthly sums, which are all they use."""
+        return materialize(ledger_ops.monthly_sums(self.tables.ledger)) if self.shared else self.tables.ledger
 
     @property
     def raw(self) -> DataFrame:
@@ -58,4 +58,4 @@ class Inputs:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return fold_visit_types(self.tables.visits)
+        return self._keep(fold_visit_types(self.tables.visits))

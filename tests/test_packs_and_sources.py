@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from salescope import jobs
 from salescope.plans import packs
 from salescope.period import Period
 from salescope.sources import ingest
-from salescope.sources.tables import Tables, read_csv_export
+from salescope.publishing import published_folder
+from salescope.session import run_folder
+from salescope.sources.schemas import SCHEMAS
+from salescope.sources.tables import Tables, read_csv_export, read_table
 from salescope.workspace import Inputs
 from tests.helpers import rows_of
 
@@ -33,18 +38,52 @@ def test_custom_pack_keeps_fixed_order(spark, small):
     assert empty == {}
 
 
-def test_written_pack_and_manifest(spark, small):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def test_written_pack_and_manifest(spark):
+    """A rerun replaces the whole set; line breaks in texts don't add to the counts."""
+    folder = run_folder(spark, "test_pack")
+    tables = {
+        n: spark.createDataFrame([(n, "two\nlines"), (n, None)], "a string, b string") for n in ("first", "second")
+    }
+    for fmt, members in (("parquet", tables), ("csv", {"second": tables["second"]})):
+        manifest = packs.write_report_pack(spark, members, folder, Period.month(END), ["A", "B"], fmt).collect()
+        assert {r.table_name: r.n_rows for r in manifest} == {name: 2 for name in members}
+        assert all(r.principals == ["A", "B"] and r.period_start == r.period_end == END for r in manifest)
+        current = published_folder(spark, folder)
+        assert sorted(
+            n for n in os.listdir(current.removeprefix("file:")) if not n.startswith(".")
+        ) == sorted(["_manifest", *members])
+    assert packs.write_report_pack(spark, {}, folder, Period.month(END), []).count() == 0
+
+
+def test_manifest_lists_the_principals_a_choice_stands_for(spark, small):
+    inp = Inputs(Tables(spark, small))
+    everyone = sorted(r.principal for r in inp.tables.principals.collect())
+    assert packs.chosen_principals(inp) == everyone
+    assert packs.chosen_principals(inp, ["B", "A", "B"]) == ["A", "B"]
+    assert packs.chosen_principals(inp, packs.active_principals()) == [p for p in everyone if p.startswith("LUMARA")]
+
+
+def all_members(inp) -> dict:
+    lumara = ["LUMARA BV"]
+    every = {(n, w): df for (n, w), df in packs.windowed_members(inp, packs.WINDOWED, Period.year_to_date(END), principals=lumara, products=True).items()}
+    return every | packs.principal_monthly_members(
+        inp, END
+    ) | packs.management_members(inp, END) | packs.principal_quarterly_members(inp, END)
+
+
+def test_members_on_shared_inputs_equal_reports_run_alone(spark, small):
+    """Every report gives the same rows and types on the stored monthly sums as on the exports themselves."""
+    shared, alone = (all_members(Inputs(Tables(spark, small), shared=flag)) for flag in (True, False))
+    assert list(shared) == list(alone)
+    for name, table in shared.items():
+        assert table.dtypes == alone[name].dtypes, name
+        assert rows_of(table) == rows_of(alone[name]), name
+
+
+def test_inputs_are_built_only_when_used(spark, small):
     inp = Inputs(Tables(spark, small), shared=True)
-    members = packs.management_members(inp, END)
-    for fmt in ("parquet", "csv"):
-        manifest = packs.write_report_pack(members, f"{folder}/{fmt}", Period.month(END), ["B", "A"], fmt)
-        rows = {r.table_name: r for r in manifest.collect()}
-        assert set(rows) == set(members)
-        assert all(r.principals == ["A", "B"] for r in rows.values())
-        assert {k: r.n_rows for k, r in rows.items()} == {k: df.count() for k, df in members.items()}
-    again = packs.write_report_pack(members, f"{folder}/parquet", Period.month(END))
-    assert again.count() == len(members)
+    packs.custom_members(inp, ["customers_growing"], Period.year_to_date(END))
+    assert "clean" not in vars(inp) and "latest_price" not in vars(inp)
 
 
 def test_ingest_rerun_replaces(spark, small):
@@ -64,14 +103,18 @@ def test_quarantine_gets_invalid_rows(spark):
     assert sorted(r.reason for r in bad.collect()) == ["invalid month", "invalid year", "null movement_type"]
 
 
-def test_csv_export_reads_like_parquet(spark, small):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    visits = Tables(spark, small).visits
-    # An export with a leading unnamed index column, as the exporting tool writes it.
-    exported = visits.select(F.monotonically_increasing_id().cast("string").alias("_unnamed"), "*")
-    exported.withColumnRenamed("_unnamed", "").write.option("header", True).csv(f"{folder}/visits.csv")
-    back = read_csv_export(spark, f"{folder}/visits.csv", "visits")
-    assert rows_of(back) == rows_of(visits)
+@pytest.mark.parametrize("table", sorted(SCHEMAS))
+def test_csv_export_reads_like_parquet(spark, small, table):
+    """Exports with a leading unnamed index column and whole numbers written as floats, as the exporting tool does."""
+    folder = run_folder(spark, "test_csv")
+    rows = read_table(spark, f"{small}/{table}.parquet", table)
+    whole = [f.name for f in rows.schema if f.dataType.typeName() in ("integer", "long")]
+    exported = rows.withColumns({c: F.concat(F.col(c).cast("string"), F.lit(".0")) for c in whole})
+    exported = exported.select(F.monotonically_increasing_id().cast("string").alias(""), "*")
+    exported.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(f"{folder}/{table}.csv")
+    assert rows_of(read_csv_export(spark, f"{folder}/{table}.csv", table)) == rows_of(rows)
 
 
 def test_approximate_distinct_customers_within_five_percent(spark, medium):
