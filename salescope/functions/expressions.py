@@ -21,8 +21,8 @@ def col(c: str | Column) -> Column:
 
 
 def month_key(year: str | Column, month: str | Column) -> Column:
-    """First day of (year, month), using the full four-digit year."""
-    return F.make_date(col(year), col(month), F.lit(1))
+    """First day of (year, month), using the full four-digit year; NULL where that is no month."""
+    return F.when(col(month).between(1, 12) & col(year).between(1, 9999), F.make_date(col(year), col(month), F.lit(1)))
 
 
 def replace_chain(c: str | Column, rules: Sequence[tuple[str, str]]) -> Column:

@@ -10,18 +10,34 @@ cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope import config
+from salescope import config, refresh
 from salescope.operators import ledger as ledger_ops
 from salescope.operators import names
 from salescope.operators import opportunities as opp
 from salescope.operators.pricing import latest_purchase_price as _latest_price
 from salescope.operators.visits import visit_counts as _visit_counts
 from salescope.period import Period
-from salescope.plans import conversions, customers, packs, pipeline, samples, trends
-from salescope.session import run_folder
+from salescope.plans import (
+    contacts,
+    conversions,
+    cross_sell,
+    customers,
+    forecast,
+    margins,
+    packs,
+    pipeline,
+    retention,
+    samples,
+    stages,
+    trends,
+    win_scores,
+)
+from salescope.session import run_folder, snapshot_folder
 from salescope.sources import ingest
 from salescope.sources.tables import Tables
 from salescope.workspace import Inputs
@@ -39,22 +55,22 @@ def _inputs(spark: SparkSession, base_dir: str, shared: bool = False) -> Inputs:
 
 
 def ingest_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = run_folder(spark, "ingest_ledger")
+    out = snapshot_folder(spark, base_dir)
     return ingest.ingest_ledger(spark, f"{base_dir}/ledger.parquet", f"{out}/ledger", f"{out}/ledger_quarantine")
 
 
 def ingest_opportunities(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = run_folder(spark, "ingest_opportunities")
+    out = snapshot_folder(spark, base_dir)
     return ingest.ingest_opportunities(spark, f"{base_dir}/raw_opportunities.parquet", f"{out}/raw_opportunities")
 
 
 def ingest_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = run_folder(spark, "ingest_purchases")
+    out = snapshot_folder(spark, base_dir)
     return ingest.ingest_purchases(spark, f"{base_dir}/purchases.parquet", f"{out}/purchases")
 
 
 def ingest_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = run_folder(spark, "ingest_visits")
+    out = snapshot_folder(spark, base_dir)
     return ingest.ingest_visits(spark, f"{base_dir}/visits.parquet", f"{out}/visits")
 
 
@@ -199,6 +215,14 @@ def opportunities_won(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.opportunities_won(_inputs(spark, base_dir).clean, PERIOD)
 
 
+def opportunities_created_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipeline.opportunities_created(_inputs(spark, base_dir).clean, PERIOD, by_customer=True)
+
+
+def opportunities_won_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipeline.opportunities_won(_inputs(spark, base_dir).clean, PERIOD, by_customer=True)
+
+
 def new_projects_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.new_projects_yoy(_inputs(spark, base_dir).clean, PERIOD)
 
@@ -299,41 +323,101 @@ def won_opportunity_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct buying customers per principal and month (HyperLogLog++, 1% error)."""
+    """Approximate distinct buying customers per principal and month (HyperLogLog++, 2% error)."""
     s = ledger_ops.sales(Tables(spark, base_dir).ledger)
     return (
         s.where(F.col("principal").isNotNull() & F.col("customer").isNotNull())
         .groupBy("principal", "month_start")
-        .agg(F.approx_count_distinct("customer", 0.01).cast("double").alias("customers_est"))
+        .agg(F.approx_count_distinct("customer", 0.02).cast("double").alias("customers_est"))
+    )
+
+
+def customer_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per quarter of first sale: customers still buying in each later quarter, and how much."""
+    return retention.customer_retention_cohorts(_inputs(spark, base_dir).sales)
+
+
+def sales_margin_at_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Margin per principal, product group and month at the purchase price of each invoice day."""
+    inp = _inputs(spark, base_dir)
+    return margins.sales_margin_at_cost(inp.sales, inp.tables.purchases)
+
+
+def stage_progression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per principal and CRM status: projects that entered it, went further or sit there, and how long they stay."""
+    inp = _inputs(spark, base_dir)
+    return stages.stage_progression(inp.clean, inp.tables.status_changes)
+
+
+def sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly kg of every product group for the twelve months after September 2025, with a backtest."""
+    return forecast.sales_forecast(_inputs(spark, base_dir).sales, END)
+
+
+def sales_after_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contact type and year: contacts, how many a sale follows within 90 days, and what they sold."""
+    inp = _inputs(spark, base_dir)
+    return contacts.sales_after_contacts(inp.visits, inp.ledger)
+
+
+def cross_sell_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, five product groups it has never bought that buyers of its products buy most often."""
+    return cross_sell.cross_sell_candidates(_inputs(spark, base_dir).sales)
+
+
+def open_project_win_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance of being won and expected value of every open project, with last year's closed ones as a test."""
+    return win_scores.open_project_win_scores(_inputs(spark, base_dir).clean, config.DEFAULT_AS_OF)
+
+
+def refresh_reporting_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the tables that every report reads; returns their row counts."""
+    return refresh.refresh_reporting_base(Tables(spark, base_dir), f"{snapshot_folder(spark, base_dir)}/reporting_base")
+
+
+def unmatched_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names in each export that the reports' joins miss, with the spelling that was probably meant."""
+    t = Tables(spark, base_dir)
+    customers_sold = ledger_ops.sales(t.ledger).select("customer")
+    checks = {
+        "raw_opportunities.product_group": (t.raw_opportunities, t.purchases.select("product_group")),
+        "raw_opportunities.customer": (t.raw_opportunities, customers_sold),
+        "visits.customer": (t.visits, customers_sold),
+        "ledger.principal": (t.ledger, t.principals),
+        "raw_opportunities.principal": (t.raw_opportunities, t.principals),
+        "purchases.principal": (t.purchases, t.principals),
+    }
+    found = (
+        names.unmatched_names(checked.select(source.split(".")[1]), known, source)
+        for source, (checked, known) in checks.items()
     )
+    return reduce(DataFrame.unionByName, found)
 
 
 # -- packs -------------------------------------------------------------------------------------
 
 
-def _pack(spark: SparkSession, base_dir: str, name: str, members, period: Period, principals=None) -> DataFrame:
-    path = run_folder(spark, name)
-    return packs.write_report_pack(members, path, period, principals)
+def _pack(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A named pack's manifest, written under a fresh run folder."""
+    return packs.run_pack(_inputs(spark, base_dir, shared=True), name, END, run_folder(spark, name))
 
 
 def pack_management(spark: SparkSession, base_dir: str) -> DataFrame:
-    inp = _inputs(spark, base_dir, shared=True)
-    manifest = _pack(spark, base_dir, "pack_management", packs.management_members(inp, END), Period.month(END))
-    return packs.member_counts(manifest)
+    return packs.member_counts(_pack(spark, base_dir, "pack_management"))
 
 
 def pack_principal_quarterly(spark: SparkSession, base_dir: str) -> DataFrame:
-    inp = _inputs(spark, base_dir, shared=True)
-    members = packs.principal_quarterly_members(inp, END)
-    manifest = _pack(spark, base_dir, "pack_principal_quarterly", members, PERIOD)
-    return packs.member_counts(manifest)
+    return packs.member_counts(_pack(spark, base_dir, "pack_principal_quarterly"))
 
 
 def pack_principal_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return packs.member_counts(_pack(spark, base_dir, "pack_principal_monthly"))
+
+
+def pack_period_and_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every report over the whole period and, where that makes sense, over its closing quarter as well."""
     inp = _inputs(spark, base_dir, shared=True)
-    members = packs.principal_monthly_members(inp, END)
-    manifest = _pack(spark, base_dir, "pack_principal_monthly", members, PERIOD)
-    return packs.member_counts(manifest)
+    return packs.run_windowed_pack(inp, PERIOD, run_folder(spark, "pack_period_and_quarter"))
 
 
 CUSTOM_SELECTION = (
@@ -350,5 +434,4 @@ def pack_custom(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_report_pack(spark: SparkSession, base_dir: str) -> DataFrame:
     """The management pack written as Parquet under a fresh run folder; returns its manifest."""
-    inp = _inputs(spark, base_dir, shared=True)
-    return packs.run_pack(inp, "pack_management", END, run_folder(spark, "report_pack"))
+    return _pack(spark, base_dir, "pack_management")

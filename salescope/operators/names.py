@@ -9,9 +9,10 @@ generated code.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.expressions import label, money, quantity, replace_with_rules, total_label
@@ -100,3 +101,30 @@ def display_table(
     if first and "is_total" in out.columns and "n_rows" in out.columns:
         out = out.withColumn(first, F.when(F.col("is_total"), total_label("n_rows")).otherwise(F.col(first)))
     return out.select(*[F.upper(F.col(c).cast("string")).alias(c) for c in df.columns])
+
+
+def accent_free(name: Column) -> Column:
+    """Upper-case text without accents or surrounding spaces, and single spaces inside."""
+    plain = {c: b for c in map(chr, range(0xC0, 0x3000)) if len(b := unmarked(c)) == 1 and b != c}
+    bare = F.regexp_replace(F.translate(name, "".join(plain), "".join(plain.values())), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(F.upper(bare), r"(?U)\s+", " "))
+
+
+def unmarked(text: str) -> str:
+    """The text's canonical decomposition without its combining marks."""
+    return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))
+
+
+def unmatched_names(checked: DataFrame, known: DataFrame, source: str) -> DataFrame:
+    """Names of ``checked`` that no row of ``known`` has exactly, with the known name that was probably meant.
+
+    Both frames hold one column of names. The suggestion equals the name once
+    both are freed of accents, case and extra spaces; the lowest if several do.
+    """
+    names = checked.toDF("name").where("name IS NOT NULL").groupBy("name").agg(F.count(F.lit(1)).alias("n_rows"))
+    known = known.toDF("known").where("known IS NOT NULL").distinct()
+    missing = names.join(
+        known, F.col("name") == F.col("known"), "left_anti"
+    ).withColumn("folded", accent_free(F.col("name")))
+    meant = known.groupBy(accent_free(F.col("known")).alias("folded")).agg(F.min("known").alias("suggestion"))
+    return missing.join(meant, "folded", "left").select(F.lit(source).alias("source"), "name", "n_rows", "suggestion")

@@ -83,8 +83,8 @@ class Period:
 
     @property
     def label(self) -> str:
-        if self.end.month - self.start.month == 2 and self.end.month % 3 == 0:
-            return f"Q{self.end.month // 3}/{self.year}"
+        if self.end.month - self.start.month == 2:
+            return f"Q{(self.end.month + 2) // 3}/{self.year}"
         return "YTD"
 
     def cutoff(self) -> datetime:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.expressions import bu_group
+from salescope.functions.expressions import bu_group, sorted_join
 
 DEC = "decimal(28,2)"
 
@@ -38,10 +38,6 @@ def with_bu_group(df: DataFrame, column: str = "business_unit") -> DataFrame:
     return df.withColumn("bu_group", bu_group(column)).where(F.col("bu_group").isNotNull())
 
 
-def sorted_distinct_join(value: str, sep: str) -> Column:
-    return F.array_join(F.array_sort(F.collect_set(F.col(value))), sep)
-
-
 def product_lists(sales_df: DataFrame, customers: DataFrame, where: Column, sep: str = ", ") -> DataFrame:
     """Distinct product groups each listed customer bought under ``where``, sorted and joined.
 
@@ -52,11 +48,11 @@ def product_lists(sales_df: DataFrame, customers: DataFrame, where: Column, sep:
     keys = customers.select("customer").distinct()
     pairs = (
         sales_df.where(where & F.col("product_group").isNotNull())
-        .join(F.broadcast(keys), "customer", "left_semi")
+        .join(keys, "customer", "left_semi")
         .select("customer", "product_group")
         .distinct()
     )
-    return pairs.groupBy("customer").agg(sorted_distinct_join("product_group", sep).alias("products"))
+    return pairs.groupBy("customer").agg(sorted_join("product_group", sep).alias("products"))
 
 
 def with_application_groups(df: DataFrame, column: str = "application", groups=None) -> DataFrame:

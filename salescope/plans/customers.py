@@ -41,7 +41,7 @@ def _growth_table(sales: DataFrame, visits_folded: DataFrame, end: date, n: int,
     out = with_visit_counts(top, visit_counts(visits_folded, end))
     return out.select(
         "rank", "customer", "usd_y4", "usd_y3", "usd_y2", "usd_y1", "usd_y0", "delta", "calls", "visits"
-    )
+    ).orderBy("rank")
 
 
 def top_growth_customers(sales: DataFrame, visits_folded: DataFrame, end: date, n: int = config.GROWTH_N) -> DataFrame:
@@ -181,9 +181,16 @@ def _window_y(period: Period, principals):
     return principal_filter(principals) & period.months("year", "month", [y])
 
 
+def _up_to_end(period: Period, principals):
+    y = period.year
+    return principal_filter(principals) & (F.col("year") == y) & (F.col("month") <= period.end.month)
+
+
 def customers_declining(sales, period: Period, principals=None, n=config.DEFAULT_N, products=False):
     """Customers whose period kg fell from last year while staying positive; N most negative, total."""
-    return _customer_table(declining(sales, period, principals), sales, n, False, products, _window_y(period, principals))
+    return _customer_table(
+        declining(sales, period, principals), sales, n, False, products, _window_y(period, principals)
+    )
 
 
 def customers_lost(sales, period: Period, principals=None, n=config.DEFAULT_N, products=False):
@@ -201,14 +208,14 @@ def customers_reactivated(
     sales, period: Period, principals=None, n=config.DEFAULT_N, products=False, kg_times_months=False
 ):
     """Customers buying again in Y after more than 365 days without sales; N by kg in Y, total."""
-    window = principal_filter(principals) & (F.col("year") == period.year)
+    window = _up_to_end(period, principals)
     rows = reactivated(sales, period, principals, kg_times_months)
     return _customer_table(rows, sales, n, True, products, window)
 
 
 def customers_new(sales, period: Period, principals=None, n=config.DEFAULT_N, products=False, include_start=False):
     """Customers whose first-ever sale is after the period start; N by kg, total."""
-    window = principal_filter(principals) & (F.col("year") == period.year)
+    window = _up_to_end(period, principals)
     rows = new_customers(sales, period, principals, include_start)
     return _customer_table(rows, sales, n, True, products, window)
 

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope import config
-from salescope.functions.expressions import application_group, share, truncate
+from salescope.functions.expressions import application_group, share, sorted_join, truncate
 from salescope.operators.pricing import USD, reprice
 from salescope.operators.ranking import top_k, with_total
 from salescope.period import Period, created_by, in_year
-from salescope.plans.common import DEC, principal_filter, sorted_distinct_join, with_bu_group
+from salescope.plans.common import DEC, principal_filter, with_bu_group
 
 def _line_order(measure: str) -> list:
     """Largest ``measure`` first (NULL last), then the opportunity id, then the rest of the key as tie-break."""
@@ -55,29 +55,30 @@ def _management_lines(rows: DataFrame, n: int, with_close: bool) -> DataFrame:
     return out.select("bu_group", "rank", "is_total", *cols[:-3], "value_usd", "kg", "n_rows", "opportunity_id")
 
 
-def _management_by_customer(rows: DataFrame, n: int) -> DataFrame:
+def _management_by_customer(rows: DataFrame, n: int, with_close: bool = False) -> DataFrame:
     """Roll-up per (BU group, customer) with joined principals, product groups and projects.
 
     Customers are ranked on their sums first; the text lists are then built
     only for the N kept per group, from the distinct (customer, value) pairs
     of their lines, so no list is gathered for a customer that is not shown.
     The n_rows of the total counts lines before the roll-up, NULL customers
-    included; its sums cover lines with a customer only.
+    included; its sums cover lines with a customer only. ``with_close`` adds the
+    latest expected close of each customer's lines.
     """
     grouped = with_bu_group(rows)
     named = grouped.where(F.col("customer").isNotNull())
     per = named.groupBy("bu_group", "customer").agg(
         F.coalesce(F.sum("value_usd"), F.lit(0).cast(DEC)).alias("value_usd"),
         F.coalesce(F.sum("kg"), F.lit(0).cast(DEC)).alias("kg"),
+        F.max("expected_close_at").alias("expected_close_at"),
     )
     top = top_k(per, [F.col("value_usd").desc(), F.col("customer").asc()], n, per=["bu_group"])
-    # At most N rows per BU group, and the groups are a fixed configured list.
-    shown = F.broadcast(top.select("bu_group", "customer"))
+    shown = top.select("bu_group", "customer")
     lists = named.join(shown, ["bu_group", "customer"], "left_semi")
 
     def joined(column: str, sep: str) -> DataFrame:
         pairs = lists.where(F.col(column).isNotNull()).select("bu_group", "customer", column).distinct()
-        return pairs.groupBy("bu_group", "customer").agg(sorted_distinct_join(column, sep).alias(f"_{column}"))
+        return pairs.groupBy("bu_group", "customer").agg(sorted_join(column, sep).alias(f"_{column}"))
 
     lines = (
         top.join(joined("principal", ", "), ["bu_group", "customer"], "left")
@@ -88,6 +89,7 @@ def _management_by_customer(rows: DataFrame, n: int) -> DataFrame:
             F.coalesce(F.col("_principal"), F.lit("")).alias("principals"),
             F.coalesce(F.col("_product_group"), F.lit("")).alias("product_groups"),
             F.coalesce(F.col("_project"), F.lit("")).alias("projects"),
+            "expected_close_at",
             F.col("value_usd").cast(DEC), F.col("kg").cast(DEC), F.lit(None).cast("long").alias("n_rows"),
         )
     )
@@ -103,12 +105,14 @@ def _management_by_customer(rows: DataFrame, n: int) -> DataFrame:
             F.lit(None).cast("string").alias("principals"),
             F.lit(None).cast("string").alias("product_groups"),
             F.lit(None).cast("string").alias("projects"),
+            F.lit(None).cast("timestamp_ntz").alias("expected_close_at"),
             F.coalesce(F.col("value_usd"), F.lit(0)).cast(DEC).alias("value_usd"),
             F.coalesce(F.col("kg"), F.lit(0)).cast(DEC).alias("kg"),
             F.col("n_rows").cast("long"),
         )
     )
-    return lines.unionByName(tot.select(*lines.columns))
+    out = lines.unionByName(tot)
+    return out if with_close else out.drop("expected_close_at")
 
 
 def due_rows(clean: DataFrame, end: date) -> DataFrame:
@@ -136,7 +140,9 @@ def opportunities_created(
 ) -> DataFrame:
     """Per BU group, opportunities of any status created in the end month (or the period)."""
     rows = created_rows(clean, period, use_period)
-    return _management_by_customer(rows, n) if by_customer else _management_lines(rows, n, with_close=True)
+    return _management_by_customer(
+        rows, n, with_close=True
+    ) if by_customer else _management_lines(rows, n, with_close=True)
 
 
 def opportunities_won(
@@ -269,7 +275,7 @@ def product_watchlist(
     if by_product:
         priced = reprice(rows, latest_price)
         per = priced.groupBy("product_group").agg(
-            sorted_distinct_join("project", "/ ").alias("project"),
+            sorted_join("project", "/ ").alias("project"),
             F.sum("kg").cast(DEC).alias("kg"),
             F.sum("usd").cast(USD).alias("usd"),
             F.max("expected_close_at").alias("expected_close_at"),
@@ -305,7 +311,9 @@ def single_product_opportunities(
     n: int = config.DEFAULT_N,
 ) -> DataFrame:
     """Open opportunities for one product group in one application group, no date or principal filter."""
-    rows = clean.where(_open() & (F.col("product_group") == F.lit(product)) & application_group("application", app_group))
+    rows = clean.where(
+        _open() & (F.col("product_group") == F.lit(product)) & application_group("application", app_group)
+    )
     cols = ["opportunity_id", "customer", "product_group", "project", "status_label", "kg", "usd", "expected_close_at"]
     out = _repriced_table(rows, latest_price, n, cols)
     return out.select("rank", "is_total", *cols, "n_rows")

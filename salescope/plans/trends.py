@@ -42,8 +42,16 @@ def purchases_vs_budget(purchases: DataFrame, period: Period, principals=None, b
     return agg.select(
         F.inline(
             F.array(
-                F.struct(F.lit("kg").alias("measure"), F.col("kg").alias("value_y0"), _budget_lit(budget, "kg").alias("budget")),
-                F.struct(F.lit("usd").alias("measure"), F.col("usd").alias("value_y0"), _budget_lit(budget, "usd").alias("budget")),
+                F.struct(
+                    F.lit("kg").alias("measure"),
+                    F.col("kg").alias("value_y0"),
+                    _budget_lit(budget, "kg").alias("budget"),
+                ),
+                F.struct(
+                    F.lit("usd").alias("measure"),
+                    F.col("usd").alias("value_y0"),
+                    _budget_lit(budget, "usd").alias("budget"),
+                ),
             )
         )
     )
@@ -110,18 +118,16 @@ def sales_budget_attainment_by_principal(ledger: DataFrame, period: Period) -> D
     is_sale = F.col("movement_type").isin(list(config.SALE_TYPES))
     is_budget = F.col("movement_type") == F.lit(config.BUDGET)
     in_months = F.col("month").between(period.start.month, period.end.month)
-    rows = ledger.where(
-        F.col("principal").isNotNull()
-        & in_months
-        & ((is_sale & F.col("year").isin([y - 1, y])) | (is_budget & (F.col("year") == y)))
-    )
-    per = rows.groupBy("principal").agg(
-        sum_where(is_sale & (F.col("year") == y), "kg").alias("kg_y0"),
-        sum_where(is_sale & (F.col("year") == y - 1), "kg").alias("kg_y1"),
-        sum_where(is_sale & (F.col("year") == y), "usd").alias("usd_y0"),
-        sum_where(is_sale & (F.col("year") == y - 1), "usd").alias("usd_y1"),
-        sum_where(is_budget, "budget_kg").alias("budget_kg"),
-        sum_where(is_budget, "budget_usd").alias("budget_usd"),
+    sold, sold_before = (is_sale & in_months & (F.col("year") == year) for year in (y, y - 1))
+    planned = is_budget & in_months & (F.col("year") == y)
+    # Principals whose rows all lie outside the period still get a row, of zeros.
+    per = ledger.where(F.col("principal").isNotNull() & (is_sale | is_budget)).groupBy("principal").agg(
+        sum_where(sold, "kg").alias("kg_y0"),
+        sum_where(sold_before, "kg").alias("kg_y1"),
+        sum_where(sold, "usd").alias("usd_y0"),
+        sum_where(sold_before, "usd").alias("usd_y1"),
+        sum_where(planned, "budget_kg").alias("budget_kg"),
+        sum_where(planned, "budget_usd").alias("budget_usd"),
     )
 
     def pct(a, b):

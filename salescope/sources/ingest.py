@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from salescope.functions.expressions import month_key, replace_chain, yes_no
-from salescope import config
+from salescope.functions.expressions import month_key
+from salescope.operators.opportunities import typed_opportunities
+from salescope.operators.visits import fold_visit_types
 from salescope.sources import schemas
 from salescope.sources.tables import read_table
 
@@ -33,7 +34,9 @@ def ledger_reasons() -> F.Column:
 def split_ledger(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid rows with their month key, and quarantined rows with a reason."""
     flagged = ledger.withColumn("_reason", ledger_reasons())
-    valid = flagged.where(F.col("_reason").isNull()).drop("_reason").withColumn("month_start", month_key("year", "month"))
+    valid = flagged.where(F.col("_reason").isNull()).drop("_reason").withColumn(
+        "month_start", month_key("year", "month")
+    )
     bad = flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return valid.select(*LEDGER_COLUMNS), bad
 
@@ -48,13 +51,9 @@ def ingest_ledger(
     return spark.read.schema(STORED_LEDGER).parquet(target).select(*LEDGER_COLUMNS)
 
 
-def typed_opportunity_lines(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("is_substitute", yes_no("is_substitute")).withColumn("is_consultant", yes_no("is_consultant"))
-
-
 def ingest_opportunities(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Store the CRM lines typed, duplicates included."""
-    typed_opportunity_lines(read_table(spark, source, "raw_opportunities", fmt)).write.mode("overwrite").parquet(target)
+    typed_opportunities(read_table(spark, source, "raw_opportunities", fmt)).write.mode("overwrite").parquet(target)
     return spark.read.schema(schemas.OPPORTUNITIES).parquet(target)
 
 
@@ -64,11 +63,7 @@ def ingest_purchases(spark: SparkSession, source: str, target: str, fmt: str = "
     return spark.read.schema(schemas.PURCHASES).parquet(target)
 
 
-def fold_visits(visits: DataFrame) -> DataFrame:
-    return visits.withColumn("visit_type", replace_chain("visit_type", config.VISIT_TYPE_FOLDS))
-
-
 def ingest_visits(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Store the contact log with contact types folded into calls and visits."""
-    fold_visits(read_table(spark, source, "visits", fmt)).write.mode("overwrite").parquet(target)
+    fold_visit_types(read_table(spark, source, "visits", fmt)).write.mode("overwrite").parquet(target)
     return spark.read.schema(schemas.VISITS).parquet(target)

@@ -71,6 +71,12 @@ OPPORTUNITIES = StructType(
     ]
 )
 
+STATUS_CHANGES = _struct(
+    ("opportunity_id", LongType()),
+    ("status", StringType()),
+    ("entered_at", TimestampNTZType()),
+)
+
 PURCHASES = _struct(
     ("line_id", LongType()),
     ("purchased_at", TimestampNTZType()),
@@ -103,6 +109,7 @@ PRINCIPAL_ALIASES = _struct(
 SCHEMAS = {
     "ledger": LEDGER,
     "raw_opportunities": RAW_OPPORTUNITIES,
+    "status_changes": STATUS_CHANGES,
     "purchases": PURCHASES,
     "visits": VISITS,
     "principals": PRINCIPALS,

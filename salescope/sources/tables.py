@@ -28,8 +28,11 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def read_csv_export(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """Read a headed CSV export as text, keep the schema's columns by name, null missing tokens, cast."""
+def read_csv_export(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
+    """Read a headed CSV export as text, keep the schema's columns by name, null missing tokens, cast.
+
+    ``multiline`` is for exports whose texts hold line breaks; such files can't be split over tasks.
+    """
     schema = SCHEMAS[table]
     raw = (
         spark.read.option("header", True)
@@ -42,9 +45,9 @@ def read_csv_export(spark: SparkSession, path: str, table: str, multiline: bool
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
         c = F.when(c.isin(list(MISSING_TOKENS)), F.lit(None)).otherwise(c)
-        if field.dataType.typeName() == "integer":
-            # Exports may write whole numbers as floats ("3.0"); ANSI casts reject that text.
-            c = c.cast("double").cast("int")
+        if field.dataType.typeName() in ("integer", "long"):
+            # Exports may write whole numbers as floats ("3.0"), which ANSI casts reject; decimals keep large ids exact.
+            c = c.cast("decimal(38,6)")
         cols.append(c.cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
@@ -55,7 +58,7 @@ def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 
 class Tables:
-    """The seven exports of one snapshot folder, opened on first use."""
+    """The eight exports of one snapshot folder, opened on first use."""
 
     def __init__(self, spark: SparkSession, base_dir: str, fmt: str = "parquet"):
         self.spark = spark
@@ -77,6 +80,10 @@ class Tables:
     def raw_opportunities(self) -> DataFrame:
         return self._read("raw_opportunities")
 
+    @cached_property
+    def status_changes(self) -> DataFrame:
+        return self._read("status_changes")
+
     @cached_property
     def purchases(self) -> DataFrame:
         return self._read("purchases")

@@ -9,7 +9,16 @@ from collections import Counter
 
 from salescope.sources.schemas import LEDGER, RAW_OPPORTUNITIES, PURCHASES, VISITS
 
-TABLES = ("ledger", "raw_opportunities", "purchases", "visits", "principals", "name_noise", "principal_aliases")
+TABLES = (
+    "ledger",
+    "raw_opportunities",
+    "status_changes",
+    "purchases",
+    "visits",
+    "principals",
+    "name_noise",
+    "principal_aliases",
+)
 
 
 def norm(v):

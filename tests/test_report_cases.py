@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from salescope.functions.expressions import age_days, bucket, money, pct_change, quantity, replace_chain, share
 from salescope.operators import ledger as ledger_ops
-from salescope.operators.names import alias_principals, shorten_customer_names
+from salescope.operators.names import alias_principals, shorten_customer_names, unmatched_names
 from salescope.operators.pricing import latest_purchase_price, reprice
-from salescope.operators.ranking import with_total
+from salescope.operators.ranking import rank_all, with_total
 from salescope.period import Period, created_by
 from salescope.plans import customers
-from tests.helpers import ledger_rows, purchase_rows
+from salescope.plans.margins import sales_margin_at_cost
+from salescope.plans.retention import customer_retention_cohorts
+from salescope.plans.stages import stage_progression
+from salescope.plans.trends import sales_budget_attainment_by_principal
+from tests.helpers import ledger_rows, purchase_rows, visit_rows
 
 PERIOD = Period(dt.date(2025, 1, 1), dt.date(2025, 9, 1))
 
@@ -54,7 +58,10 @@ def test_reactivation_needs_more_than_365_days(spark):
 
 
 def test_new_customer_after_start_month(spark):
-    rows = [{"customer": "JAN", "year": 2025, "month": 1, "kg": 5}, {"customer": "FEB", "year": 2025, "month": 2, "kg": 7}]
+    rows = [
+        {"customer": "JAN", "year": 2025, "month": 1, "kg": 5},
+        {"customer": "FEB", "year": 2025, "month": 2, "kg": 7},
+    ]
     sales = ledger_ops.sales(ledger_rows(spark, rows))
     assert [r.customer for r in customers.new_customers(sales, PERIOD).collect()] == ["FEB"]
     both = customers.new_customers(sales, PERIOD, include_start=True)
@@ -100,7 +107,9 @@ def test_null_latest_price_gives_zero(spark):
         [("PG", Decimal("10.00")), ("OTHER", Decimal("10.00")), ("OTHER", None), ("NONE", Decimal("1.00"))],
         "product_group string, kg decimal(18,2)",
     )
-    got = [float(r.usd) for r in reprice(opps, latest_purchase_price(purchases)).orderBy("product_group", "kg").collect()]
+    got = [
+        float(r.usd) for r in reprice(opps, latest_purchase_price(purchases)).orderBy("product_group", "kg").collect()
+    ]
     assert got == [0.0, 0.0, 20.0, 0.0]
 
 
@@ -110,7 +119,9 @@ def test_shares_truncate(spark):
 
 
 def test_money_and_quantity_text(spark):
-    df = spark.createDataFrame([(Decimal("1234566.50"),), (Decimal("-1234.50"),), (Decimal("0.50"),)], "v decimal(18,2)")
+    df = spark.createDataFrame(
+        [(Decimal("1234566.50"),), (Decimal("-1234.50"),), (Decimal("0.50"),)], "v decimal(18,2)"
+    )
     assert [r[0] for r in df.select(money("v")).collect()] == ["$1.234.566", "$-1.234", "$0"]
     assert [r[0] for r in df.select(quantity("v")).collect()] == ["1.234.566", "-1.234", "0"]
 
@@ -126,7 +137,9 @@ def test_total_covers_all_rows_not_just_top(spark):
     out = with_total(df, [F.col("kg").desc(), F.col("customer")], 10, ["customer", "kg"], ["kg"], always=True)
     lines = out.where(~F.col("is_total")).collect()
     total = out.where(F.col("is_total")).collect()
-    assert len(lines) == 10 and [r["rank"] for r in lines] == list(range(1, 11)) or sorted(r["rank"] for r in lines) == list(range(1, 11))
+    assert len(lines) == 10 and [
+        r["rank"] for r in lines
+    ] == list(range(1, 11)) or sorted(r["rank"] for r in lines) == list(range(1, 11))
     assert total[0].n_rows == 12 and float(total[0].kg) == float(sum(range(12)))
 
 
@@ -193,7 +206,9 @@ def test_won_opportunity_sales_counts_from_close_month(spark):
     ]))
     got = {r.opportunity_id: r for r in won_opportunity_sales(clean_opportunities(opps), sales).collect()}
     assert set(got) == {1, 2}
-    assert (got[1].sale_months, float(got[1].kg_after), float(got[1].usd_after), got[1].has_sales) == (2, 16.0, 80.0, True)
+    assert (
+        got[1].sale_months, float(got[1].kg_after), float(got[1].usd_after), got[1].has_sales
+    ) == (2, 16.0, 80.0, True)
     assert (got[2].sale_months, float(got[2].kg_after), got[2].has_sales) == (0, 0.0, False)
 
 
@@ -221,8 +236,136 @@ def test_pipeline_funnel_counts_current_stage(spark):
         for i, (s, m) in enumerate([("Faturado", 1), ("Cancelado", 2), ("Aprovado", 3), ("Reprovado", 3),
                                     (None, 2), ("Faturado", 4), ("Aprovado", 10)], start=1)
     ]
-    got = {r.quarter: r for r in pipeline_funnel(clean_opportunities(opportunity_lines(spark, lines)), PERIOD).collect()}
+    got = {
+        r.quarter: r for r in pipeline_funnel(clean_opportunities(opportunity_lines(spark, lines)), PERIOD).collect()
+    }
     q1 = got[1]
     assert (q1.created, q1.open, q1.won, q1.canceled, q1.rejected, q1.win_rate) == (5, 1, 1, 1, 1, 33)
     assert (got[2].created, got[2].won, got[2].win_rate) == (1, 1, 100)
     assert set(got) == {1, 2}
+
+
+def test_ranking_every_row_keeps_every_row(spark):
+    """Wide rows over many range partitions, where a second sort would cut the ranges elsewhere."""
+    n = 300_000
+    rows = spark.range(n).select(
+        F.xxhash64("id").alias("v"), "id", F.repeat(F.md5(F.col("id").cast("string")), 8).alias("text")
+    )
+    ranked = rank_all(rows, [F.col("v"), F.col("id")])
+    got = ranked.agg(F.count("text"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(got) == (n, n, 1, n)
+    assert ranked.join(
+        ranked.select((F.col("rank") + 1).alias("rank"), F.col("v").alias("before")), "rank"
+    ).where("before > v").count() == 0
+
+
+def test_product_lists_stop_at_the_end_month(spark):
+    rows = [{"customer": "N", "year": 2025, "month": m, "kg": 5, "product_group": f"PG{m}"} for m in (2, 3, 4)]
+    rows += [dict(r, customer="R") for r in rows] + [{"customer": "R", "year": 2023, "month": 1, "kg": 1}]
+    sales = ledger_ops.sales(ledger_rows(spark, rows))
+    until_march = Period(dt.date(2025, 1, 1), dt.date(2025, 3, 1))
+    for report in (customers.customers_new, customers.customers_reactivated):
+        assert [
+            r.products for r in report(sales, until_march, products=True).where("NOT is_total").collect()
+        ] == ["PG2, PG3"]
+
+
+def test_growth_ranks_come_in_order_without_a_broadcast(spark):
+    rows = [
+        {"customer": f"C{i}", "year": y, "month": 1, "usd": i * (y - 2023)} for i in range(1, 15) for y in (2024, 2025)
+    ]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        contacts = visit_rows(spark, [("C1", dt.datetime(2025, 1, 5), "CALL")])
+        got = customers.top_growth_customers(
+            ledger_ops.sales(ledger_rows(spark, rows)), contacts, dt.date(2025, 9, 1)
+        ).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(r.rank, r.customer) for r in got] == [(i, f"C{15 - i}") for i in range(1, 15)]
+
+
+def test_attainment_keeps_principals_without_sales_in_the_period(spark):
+    rows = [
+        {"principal": "OLD", "year": 2020, "usd": 5, "kg": 5},
+        {"principal": "NEW", "usd": 7, "kg": 7},
+        {"principal": None, "usd": 1},
+    ]
+    got = {
+        r.principal: float(r.usd_y0) for r in sales_budget_attainment_by_principal(
+            ledger_rows(spark, rows), PERIOD
+        ).collect()
+    }
+    assert got == {"OLD": 0.0, "NEW": 7.0}
+
+
+def test_an_impossible_month_has_no_month_key(spark):
+    months = {
+        r.month: r.month_start for r in ledger_ops.sales(ledger_rows(spark, [{"month": 13}, {"month": 2}])).collect()
+    }
+    assert months == {13: None, 2: dt.date(2025, 2, 1)}
+
+
+def test_period_labels():
+    label = lambda a, b: Period(dt.date(2025, a, 1), dt.date(2025, b, 1)).label
+    assert [label(1, 3), label(7, 9), label(1, 9), label(3, 3)] == ["Q1/2025", "Q3/2025", "YTD", "YTD"]
+
+
+def test_cohorts_keep_quiet_quarters(spark):
+    rows = [
+        {"customer": "A", "year": 2024, "month": 2, "kg": 1},
+        {"customer": "A", "year": 2024, "month": 8, "kg": 2},
+        {"customer": "B", "year": 2024, "month": 3},
+        {"customer": "C", "year": 2024, "month": 9, "kg": 4},
+    ]
+    got = customer_retention_cohorts(
+        ledger_ops.sales(ledger_rows(spark, rows))
+    ).orderBy("cohort_start", "quarters_since").collect()
+    assert [(r.cohort_start.month, r.quarters_since, r.customers, r.active, float(r.kg), r.retention) for r in got] == [
+        (1, 0, 2, 2, 1.0, 1.0), (1, 1, 2, 0, 0.0, 0.0), (1, 2, 2, 1, 2.0, 0.5), (7, 0, 1, 1, 4.0, 1.0),
+    ]
+
+
+def test_margin_uses_the_price_of_the_invoice_day(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    price = lambda line, d, p, group="PG": {
+        "line_id": line, "purchased_at": day(d), "unit_price_usd": p, "product_group": group
+    }
+    purchases = purchase_rows(
+        spark, [price(1, 5, Decimal("2")), price(3, 10, Decimal("9")), price(2, 10, Decimal("3")), price(4, 20, None)]
+    )
+    sold = lambda d: {"invoice_date": d and dt.date(2025, 1, d), "kg": 1, "usd": 10}
+    sales = ledger_ops.sales(ledger_rows(spark, [sold(4), sold(5), sold(9), sold(10), sold(25), sold(None)]))
+    row = sales_margin_at_cost(sales, purchases).first()
+    assert (row.usd, row.costed_usd, row.cost_usd, row.uncosted_lines) == (60, 30, 7, 3)
+    assert round(row.margin_pct, 6) == round(23 / 30 * 100, 6)
+
+
+def test_stage_steps(spark):
+    at = lambda d: dt.datetime(2025, 1, d)
+    changes = [
+        (1, "Negociação", at(1)),
+        (1, "Negociação", at(1)),
+        (1, "Aprovado", at(3)),
+        (1, "Negociação", at(4)),
+        (1, "Outro", at(9)),
+        (2, "Aprovado", at(1)),
+    ]
+    lines = spark.createDataFrame([("P", 1), ("P", 1), ("P", 2), (None, 2)], "principal string, opportunity_id long")
+    changes = spark.createDataFrame(changes, "opportunity_id long, status string, entered_at timestamp_ntz")
+    got = {r.status: tuple(r)[3:] for r in stage_progression(lines, changes).collect()}
+    assert got == {"Negociação": (2, 2, 2, 2.0), "Aprovado": (3, 0, 1, 1.0)}
+
+
+def test_unmatched_names_suggest_the_same_name_in_other_spelling(spark):
+    names = lambda *values: spark.createDataFrame([(v,) for v in values], "name string")
+    got = unmatched_names(
+        names("São  Paulo ", "SAO PAULO", "Sa\u0303o Paulo", "Rio", "Rio", None),
+        names("SAO PAULO", "Sao Paulo", None),
+        "x",
+    ).collect()
+    assert {r.name: (r.n_rows, r.suggestion) for r in got} == {
+        "São  Paulo ": (1, "SAO PAULO"),
+        "Sa\u0303o Paulo": (1, "SAO PAULO"),
+        "Rio": (2, None),
+    }
