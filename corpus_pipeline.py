@@ -30,7 +30,9 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, trained on what is left of the trusted ones, scores 0.5 or more."""
     model = quality_classifier.train_quality_model(docs, table(spark, folder, "labels").where("quality = 1"))
-    return quality_classifier.score_quality(with_row(docs), model, keep_text=False).where("score >= 0.5").select("row.*")
+    return quality_classifier.score_quality(
+        with_row(docs), model, keep_text=False
+    ).where("score >= 0.5").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

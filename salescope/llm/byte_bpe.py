@@ -62,9 +62,8 @@ def split_pattern(limit: int = sys.maxunicode + 1) -> re.Pattern:
 
     letter, number = ranges("L"), ranges("N")
     space = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-    return re.compile(
-        f" ?[{letter}]++|'(?:s|t|re|ve|m|ll|d)| ?[{number}]++| ?[^{space}{letter}{number}]++|[{space}]+(?![^{space}])|[{space}]+"
-    )
+    words = f" ?[{letter}]++|'(?:s|t|re|ve|m|ll|d)| ?[{number}]++| ?[^{space}{letter}{number}]++"
+    return re.compile(f"{words}|[{space}]+(?![^{space}])|[{space}]+")
 
 
 class ByteBpe:

@@ -29,7 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = outer.groupBy("a").agg(F.min("b").alias("low"))
         inner = outer.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = materialize(inner.union(lowest.select("a", F.col("low").alias("b"))).distinct())
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b")).distinct()
+    return stars.select(
+        F.col("a").alias("node"), F.col("b").alias("component")
+    ).union(stars.select("b", "b")).distinct()
 
 
 def fingerprint(links: DataFrame) -> tuple:

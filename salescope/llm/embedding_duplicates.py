@@ -71,7 +71,9 @@ def linked(a: Tile, rows: slice, b: Tile, threshold: float) -> tuple[np.ndarray,
     width = a.vectors.shape[1]
     first, *further = [max(1, int(width * share)) for share in STEPS] if width > 1 else [1]
     # The remaining norms as one more dimension make the product the upper bound itself.
-    lead = lambda t: np.column_stack([t.rotated[:, :first], t.rest[:, first] if first < width else np.zeros(len(t.ids), np.float32)])
+    lead = lambda t: np.column_stack(
+        [t.rotated[:, :first], t.rest[:, first] if first < width else np.zeros(len(t.ids), np.float32)]
+    )
     bound = lead(a)[rows] @ lead(b).T
     x, y = np.nonzero(bound >= threshold - MARGIN)
     if len(x) > bound.size // 50:
@@ -126,10 +128,14 @@ def find_duplicate_vectors(
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     rows = rows.withColumn("vector", F.when(usable(F.col("vector")) & F.col("vec_id").isNotNull(), F.col("vector")))
-    common = rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    common = rows.where("vector IS NOT NULL").groupBy(
+        F.size("vector").alias("width")
+    ).count().orderBy(F.desc("count"), "width").first()
     width = common.width if common else 0
     rows = rows.withColumn("vector", F.when(F.size("vector") == width, F.col("vector")))
-    distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(
+        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")
+    )
     distinct = materialize(distinct)
     tiles = -(-distinct.count() // TILE)
 
@@ -143,7 +149,12 @@ def find_duplicate_vectors(
         table = pa.Table.from_batches(batches)
         flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         parts = [table["id"].to_numpy().astype(np.int64), table["copies"].to_numpy(), flat]
-        yield pa.RecordBatch.from_pydict({"tile": [key[0].as_py()], **{n: [p.tobytes()] for n, p in zip(("ids", "copies", "flat"), parts, strict=True)}})
+        yield pa.RecordBatch.from_pydict(
+            {
+                "tile": [key[0].as_py()],
+                **{n: [p.tobytes()] for n, p in zip(("ids", "copies", "flat"), parts, strict=True)},
+            }
+        )
 
     def compare_pair(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = []
@@ -153,13 +164,19 @@ def find_duplicate_vectors(
         yield compare(pair[0], pair[-1], threshold)
 
     tile = F.pmod(F.xxhash64("id"), F.lit(max(tiles, 1))).alias("tile")
-    packed = distinct.select(tile, "id", "copies", "vector").groupBy("tile").applyInArrow(pack, "tile long, ids binary, copies binary, flat binary")
+    packed = distinct.select(tile, "id", "copies", "vector").groupBy("tile").applyInArrow(
+        pack, "tile long, ids binary, copies binary, flat binary"
+    )
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(tiles - 1, 0)).cast("long"))).alias("other")
-    pairs = packed.select("*", other).groupBy(F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+    pairs = packed.select("*", other).groupBy(
+        F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")
+    )
     found = materialize(pairs.applyInArrow(compare_pair, "id long, links long, low long"))
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b"))).withColumnRenamed("node", "id")
+    groups = connected_components(
+        found.select(F.col("id").alias("a"), F.col("low").alias("b"))
+    ).withColumnRenamed("node", "id")
     folded = distinct.join(counts, "id", "left").join(groups, "id", "left")
     folded = folded.select(
         F.col("vector").alias("_vector"),
@@ -168,4 +185,9 @@ def find_duplicate_vectors(
     )
     joined = rows.join(folded, rows["vector"] == F.col("_vector"), "left")
     component = F.coalesce("component_id", "vec_id")
-    return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
+    return joined.select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
+    )

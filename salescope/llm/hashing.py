@@ -10,7 +10,8 @@ import numpy as np
 
 #: A random number for each byte that belongs to words; 0 for separators.
 WORD_BYTE = np.zeros(256, np.uint64)
-WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = np.random.default_rng(1).integers(1, 1 << 63, 164, np.uint64)
+WORD_BYTES = [*range(48, 58), *range(97, 123), *range(128, 256)]
+WORD_BYTE[WORD_BYTES] = np.random.default_rng(1).integers(1, 1 << 63, len(WORD_BYTES), np.uint64)
 POWERS = np.cumprod(np.full(256, 0x9E3779B97F4A7C15, np.uint64))
 
 

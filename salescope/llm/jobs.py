@@ -69,7 +69,9 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     trusted = table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out)
     model = quality_classifier.train_quality_model(documents, trusted)
     scored = quality_classifier.score_quality(documents.select("doc_id", "text"), model, keep_text=False)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
 
 
 def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,9 +130,13 @@ def learn_languages(
                     texts.setdefault(name, []).append(value)
                 for name, values in texts.items():
                     codes, counts = np.unique(gram_codes(joined(values)[0]), return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"lang": [name] * len(codes), "code": codes.astype(np.int64), "n": counts})
+                    yield pa.RecordBatch.from_pydict(
+                        {"lang": [name] * len(codes), "code": codes.astype(np.int64), "n": counts}
+                    )
 
-    grams = chosen.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    grams = chosen.mapInArrow(
+        count, "lang string, code long, n long"
+    ).groupBy("lang", "code").agg(F.sum("n").alias("n"))
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
     grams = grams.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= MAX_GRAMS).toPandas()
     return {
@@ -172,6 +176,9 @@ def identify_languages(
         best = bits.argmin(1)
         odds = 1 / np.exp2(np.clip(bits.min(1, keepdims=True) - bits, -1000, 0)).sum(1)
         known = np.array([t is not None and LETTER.search(t) is not None for t in texts], bool)
-        return [pa.array([names[b] if k else "und" for b, k in zip(best, known, strict=True)]), pa.array(np.where(known, odds, 0.0))]
+        return [
+            pa.array([names[b] if k else "und" for b, k in zip(best, known, strict=True)]),
+            pa.array(np.where(known, odds, 0.0)),
+        ]
 
     return map_texts(docs, text, run, "lang_pred string, score double", keep_text)

@@ -66,7 +66,10 @@ def best_passage(pairs: np.ndarray, template: np.ndarray, threshold: float) -> t
 
 
 def scan_licenses(
-    docs: DataFrame, text: str = "text", templates: dict[str, str] | None = None, threshold: float = 0.85, keep_text: bool = True
+    docs: DataFrame, text: str = "text", templates: dict[
+        str,
+        str,
+    ] | None = None, threshold: float = 0.85, keep_text: bool = True
 ) -> DataFrame:
     """``docs`` with license, the name of the most similar template, and licenses, all that were found.
 
@@ -91,8 +94,11 @@ def scan_licenses(
         pairs, starts = pair_hashes([t or "" for t in texts])
         hits = np.concatenate([[0], np.cumsum(np.isin(pairs, every))])
         some = hits[starts[1:]] > hits[starts[:-1]]
-        found = [matches(pairs[a : max(b - 1, a)]) if s else [] for s, a, b in zip(some, starts[:-1], starts[1:], strict=True)]
-        kind = pa.struct([("name", pa.string()), ("dice", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())])
+        texts_pairs = (pairs[a : max(b - 1, a)] for a, b in zip(starts[:-1], starts[1:], strict=True))
+        found = [matches(own) if any_known else [] for any_known, own in zip(some, texts_pairs, strict=True)]
+        kind = pa.struct(
+            [("name", pa.string()), ("dice", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())]
+        )
         return [pa.array([f[0]["name"] if f else None for f in found], pa.string()), pa.array(found, pa.list_(kind))]
 
     entry = "array<struct<name:string,dice:double,first_word:int,last_word:int>>"

@@ -43,7 +43,9 @@ SMALL_GROUP = 16
 #: Documents' share at and below which word runs have the highest weight.
 RARE = 1e-3
 _random = np.random.default_rng(2)
-DRAWS, LOG_DRAWS = _random.gamma(2, 1, 1 << 16).astype(np.float32), np.log(_random.gamma(2, 1, 1 << 16)).astype(np.float32)
+DRAWS, LOG_DRAWS = _random.gamma(2, 1, 1 << 16).astype(np.float32), np.log(
+    _random.gamma(2, 1, 1 << 16)
+).astype(np.float32)
 ODD, OFFSET = (_random.integers(0, 1 << 32, BANDS * DEPTH, np.uint32) | np.uint32(1) for _ in range(2))
 
 
@@ -65,7 +67,9 @@ def shingles(texts: list[str]) -> tuple[list[np.ndarray], list[bytes]]:
         if b - a >= SHINGLE:
             found.append(np.sort(runs[a : b - SHINGLE + 1]))
         else:
-            found.append(np.frombuffer(hashlib.blake2b(words[a:b].tobytes(), digest_size=4).digest(), np.uint32)[: b - a])
+            found.append(
+                np.frombuffer(hashlib.blake2b(words[a:b].tobytes(), digest_size=4).digest(), np.uint32)[: b - a]
+            )
     return found, digests
 
 
@@ -87,7 +91,9 @@ def run_weights(docs: DataFrame, text: str) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"counter": used.astype(np.int32), "n": total[used]})
 
-    counts = docs.select(text).mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select(text).mapInArrow(
+        count, "counter int, n long"
+    ).groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(COUNTERS + 1)
     total[counts["counter"]] = counts["n"]
     share = np.clip(total[:COUNTERS] / max(total[COUNTERS], 1), RARE, 1)
@@ -147,10 +153,14 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of ids to verify from ``texts`` (id, bands)."""
     rows = texts.select("id", F.explode("bands").alias("band"))
     groups = rows.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min(F.struct(F.xxhash64("id", "band").alias("h"), "id")).alias("drawn")
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min(
+            F.struct(F.xxhash64("id", "band").alias("h"), "id")
+        ).alias("drawn")
     )
     members = rows.join(groups.where("n > 1"), "band")
-    small = members.where(F.col("n") <= SMALL_GROUP).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    small = members.where(F.col("n") <= SMALL_GROUP).groupBy("band").agg(
+        F.sort_array(F.collect_list("id")).alias("ids")
+    )
     each = small.select("ids", F.posexplode("ids").alias("at", "a"))
     complete = each.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.lit(SMALL_GROUP))).alias("b"))
     large = members.where(F.col("n") > SMALL_GROUP)
@@ -158,7 +168,9 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return complete.union(spread.select(F.least("id", "pivot"), F.greatest("id", "pivot"))).distinct()
 
 
-def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8
+) -> DataFrame:
     """One row per document: doc_id, component_id, n_copies and kept.
 
     component_id is the smallest id among the documents reachable through texts
@@ -185,7 +197,11 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column(2), batch.column(3), strict=True)
-            near = [similarity(*(np.frombuffer(z.as_buffer(), np.uint32) for z in pair), weights) >= threshold for pair in pairs]
+            near = [
+                similarity(
+                    *(np.frombuffer(z.as_buffer(), np.uint32) for z in pair), weights
+                ) >= threshold for pair in pairs
+            ]
             yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
     signed = materialize(map_texts(texts, "text", sign, "digest binary, bands array<bigint>", keep_text=False))
@@ -195,11 +211,15 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     pairs = candidate_pairs(folded.where("id IS NOT NULL").select("id", "bands"))
     runs = map_texts(texts.where("id IS NOT NULL"), "text", list_runs, "runs binary", keep_text=False)
     sides = pairs.join(runs.select(F.col("id").alias("a"), F.col("runs").alias("of_a")), "a")
-    sides = sides.join(runs.select(F.col("id").alias("b"), F.col("runs").alias("of_b")), "b").select("a", "b", "of_a", "of_b")
+    sides = sides.join(
+        runs.select(F.col("id").alias("b"), F.col("runs").alias("of_b")), "b"
+    ).select("a", "b", "of_a", "of_b")
     kind = texts.schema["id"].dataType.simpleString()
     links = sides.mapInArrow(verify, f"a {kind}, b {kind}")
     groups = connected_components(links).withColumnRenamed("node", "id")
-    found = folded.join(groups, "id", "left").select("digest", "n_copies", F.coalesce("component", "id").alias("component_id"))
+    found = folded.join(groups, "id", "left").select(
+        "digest", "n_copies", F.coalesce("component", "id").alias("component_id")
+    )
     component = F.coalesce("component_id", "doc_id")
     return (
         signed.select("digest", F.col("id").alias("doc_id"))
@@ -213,7 +233,9 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     )
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8
+) -> DataFrame:
     """The rows of ``docs`` that :func:`find_near_duplicates` keeps, one for each group."""
     found = find_near_duplicates(docs, doc_id, text, threshold)
     kept = found.where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_kept")).distinct()

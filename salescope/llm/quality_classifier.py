@@ -82,7 +82,9 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip((rows - self.mean) / self.scale @ self.weights + self.bias, -30, 30)))
 
 
-def minimise(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, decay: float = 1e-2) -> tuple[np.ndarray, float]:
+def minimise(
+    good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, decay: float = 1e-2
+) -> tuple[np.ndarray, float]:
     """Weights and bias with the least non-negative risk under the logistic loss, by Adam."""
     rows = np.hstack([np.vstack([good, mixed]), np.ones((len(good) + len(mixed), 1), np.float32)])
     n = len(good)

@@ -39,7 +39,9 @@ def repeated_words(word_list: Column, window: int = WINDOW) -> Column:
             kept = F.filter(s, lambda x, k: twin(x, k - 1) | twin(x, k + 1))
             return F.sort_array(F.transform(kept, lambda x: x["i"]))
 
-        spans = lambda p: F.transform(p, lambda x, k: F.least(F.lit(window), F.coalesce(F.get(p, k + 1) - x, F.lit(window))))
+        spans = lambda p: F.transform(
+            p, lambda x, k: F.least(F.lit(window), F.coalesce(F.get(p, k + 1) - x, F.lit(window)))
+        )
         total = lambda lengths: F.aggregate(lengths, F.lit(0).cast("long"), lambda a, x: a + x)
         return total(let(let(by_content, positions), spans))
 
@@ -48,7 +50,9 @@ def repeated_words(word_list: Column, window: int = WINDOW) -> Column:
         return F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, window)]))
 
     windows = let(F.transform(word_list, lambda w: F.xxhash64(w)), of_hashes)
-    return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("long")).otherwise(covered(w)))
+    return let(
+        windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("long")).otherwise(covered(w))
+    )
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -108,10 +112,14 @@ def trusted_ratio_model(
         F.broadcast(ids), F.col("_id") == F.col("_trusted"), "left"
     )
     grams = marked.select(
-        F.col("_trusted").isNotNull().cast("long").alias("t"), F.explode(ngram_buckets(F.col("_text"), buckets)).alias("b")
+        F.col("_trusted").isNotNull().cast("long").alias("t"), F.explode(
+            ngram_buckets(F.col("_text"), buckets)
+        ).alias("b")
     )
     counts = grams.groupBy("b").agg(F.count(F.lit(1)).alias("raw"), F.sum("t").alias("trusted"))
-    zeros = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("b"), F.lit(0).alias("raw"), F.lit(0).alias("trusted"))
+    zeros = docs.sparkSession.range(buckets).select(
+        F.col("id").cast("int").alias("b"), F.lit(0).alias("raw"), F.lit(0).alias("trusted")
+    )
     filled = counts.unionByName(zeros).groupBy("b").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
     row = filled.agg(
         F.sum("raw").alias("n_raw"),
@@ -141,8 +149,12 @@ def apply_quality_rules(
     any token scores 0. Repeated rows each get their own, equal, verdict.
     """
     model = trusted_ratio_model(docs, trusted, doc_id, text, buckets)
-    total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda a, b: a + F.get("_ratios", b)) / F.greatest(F.size(grams), F.lit(1))
+    total = lambda grams: F.aggregate(
+        grams, F.lit(0.0), lambda a, b: a + F.get("_ratios", b)
+    ) / F.greatest(F.size(grams), F.lit(1))
     measured = text_measures(docs, text).withColumn("_ratios", model.scalar())
     measured = measured.withColumn("trust_score", let(ngram_buckets(F.col(text), buckets), total)).drop("_ratios")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("trust_score") >= threshold))
+    return measured.withColumn("base_failed", failed).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("trust_score") >= threshold)
+    )

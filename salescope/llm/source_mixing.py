@@ -53,7 +53,9 @@ def with_copies(
     docs: DataFrame, doc_id: str, text: str, source: str, weights: tuple[int, ...], max_epochs: int, narrow: bool
 ) -> DataFrame:
     """``docs`` (only id and source if ``narrow``) with _size, _source_size, _target and _copies."""
-    uniform = (F.xxhash64(F.col(doc_id), F.lit("mix")).bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)) / F.lit(float(1 << 52))
+    uniform = (
+        F.xxhash64(F.col(doc_id), F.lit("mix")).bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)
+    ) / F.lit(float(1 << 52))
     key = -F.log(uniform) / symbol_free_weight(F.col(text))
     # 1 - exp(-key) maps the keys onto 0..1, so slices of equal width hold similar numbers of documents.
     part = F.least(F.floor((1 - F.exp(-F.col("_key"))) * SLICES), F.lit(SLICES - 1)).cast("int")
@@ -79,7 +81,10 @@ def with_copies(
         .groupBy("_s")
         .agg(
             F.min(end).alias("_end"),
-            *[F.first(c).alias(a) for c, a in (("source_size", "_source_size"), ("target", "_target"), ("_epochs", "_epochs"), ("_rest", "_rest"))],
+            F.first("source_size").alias("_source_size"),
+            F.first("target").alias("_target"),
+            F.first("_epochs").alias("_epochs"),
+            F.first("_rest").alias("_rest"),
         )
     )
     placed = sized.join(plan, F.col(source).eqNullSafe(F.col("_s")))
@@ -131,6 +136,9 @@ def mixed_documents(
     Texts stay where they are read: sources join as one small row each, and
     only documents of a source's last slice are moved to be ordered.
     """
-    rows = docs.select(*(F.col(c).alias(a) for c, a in ((doc_id, "id"), (text, "text"), (source, "source"))), F.struct("*").alias("row"))
+    rows = docs.select(
+        *(F.col(c).alias(a) for c, a in ((doc_id, "id"), (text, "text"), (source, "source"))),
+        F.struct("*").alias("row"),
+    )
     mixed = with_copies(rows, "id", "text", "source", weights, max_epochs, narrow=False).where("_copies > 0")
     return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")

@@ -57,10 +57,18 @@ def count_section_tokens(
     def count(bpe: ByteBpe, value: str) -> list[np.ndarray]:
         starts = section_starts(value, separator)
         none = np.zeros(0, np.int64)
-        first, last = (np.searchsorted(starts, c, "right") - 1 for c in (token_spans(bpe, value) if value else (none, none)))
+        first, last = (
+            np.searchsorted(starts, c, "right") - 1 for c in (token_spans(bpe, value) if value else (none, none))
+        )
         own = first if crossing == "first" else last
         per_section = lambda sections: np.bincount(sections, minlength=len(starts))
-        return [np.arange(len(starts)), starts, np.append(starts[1:], len(value)), per_section(own), per_section(own[first != last])]
+        return [
+            np.arange(len(starts)),
+            starts,
+            np.append(starts[1:], len(value)),
+            per_section(own),
+            per_section(own[first != last]),
+        ]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder_of(ranks.value)

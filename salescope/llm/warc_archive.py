@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.IGNORECASE)
-#: Compressed bytes read at a time, and records returned at a time.
-CHUNK, ROWS = 1 << 20, 64
+#: Bytes unpacked at a time, and records returned at a time.
+CHUNK, ROWS = 1 << 23, 64
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -30,7 +30,9 @@ def base32_sha1(payload: Column) -> Column:
     digits = F.sha1(payload)
     # 5 hex digits are 4 base32 digits; conv() writes those as 0-9A-V.
     parts = [F.lpad(F.conv(F.substring(digits, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
-    return F.translate(F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def mark_revisits(records: DataFrame, min_payload: int = 0) -> DataFrame:
@@ -40,9 +42,13 @@ def mark_revisits(records: DataFrame, min_payload: int = 0) -> DataFrame:
     response, and refers_to of the others names it. It is NULL for responses.
     """
     payload = F.encode(F.coalesce("payload", F.lit("")), "UTF-8")
-    digested = records.withColumns({"payload_bytes": F.length(payload).cast("long"), "payload_digest": base32_sha1(payload)})
+    digested = records.withColumns(
+        {"payload_bytes": F.length(payload).cast("long"), "payload_digest": base32_sha1(payload)}
+    )
     large = digested.where(F.col("payload_bytes") >= min_payload)
-    originals = large.groupBy("payload_digest").agg(F.max("id").alias("_last"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    originals = large.groupBy("payload_digest").agg(
+        F.max("id").alias("_last"), F.count(F.lit(1)).alias("_n")
+    ).where("_n > 1").drop("_n")
     joined = digested.join(originals, "payload_digest", "left")
     repeats = (F.col("payload_bytes") >= min_payload) & (F.col("id") != F.col("_last"))
     return joined.withColumn("refers_to", F.when(repeats, F.col("_last"))).drop("_last")
@@ -65,7 +71,9 @@ def record_text(written_at: str) -> Column:
         F.concat(F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         F.concat(F.lit("WARC-Record-ID: "), urn(F.col("id"))),
         F.lit(f"WARC-Date: {written_at}"),
-        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]+", "%20")),
+        F.concat(
+            F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]+", "%20")
+        ),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), urn(F.col("refers_to")))),
         F.when(revisit, F.lit(f"WARC-Profile: {PROFILE}")),
@@ -76,14 +84,18 @@ def record_text(written_at: str) -> Column:
     return F.concat(header, http, F.when(revisit, F.lit("")).otherwise(F.coalesce("payload", F.lit(""))))
 
 
-def write_archives(pages: DataFrame, folder: str, written_at: str, min_payload: int = 0, records_per_file: int = 20_000) -> None:
+def write_archives(
+    pages: DataFrame, folder: str, written_at: str, min_payload: int = 0, records_per_file: int = 5_000
+) -> None:
     """Write one record for each row of ``pages`` (id, url, payload) as gzipped archives into a new folder.
 
     A NULL payload is written as an empty one. Ids must be unique and not NULL.
     """
     records = mark_revisits(pages.select("id", "url", "payload"), min_payload)
     text = records.select(record_text(written_at).alias("value"))
-    text.write.option("lineSep", END * 2).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(folder)
+    text.write.option("lineSep", END * 2).option("compression", "gzip").option(
+        "maxRecordsPerFile", records_per_file
+    ).text(folder)
 
 
 def parse_records(data: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -112,8 +124,10 @@ def unzipped(data: bytes) -> Iterator[bytes]:
     while data:
         member = zlib.decompressobj(31)
         while data and not member.eof:
-            yield member.decompress(data, CHUNK * 8)
-            data = member.unconsumed_tail or member.unused_data if member.eof or member.unconsumed_tail else b""
+            yield member.decompress(data, CHUNK)
+            data = member.unconsumed_tail
+        yield member.flush()
+        data = member.unused_data
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,21 +137,41 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         names = ["id", "url", "record_type", "payload_digest", "refers_to", "payload"]
         bare = lambda value: int(value.removeprefix("<urn:record:").removesuffix(">")) if value else None
         rows = []
-        schema = pa.schema([("id", pa.int64()), *((n, pa.string()) for n in names[1:4]), ("refers_to", pa.int64()), ("payload", pa.binary())])
+        schema = pa.schema(
+            [
+                ("id", pa.int64()),
+                *((n, pa.string()) for n in names[1:4]),
+                ("refers_to", pa.int64()),
+                ("payload", pa.binary()),
+            ]
+        )
         for content in (c for batch in batches for c in batch.column(0)):
             for fields, block in parse_records(unzipped(content.as_py())):
                 kind = fields["warc-type"]
                 payload = None if kind == "revisit" else block.split(b"\r\n\r\n", 1)[1]
                 digest = fields["warc-payload-digest"].removeprefix("sha1:")
-                rows.append((bare(fields["warc-record-id"]), fields["warc-target-uri"], kind, digest, bare(fields.get("warc-refers-to")), payload))
+                rows.append(
+                    (
+                        bare(fields["warc-record-id"]),
+                        fields["warc-target-uri"],
+                        kind,
+                        digest,
+                        bare(fields.get("warc-refers-to")),
+                        payload,
+                    )
+                )
                 if len(rows) == ROWS:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema
+                    )
                     rows = []
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
 
     files = spark.read.format("binaryFile").load(folder).select("content")
-    return files.mapInArrow(run, "id long, url string, record_type string, payload_digest string, refers_to long, payload binary")
+    return files.mapInArrow(
+        run, "id long, url string, record_type string, payload_digest string, refers_to long, payload binary"
+    )
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -146,6 +180,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     A revisit whose response isn't in the archives has NULL.
     """
     measured = records.withColumn("_own", F.length("payload").cast("long")).drop("payload")
-    responses = measured.where("record_type = 'response'").select(F.col("id").alias("_response"), F.col("_own").alias("_its"))
+    responses = measured.where("record_type = 'response'").select(
+        F.col("id").alias("_response"), F.col("_own").alias("_its")
+    )
     joined = measured.join(responses, F.col("refers_to") == F.col("_response"), "left")
     return joined.withColumn("payload_bytes", F.coalesce("_own", "_its")).drop("_own", "_its", "_response")

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import random
 
-ODD_TEXTS = [None, "", "   \n\t ", "***", "one", "ünï çödé 漢字 👩‍👩‍👧", "x" * 50_000, "a b " * 20_000, "\x00 control \x1f", "same text here"] + ["same text here"]
+ODD_TEXTS = [
+    None,
+    "",
+    "   \n\t ",
+    "***",
+    "one",
+    "ünï çödé 漢字 👩‍👩‍👧",
+    "x" * 50_000,
+    "a b " * 20_000,
+    "\x00 control \x1f",
+    "same text here",
+] + ["same text here"]
 
 WORDS = {
     "en": "the of and to in is that it was for on are with as they be at this have from or had by not but what all were".split(),
@@ -15,7 +26,9 @@ WORDS = {
 def sentence(random: random.Random, lang: str, n: int) -> str:
     """Made-up prose: common words of the language mixed with invented ones."""
     syllables = {"en": ["sh", "ou", "ing", "er", "th"], "de": ["sch", "ung", "ei", "ß", "ä"]}[lang]
-    word = lambda: random.choice(WORDS[lang]) if random.random() < 0.6 else "".join(random.choices(syllables + ["a", "n", "t"], k=4))
+    word = lambda: random.choice(WORDS[lang]) if random.random() < 0.6 else "".join(
+        random.choices(syllables + ["a", "n", "t"], k=4)
+    )
     return " ".join(word() for _ in range(n)).capitalize() + "."
 
 
@@ -35,5 +48,8 @@ def documents(spark, rows, columns="doc_id long, text string, lang string, sourc
 
 def odd_documents(spark):
     """NULLs, empty and very long texts, repeated rows and columns named like results."""
-    rows = [(i, t, None, None, "mine", -1.0) for i, t in enumerate(ODD_TEXTS)] + [(3, "***", None, None, "mine", -1.0), (None, "no id", None, "s", None, None)]
+    rows = [(i, t, None, None, "mine", -1.0) for i, t in enumerate(ODD_TEXTS)] + [
+        (3, "***", None, None, "mine", -1.0),
+        (None, "no id", None, "s", None, None),
+    ]
     return documents(spark, rows, "doc_id long, text string, lang string, source string, kept string, score double")

@@ -17,7 +17,9 @@ def test_stages_on_a_small_corpus(spark):
     copies = [(1000 + i, good[i][1].replace(" ", " also ", 1), "en", "s1") for i in range(20)]
     bad = [(2000 + i, junk(i), "en", "s2") for i in range(40)]
     documents(spark, good + copies + bad).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(i, 1) for i in range(0, 240, 2)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(
+        [(i, 1) for i in range(0, 240, 2)], "doc_id long, quality int"
+    ).write.parquet(f"{folder}/labels.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept = {}
     for name, stage in corpus_pipeline.STAGES[:4]:
@@ -37,7 +39,9 @@ def test_stages_on_a_small_corpus(spark):
 
 def test_stages_survive_odd_and_empty_documents(spark):
     folder = run_folder(spark, "test_pipeline")
-    spark.createDataFrame([(1, 1), (None, 1), (3, None)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(
+        [(1, 1), (None, 1), (3, None)], "doc_id long, quality int"
+    ).write.parquet(f"{folder}/labels.parquet")
     for docs in (odd_documents(spark), odd_documents(spark).limit(0)):
         for name, stage in corpus_pipeline.STAGES:
             after = stage(spark, docs, folder)

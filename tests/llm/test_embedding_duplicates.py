@@ -27,9 +27,13 @@ def clustered(generator: np.random.Generator, n: int, noise: float) -> np.ndarra
 def test_matches_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "TILE", 64)
     generator = np.random.default_rng(4)
-    vectors = np.vstack([clustered(generator, 200, 0.35), generator.normal(size=(60, 24)), clustered(generator, 40, 0.05)]).astype(np.float32)
+    vectors = np.vstack(
+        [clustered(generator, 200, 0.35), generator.normal(size=(60, 24)), clustered(generator, 40, 0.05)]
+    ).astype(np.float32)
     vectors[250:260] = vectors[3]
-    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    rows = spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>"
+    )
     found = find_duplicate_vectors(rows).orderBy("vec_id").collect()
     links, components = expected(vectors.astype(np.float64))
     assert [r.n_links for r in found] == links
@@ -49,7 +53,19 @@ def test_dense_tiles_report_a_row_per_vector():
 
 def test_vectors_without_a_direction(spark):
     nan, big = float("nan"), 3e38
-    rows = [(1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [nan, 1.0]), (5, [float("inf"), 1.0]), (6, []), (7, [1.0, 1.0]), (8, [big, big]), (8, [big, big]), (9, [1.0, 1.0, 1.0]), (None, [1.0, 1.0])]
+    rows = [
+        (1, None),
+        (2, [0.0, 0.0]),
+        (3, [1.0, None]),
+        (4, [nan, 1.0]),
+        (5, [float("inf"), 1.0]),
+        (6, []),
+        (7, [1.0, 1.0]),
+        (8, [big, big]),
+        (8, [big, big]),
+        (9, [1.0, 1.0, 1.0]),
+        (None, [1.0, 1.0]),
+    ]
     frame = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<float>, kept string")
     found = [(r.vec_id, r.n_links, r.component_id) for r in find_duplicate_vectors(frame).collect()]
     alone = [(i, 0, i) for i in (1, 2, 3, 4, 5, 6, 9, None)]

@@ -29,7 +29,9 @@ def test_costs_follow_the_definition():
         if context and known.total() < 2:
             return odds(context[1:], byte)
         whole = known.total() + len(known)
-        return known[byte] / whole if known[byte] else len(known) / whole * (odds(context[1:], byte) if context else 1 / 256)
+        return known[byte] / whole if known[byte] else len(known) / whole * (
+            odds(context[1:], byte) if context else 1 / 256
+        )
 
     coded = GAP + text.lower().encode() + GAP
     expected = sum(-math.log2(odds(coded[i - ORDER : i], coded[i])) for i in range(ORDER, len(coded)))
@@ -47,7 +49,9 @@ def test_held_out_accuracy(spark):
 
 def test_texts_without_letters_or_languages(spark):
     docs = odd_documents(spark)
-    trees = learn_languages(documents(spark, [(1, prose(1), "en", None), (2, prose(2, "de"), "de", None), (3, None, "fr", None)]))
+    trees = learn_languages(
+        documents(spark, [(1, prose(1), "en", None), (2, prose(2, "de"), "de", None), (3, None, "fr", None)])
+    )
     assert list(trees) == ["de", "en"]
     found = {r.text: (r.lang_pred, r.score) for r in identify_languages(docs, trees).collect()}
     assert {t for t, (lang, _) in found.items() if lang == "und"} == {None, "", "   \n\t ", "***"}

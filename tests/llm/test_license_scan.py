@@ -20,11 +20,15 @@ def test_changed_and_similar_notices(spark):
     changed = TEMPLATES["BSD"].replace("following conditions", "conditions below")
     both = TEMPLATES["MIT"] + ". " + prose(1) + " " + TEMPLATES["Apache-2.0"]
     unrelated = "The driver's license was released under public pressure, version 2.0 of the story."
-    assert [sorted(f) for f in found(spark, changed, both, unrelated, prose(3))] == [["BSD"], ["Apache-2.0", "MIT"], [], []]
+    assert [
+        sorted(f) for f in found(spark, changed, both, unrelated, prose(3))
+    ] == [["BSD"], ["Apache-2.0", "MIT"], [], []]
 
 
 def test_positions_and_best_name(spark):
-    row = scan_licenses(documents(spark, [(1, "Before it: " + TEMPLATES["MIT"] + " and after")], "doc_id long, text string")).first()
+    row = scan_licenses(
+        documents(spark, [(1, "Before it: " + TEMPLATES["MIT"] + " and after")], "doc_id long, text string")
+    ).first()
     assert row.license == "MIT"
     assert (row.licenses[0].dice, row.licenses[0].first_word, row.licenses[0].last_word) == (1.0, 2, 6)
 

@@ -20,7 +20,11 @@ def edited(text: str, changes: int, seed: int) -> str:
 
 
 def similarity(a: str, b: str) -> float:
-    runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in ("".join(c if c.isalnum() else " " for c in t.lower()).split() for t in (a, b))]
+    runs = [
+        {tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (
+            "".join(c if c.isalnum() else " " for c in t.lower()).split() for t in (a, b)
+        )
+    ]
     return len(runs[0] & runs[1]) / len(runs[0] | runs[1])
 
 
@@ -55,7 +59,9 @@ def test_large_family_and_shared_passage(spark):
     family = [(i, edited(base, 2, i)) for i in range(300)]
     copies = [(1000 + i, base.upper()) for i in range(300)]
     others = [(5000 + i, passage + "\n" + prose(100 + i, words=120)) for i in range(300)]
-    found = groups(find_near_duplicates(documents(spark, family + copies + others, "doc_id long, text string")).collect())
+    found = groups(
+        find_near_duplicates(documents(spark, family + copies + others, "doc_id long, text string")).collect()
+    )
     assert found[0] == {i for i, _ in family + copies}
     assert all(found[i] == {i} for i, _ in others)
 

@@ -13,7 +13,9 @@ def test_separates_unlabelled_text(spark):
     docs = documents(spark, rows, "doc_id long, text string")
     model = train_quality_model(docs, docs.where("doc_id % 4 = 1").select("doc_id"))
     assert 0.6 < model.prior < 0.9  # three quarters are good
-    fresh = documents(spark, [(i, junk(i) if i % 2 else prose(i)) for i in range(5000, 5200)], "doc_id long, text string")
+    fresh = documents(
+        spark, [(i, junk(i) if i % 2 else prose(i)) for i in range(5000, 5200)], "doc_id long, text string"
+    )
     right = [(r.score >= 0.7) == (r.doc_id % 2 == 0) for r in score_quality(fresh, model).collect()]
     assert np.mean(right) > 0.97
 
@@ -22,7 +24,9 @@ def test_prior_of_known_mixtures():
     generator = np.random.default_rng(3)
     good = generator.normal(3, 1, 4000)
     for share in (0.3, 0.7):
-        mixed = np.concatenate([generator.normal(3, 1, int(4000 * share)), generator.normal(-3, 1, int(4000 * (1 - share)))])
+        mixed = np.concatenate(
+            [generator.normal(3, 1, int(4000 * share)), generator.normal(-3, 1, int(4000 * (1 - share)))]
+        )
         assert abs(estimated_prior(good, mixed) - share) < 0.08
 
 

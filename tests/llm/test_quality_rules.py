@@ -19,13 +19,22 @@ def measures(text: str | None) -> tuple:
         windows[tuple(words[i : i + 8])].append(i)
     repeated = {i + k for places in windows.values() if len(places) > 1 for i in places for k in range(8)}
     lines = [line for line in text.split("\n") if WORD.search(line)]
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(map(len, words)), len(
+        re.findall(r"[#*$%&|<>]", text)
+    ), len(lines) - len(set(lines)), len(repeated)
 
 
 def test_measures_match_a_plain_count(spark):
     passage = prose(1, words=12).replace("\n", " ")
-    texts = [prose(2) + "\n" + passage + " and " + passage, "again " * 30, "a\nb\na\n\n\na", "1 2 3 4 5 6 7 8 1 2 3 4 5 6 7 8 1"]
-    docs = odd_documents(spark).select("doc_id", "text").union(documents(spark, [(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    texts = [
+        prose(2) + "\n" + passage + " and " + passage,
+        "again " * 30,
+        "a\nb\na\n\n\na",
+        "1 2 3 4 5 6 7 8 1 2 3 4 5 6 7 8 1",
+    ]
+    docs = odd_documents(spark).select("doc_id", "text").union(
+        documents(spark, [(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    )
     found = apply_quality_rules(docs, docs.select("doc_id").limit(0)).collect()
     assert len(found) == docs.count()
     for row in found:

@@ -11,7 +11,9 @@ from tests.llm.corpora import documents, odd_documents, prose
 
 
 def test_sections_add_up_to_the_document(spark):
-    docs = odd_documents(spark).select("doc_id", "text").where("doc_id <> 3").union(documents(spark, [(99, prose(1)), (98, "a\n\n\n\nb")], "doc_id long, text string"))
+    docs = odd_documents(spark).select("doc_id", "text").where("doc_id <> 3").union(
+        documents(spark, [(99, prose(1)), (98, "a\n\n\n\nb")], "doc_id long, text string")
+    )
     whole = {r.doc_id: r.n_tokens for r in encode_documents(docs, rank_file()).collect()}
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     for rule in ("first", "last"):
@@ -25,7 +27,11 @@ def test_sections_add_up_to_the_document(spark):
 
 def test_crossing_tokens_follow_the_rule(spark):
     docs = documents(spark, [(1, "ab||cd")], "doc_id long, text string")  # "||" is one token
-    counts = lambda rule: [(s.n_tokens, s.n_crossing) for s in count_section_tokens(docs, rank_file(), separator="|", crossing=rule).collect()]
+    counts = lambda rule: [
+        (s.n_tokens, s.n_crossing) for s in count_section_tokens(
+            docs, rank_file(), separator="|", crossing=rule
+        ).collect()
+    ]
     assert counts("first") == [(2, 1), (0, 0), (1, 0)]
     assert counts("last") == [(1, 0), (1, 1), (1, 0)]
     with pytest.raises(ValueError, match="crossing"):

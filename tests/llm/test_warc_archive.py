@@ -12,12 +12,25 @@ import pytest
 from salescope.llm.warc_archive import parse_records, read_archives, resolve_revisits, unzipped, write_archives
 from salescope.session import run_folder
 
-PAYLOADS = [None, "", "<p>one</p>", "tricky \r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", "ünï 漢字\r\n\r\n", "<p>one</p>", "x" * 3_000_000, "<p>one</p>", "\r\n\r\n"]
+PAYLOADS = [
+    None,
+    "",
+    "<p>one</p>",
+    "tricky \r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n",
+    "ünï 漢字\r\n\r\n",
+    "<p>one</p>",
+    "x" * 3_000_000,
+    "<p>one</p>",
+    "\r\n\r\n",
+]
 
 
 def archive(spark, payloads, min_payload=0):
     folder = run_folder(spark, "test_archives")
-    pages = spark.createDataFrame([(i, f"http://example.com/a b\r\n{i}", p) for i, p in enumerate(payloads)], "id long, url string, payload string")
+    pages = spark.createDataFrame(
+        [(i, f"http://example.com/a b\r\n{i}", p) for i, p in enumerate(payloads)],
+        "id long, url string, payload string",
+    )
     write_archives(pages, folder, "2025-01-01T00:00:00Z", min_payload)
     return read_archives(spark, folder)
 
