@@ -21,6 +21,8 @@ from salescope.llm.words import word_count
 from salescope.session import materialize
 
 SLICES = 4096
+#: Sources up to this number are sent to all tasks, one short row each; more are joined by a shuffle.
+MOST_BROADCAST = 100_000
 
 
 def symbol_free_weight(text: Column) -> Column:
@@ -87,6 +89,9 @@ def with_copies(
             F.first("_rest").alias("_rest"),
         )
     )
+    plan = materialize(plan)
+    if plan.count() <= MOST_BROADCAST:
+        plan = F.broadcast(plan)  # else Spark would move all texts before it knows how small this side is
     placed = sized.join(plan, F.col(source).eqNullSafe(F.col("_s")))
     last = F.coalesce(F.col("_slice") == F.col("_end._slice"), F.lit(False))
     # Only the slice in which a budget ends is ordered; the others are wholly in or out.
