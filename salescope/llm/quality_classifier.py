@@ -86,20 +86,18 @@ def minimise(
     good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, decay: float = 1e-2
 ) -> tuple[np.ndarray, float]:
     """Weights and bias with the least non-negative risk under the logistic loss, by Adam."""
-    rows = np.hstack([np.vstack([good, mixed]), np.ones((len(good) + len(mixed), 1), np.float32)])
-    n = len(good)
-    w, m, v = (np.zeros(rows.shape[1], np.float32) for _ in range(3))
+    w, m, v = (np.zeros(good.shape[1] + 1, np.float32) for _ in range(3))
     for step in range(1, steps + 1):
-        z = np.clip(rows @ w, -30, 30)
-        p = 1 / (1 + np.exp(-z))
-        as_bad = np.log1p(np.exp(z))
-        excess = as_bad[n:].mean() - prior * as_bad[:n].mean()
-        slope = np.zeros(len(z), np.float32)
-        slope[:n] = prior * (p[:n] - 1) / n
+        z_good, z_mixed = (np.clip(rows @ w[:-1] + w[-1], -30, 30) for rows in (good, mixed))
+        p_good, p_mixed = (1 / (1 + np.exp(-z)) for z in (z_good, z_mixed))
+        excess = np.log1p(np.exp(z_mixed)).mean() - prior * np.log1p(np.exp(z_good)).mean()
+        slopes = [(prior * (p_good - 1) / len(good), good)]
         if excess > 0:
-            slope[:n] -= prior * p[:n] / n
-            slope[n:] = p[n:] / len(mixed)
-        gradient = slope @ rows + decay * w
+            slopes += [(-prior * p_good / len(good), good), (p_mixed / len(mixed), mixed)]
+        gradient = decay * w
+        for slope, rows in slopes:
+            gradient[:-1] += slope @ rows
+            gradient[-1] += slope.sum()
         m = 0.9 * m + 0.1 * gradient
         v = 0.999 * v + 0.001 * gradient**2
         w = w - 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
@@ -121,16 +119,31 @@ def estimated_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     return float(np.clip(above_mixed[best] / above_good[best], 0.05, 0.98))
 
 
+def cross_fitted_prior(good: np.ndarray, mixed: np.ndarray, splits: int = 3) -> float:
+    """The mean estimate over random halves, one half scored by a model of the other.
+
+    An allowance for the sample's size is added: a share set too high spares
+    good text, one set too low rejects some.
+    """
+    generator = np.random.default_rng(0)
+    found = []
+    for _ in range(splits):
+        halves = [[rows[part] for part in np.array_split(generator.permutation(len(rows)), 2)] for rows in (good, mixed)]
+        for learn, score in ((0, 1), (1, 0)):
+            w, b = minimise(halves[0][learn], halves[1][learn], 0.5, steps=150)
+            found.append(estimated_prior(halves[0][score] @ w + b, halves[1][score] @ w + b))
+    return min(float(np.mean(found)) + len(mixed) ** -0.5, 0.98)
+
+
 def fit(good: np.ndarray, mixed: np.ndarray, prior: float | None = None) -> LinearModel:
     """A model from feature rows of trusted and of unlabelled documents."""
-    everything = np.vstack([good, mixed])
-    mean, scale = everything.mean(0), everything.std(0) + 0.01
-    good, mixed = (good - mean) / scale, (mixed - mean) / scale
+    rows = np.vstack([good, mixed])
+    mean, scale = rows.mean(0), rows.std(0) + np.float32(0.01)
+    rows -= mean
+    rows /= scale
+    good, mixed = rows[: len(good)], rows[len(good) :]
     if prior is None:
-        shuffle = np.random.default_rng(0).permutation
-        good, mixed = good[shuffle(len(good))], mixed[shuffle(len(mixed))]
-        w, b = minimise(good[::2], mixed[::2], 0.5)
-        prior = estimated_prior(good[1::2] @ w + b, mixed[1::2] @ w + b)
+        prior = cross_fitted_prior(good, mixed)
     return LinearModel(mean, scale, *minimise(good, mixed, prior), prior)
 
 
@@ -146,8 +159,8 @@ def sample_features(docs: DataFrame, ids: DataFrame, limit: int, doc_id: str, te
                 found = features([t or "" for t in batch.column(0).slice(at, ROWS).to_pylist()])
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in found], pa.binary())], ["row"])
 
-    found = [np.frombuffer(r.row, np.float32) for r in rows.mapInArrow(measure, "row binary").limit(limit).collect()]
-    return np.array(found, np.float32).reshape(-1, WIDTH)
+    found = rows.mapInArrow(measure, "row binary").limit(limit).toArrow()["row"]
+    return np.frombuffer(b"".join(r.as_buffer() for r in found), np.float32).reshape(-1, WIDTH)
 
 
 def train_quality_model(
@@ -155,7 +168,7 @@ def train_quality_model(
     trusted: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
-    sample: int = 5_000,
+    sample: int = 4_000,
     prior: float | None = None,
 ) -> LinearModel:
     """Learn from the documents whose id is in ``trusted`` and from unlabelled ones.
