@@ -22,7 +22,7 @@ reads a table that it overwrites, so a batch can stop anywhere and run again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -51,15 +51,14 @@ def process_batch(
     """Store one batch of raw lines, re-clean the scopes it touches and rebuild their buckets."""
     raw, log, clean = (f"{root}/{name}" for name in ("raw", "log", "clean"))
     part = f"batch_id={batch_id}"
-    lines.withColumn(
-        "scope_bucket", scope_bucket(buckets)
-    ).write.mode("overwrite").partitionBy("scope_bucket").parquet(f"{raw}/{part}")
+    tagged = lines.withColumn("scope_bucket", scope_bucket(buckets))
+    by_bucket(tagged).mode("overwrite").parquet(f"{raw}/{part}")
 
     stored = spark.read.schema(STORED_RAW).parquet(raw)
     touched = stored.where(F.col("batch_id") == batch_id).select("scope_bucket", *SCOPE).distinct()
     affected = stored.join(touched, same_scope(stored, touched), "left_semi").select(*RAW_OPPORTUNITIES.names)
     cleaned = clean_opportunities(affected, rules).withColumn("scope_bucket", scope_bucket(buckets))
-    cleaned.write.mode("overwrite").partitionBy("scope_bucket").parquet(f"{log}/{part}")
+    by_bucket(cleaned).mode("overwrite").parquet(f"{log}/{part}")
 
     # Cleaning leaves at least one row of every key it has seen, so a scope's latest batch is its whole state.
     with_batch = StructType([*cleaned.schema, StructField("batch_id", LongType())])
@@ -68,13 +67,12 @@ def process_batch(
     )
     latest = logged.groupBy("scope_bucket", *SCOPE).agg(F.max("batch_id").alias("latest"))
     current = logged.join(latest, same_scope(logged, latest) & (F.col("batch_id") == F.col("latest")), "left_semi")
-    (
-        current.drop("batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("scope_bucket")
-        .parquet(clean)
-    )
+    by_bucket(current.drop("batch_id")).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(clean)
+
+
+def by_bucket(rows: DataFrame) -> DataFrameWriter:
+    """Writes one folder per bucket, in few files; Spark splits the files of large buckets."""
+    return rows.hint("rebalance", "scope_bucket").write.partitionBy("scope_bucket")
 
 
 def same_scope(a: DataFrame, b: DataFrame) -> Column:

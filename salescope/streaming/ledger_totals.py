@@ -47,13 +47,15 @@ def month_totals(ledger: DataFrame) -> DataFrame:
 
 def merge_month_totals(spark: SparkSession, updated: DataFrame, batch_id: int, target: str) -> None:
     """Log the changed (principal, month) rows of a batch and rebuild the months they touch."""
-    updated.write.mode("overwrite").partitionBy("month_start").parquet(f"{target}/log/batch_id={batch_id}")
+    changed = updated.select(*KEYS, "kg", "usd", "lines").hint("rebalance")  # few files for each batch
+    changed.write.mode("overwrite").parquet(f"{target}/log/batch_id={batch_id}")
     log = spark.read.schema(LOGGED).parquet(f"{target}/log")
     touched = log.where(F.col("batch_id") == batch_id).select("month_start").distinct()
     latest = F.max_by(F.struct("kg", "usd", "lines"), "batch_id").alias("latest")
     months = log.join(touched, "month_start", "left_semi").groupBy(*KEYS).agg(latest).select(*KEYS, "latest.*")
     (
-        months.write.mode("overwrite")
+        months.hint("rebalance", "month_start")  # few files for each month
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_start")
         .parquet(f"{target}/months")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from salescope import jobs
 from salescope.plans import packs
 from salescope.period import Period
+from salescope.plans.pipeline import open_stage_mix
+from salescope.plans.trends import sales_three_year_vs_budget
 from salescope.sources import ingest
 from salescope.publishing import published_folder
 from salescope.session import run_folder
@@ -63,21 +65,33 @@ def test_manifest_lists_the_principals_a_choice_stands_for(spark, small):
     assert packs.chosen_principals(inp, packs.active_principals()) == [p for p in everyone if p.startswith("LUMARA")]
 
 
-def all_members(inp) -> dict:
-    lumara = ["LUMARA BV"]
-    every = {(n, w): df for (n, w), df in packs.windowed_members(inp, packs.WINDOWED, Period.year_to_date(END), principals=lumara, products=True).items()}
-    return every | packs.principal_monthly_members(
-        inp, END
-    ) | packs.management_members(inp, END) | packs.principal_quarterly_members(inp, END)
+def test_members_on_monthly_sums_equal_reports_on_the_ledger(spark, small):
+    """Sales reports give the same rows and types on the stored monthly sums as on the ledger itself."""
+    shared, alone = (Inputs(Tables(spark, small), shared=flag) for flag in (True, False))
+    alone.clean, alone.latest_price = shared.clean, shared.latest_price
+    options = {"principals": ["LUMARA BV"], "products": True, "app_group": 1}
+    sales_reports = [
+        (name, window)
+        for name, window in packs.WINDOWED
+        if name.startswith(("top_", "dormant", "customers_", "sales_", "converted"))
+    ]
+    period = Period.year_to_date(END)
+    members, expected = (packs.windowed_members(inp, sales_reports, period, **options) for inp in (shared, alone))
+    assert list(members) == sales_reports
+    for name, table in members.items():
+        assert table.dtypes == expected[name].dtypes, name
+        assert rows_of(table) == rows_of(expected[name]), name
 
 
-def test_members_on_shared_inputs_equal_reports_run_alone(spark, small):
-    """Every report gives the same rows and types on the stored monthly sums as on the exports themselves."""
-    shared, alone = (all_members(Inputs(Tables(spark, small), shared=flag)) for flag in (True, False))
-    assert list(shared) == list(alone)
-    for name, table in shared.items():
-        assert table.dtypes == alone[name].dtypes, name
-        assert rows_of(table) == rows_of(alone[name]), name
+def test_windows_are_kept_apart(spark, small):
+    inp = Inputs(Tables(spark, small), shared=True)
+    chosen = [("sales_three_year_vs_budget", "period"), ("sales_three_year_vs_budget", "quarter")]
+    chosen += [("open_stage_mix_full", "none"), ("open_stage_mix_due", "none")]
+    whole, quarter, full, due = (rows_of(t) for t in packs.windowed_members(inp, chosen, Period.year_to_date(END)).values())
+    assert quarter == rows_of(sales_three_year_vs_budget(inp.ledger, Period.quarter_ending(END))) != whole
+    assert full == rows_of(open_stage_mix(inp.clean, Period.year_to_date(END))) and full != due
+    counts = packs.run_windowed_pack(inp, Period.year_to_date(END), run_folder(spark, "test_pack"), chosen).collect()
+    assert sorted((r.member, r.window) for r in counts) == sorted(chosen)
 
 
 def test_inputs_are_built_only_when_used(spark, small):

@@ -73,7 +73,7 @@ def test_month_totals_survive_a_stop_at_any_write(spark):
         (r.principal, r.month_start, r.lines) for r in ledger_totals.read_month_totals(spark, root).collect()
     } == set(rows)
     changed = ("A", dt.date(2025, 1, 1), 9)
-    totals([changed]).write.mode("overwrite").partitionBy("month_start").parquet(f"{root}/log/batch_id=1")
+    totals([changed]).write.mode("overwrite").parquet(f"{root}/log/batch_id=1")
     empty = totals([]).drop("month_start")
     empty.write.mode("overwrite").parquet(f"{root}/months/month_start=2025-01-01")
     ledger_totals.merge_month_totals(spark, totals([changed]), 1, root)
