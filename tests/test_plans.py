@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 
 from salescope import jobs
@@ -30,7 +32,9 @@ def test_cleaning_has_no_python_and_no_global_window(spark, small):
 
     text = plan_text(clean_opportunities(Tables(spark, small).raw_opportunities))
     assert not any(node in text for node in NO_PYTHON)
-    assert "SinglePartition" not in text
+    # What meets in one task are partial counts, one row from each task before, never the lines themselves.
+    gathered = [after for line, after in pairwise(text.splitlines()) if "SinglePartition" in line]
+    assert all("functions=[partial_" in line for line in gathered)
 
 
 def test_period_filters_reach_the_ledger_scan(spark, small):
