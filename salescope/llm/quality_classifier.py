@@ -159,8 +159,8 @@ def sample_features(docs: DataFrame, ids: DataFrame, limit: int, doc_id: str, te
                 found = features([t or "" for t in batch.column(0).slice(at, ROWS).to_pylist()])
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in found], pa.binary())], ["row"])
 
-    found = rows.mapInArrow(measure, "row binary").limit(limit).toArrow()["row"]
-    return np.frombuffer(b"".join(r.as_buffer() for r in found), np.float32).reshape(-1, WIDTH)
+    found = rows.mapInArrow(measure, "row binary").limit(limit).collect()
+    return np.frombuffer(b"".join(r.row for r in found), np.float32).reshape(-1, WIDTH)
 
 
 def train_quality_model(
@@ -168,7 +168,7 @@ def train_quality_model(
     trusted: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
-    sample: int = 4_000,
+    sample: int = 2_000,
     prior: float | None = None,
 ) -> LinearModel:
     """Learn from the documents whose id is in ``trusted`` and from unlabelled ones.
