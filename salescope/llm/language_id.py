@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.batches import ROWS, map_texts
+from salescope.session import materialize
 
 ORDER = 3
 #: Texts are joined with this many line ends, so each starts after the same context.
@@ -34,6 +35,8 @@ LETTER = re.compile(r"[^\W\d_]")
 POSITIONS = 1 << 19
 #: Four-byte strings kept for each language.
 MAX_GRAMS = 1 << 16
+#: Language names up to this number are sent to all tasks; more are joined by a shuffle.
+MOST_BROADCAST = 10_000
 
 
 def joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +122,9 @@ def learn_languages(
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
+    shares = materialize(shares)
+    if shares.count() <= MOST_BROADCAST:
+        shares = F.broadcast(shares)  # else Spark would move all texts before it knows how small this side is
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
     chosen = known.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
 
