@@ -13,9 +13,11 @@ What keeps this linear on hostile data:
 * Equal texts are folded into one representative first, however many there are.
 * Document frequencies live in a fixed table of hashed counters, summed over all
   documents. Rare runs share a counter's background, so they weigh alike.
-* A band value shared by many different texts is never expanded into all pairs:
-  its texts are compared with a few pivots of the group instead, other ones in
-  every band. Small groups are compared completely.
+* A band value shared by many different texts is never expanded into rows of
+  pairs. Its texts are first compared with a few pivots of the group, other ones
+  in every band, which joins families of close copies. Where that leaves several
+  components, all texts of the group are compared in tiles, inside tasks that
+  return one link per text at most.
 """
 
 from __future__ import annotations
@@ -30,14 +32,19 @@ from pyspark.sql import functions as F
 
 from salescope.llm.batches import ROWS, map_texts
 from salescope.llm.components import connected_components
+from salescope.llm.embedding_duplicates import smallest_linked
 from salescope.llm.hashing import mix, word_hashes
 from salescope.session import materialize
 
 BANDS, DEPTH = 20, 4
 SHINGLE = 5
 COUNTERS = 1 << 17
-#: Groups of one band value up to this size are compared completely.
+#: Groups of one band value up to this size are expanded into pairs.
 SMALL_GROUP = 16
+#: Texts and word runs in one tile of a larger group, about.
+TILE, TILE_RUNS = 1024, 1 << 20
+#: Word runs that one matrix product covers.
+COLUMNS = 4096
 
 
 #: Documents' share at and below which word runs have the highest weight.
@@ -149,8 +156,97 @@ def similarity(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
     return float(max(plain, shared / max((nx * wx).sum() + (ny * wy).sum() - shared, 1e-9)))
 
 
+def near_pairs(
+    a: list[np.ndarray], b: list[np.ndarray], weights: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``a`` and ``b`` of all pairs whose :func:`similarity` is at least ``threshold``.
+
+    The n-th occurrence of a run is an item of its own, so what two texts share
+    is a product of two 0/1 rows over the items that both lists hold.
+    """
+    sides = []
+    for found in (a, b):
+        runs, (_, times, _) = np.concatenate(found), counted(found)
+        nth = np.arange(len(runs)) - np.repeat(np.cumsum(times) - times, times)
+        row = np.repeat(np.arange(len(found)), [len(r) for r in found])
+        weight = weights[runs & np.uint32(COUNTERS - 1)]
+        sides.append((runs.astype(np.uint64) | nth.astype(np.uint64) << np.uint64(32), row, weight))
+    items = np.intersect1d(sides[0][0], sides[1][0])
+    if a is b:
+        items, held = np.unique(sides[0][0], return_counts=True)
+        items = items[held > 1]
+    held = []
+    for item, row, weight in sides:
+        column = np.searchsorted(items, item)
+        known = np.append(items, np.uint64(0))[column] == item
+        known &= column < len(items)
+        order = np.argsort(column[known], kind="stable")
+        held.append([part[known][order] for part in (column, row, weight)])
+    plain, shared = (np.zeros((len(a), len(b)), np.float32) for _ in range(2))
+    for start in range(0, len(items), COLUMNS):
+        width = min(COLUMNS, len(items) - start)
+        blocks = []
+        for size, (column, row, weight) in zip((len(a), len(b)), held, strict=True):
+            part = slice(*np.searchsorted(column, [start, start + width]))
+            ones, weighted = (np.zeros((size, width), np.float32) for _ in range(2))
+            ones[row[part], column[part] - start] = 1
+            weighted[row[part], column[part] - start] = weight[part]
+            blocks.append((ones, weighted))
+        plain += blocks[0][0] @ blocks[1][0].T
+        shared += blocks[0][1] @ blocks[1][0].T
+    near = np.zeros(plain.shape, bool)
+    for both, weighted in ((plain, False), (shared, True)):
+        x, y = (
+            np.bincount(row, weight if weighted else None, len(found))
+            for found, (_, row, weight) in zip((a, b), sides, strict=True)
+        )
+        near |= both >= threshold * (x[:, None] + y - both)
+    if a is b:
+        np.fill_diagonal(near, False)
+    return np.nonzero(near)
+
+
+def open_groups(texts: DataFrame) -> DataFrame:
+    """Members (band, tiles, tile, id) of the large groups that hold texts of several components.
+
+    ``texts`` has id, bands, size (its number of runs) and component.
+    """
+    rows = texts.select("id", "size", "component", F.explode("bands").alias("band"))
+    groups = rows.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("size").alias("runs"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    tiles = F.ceil(F.greatest(F.col("n") / TILE, F.col("runs") / TILE_RUNS))
+    groups = groups.where((F.col("n") > SMALL_GROUP) & (F.col("low") < F.col("high"))).select("band", tiles.alias("tiles"))
+    return rows.join(groups, "band").select("band", "tiles", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), "id")
+
+
+def links_in_groups(members: DataFrame, runs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """Links (a, b) that connect all near pairs of each group, from :func:`open_groups` and ``runs`` (id, runs)."""
+    kind = runs.schema["id"].dataType.simpleString()
+
+    def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = [tile for batch in batches for tile in batch.column("texts")]
+        ids = pa.concat_arrays([tile.values.field("id") for tile in pair])
+        found = [[np.frombuffer(r.as_buffer(), np.uint32) for r in tile.values.field("runs")] for tile in pair]
+        x, y = near_pairs(found[0], found[-1], weights, threshold)
+        label = smallest_linked(len(ids), x, y + (len(found[0]) if len(found) > 1 else 0))
+        linked = np.flatnonzero(label != np.arange(len(ids)))
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(label[linked]))], ["a", "b"])
+
+    packed = members.join(runs, "id").groupBy("band", "tiles", "tile").agg(
+        F.collect_list(F.struct("id", "runs")).alias("texts")
+    )
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other")
+    pairs = packed.select("band", "tile", "texts", other)
+    pairs = pairs.select("band", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "texts")
+    return pairs.groupBy("band", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of ids to verify from ``texts`` (id, bands)."""
+    """Pairs (a, b), a < b, of ids to verify from ``texts`` (id, bands): all of small groups, those with pivots of large ones."""
     rows = texts.select("id", F.explode("bands").alias("band"))
     groups = rows.groupBy("band").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min(
@@ -189,7 +285,8 @@ def find_near_duplicates(
         digests = [None if v is None else d for v, d in zip(values, digests, strict=True)]
         bands = band_values(found, weights).view(np.int64)
         rows = [row if len(runs) else row[:0] for row, runs in zip(bands, found, strict=True)]
-        return [pa.array(digests, pa.binary()), pa.array(rows, pa.list_(pa.int64()))]
+        sizes = pa.array([len(runs) for runs in found], pa.int32())
+        return [pa.array(digests, pa.binary()), pa.array(rows, pa.list_(pa.int64())), sizes]
 
     def list_runs(values: list[str | None]) -> list[pa.Array]:
         return [pa.array([runs.tobytes() for runs in shingles([v or "" for v in values])[0]], pa.binary())]
@@ -204,11 +301,17 @@ def find_near_duplicates(
             ]
             yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
-    signed = materialize(map_texts(texts, "text", sign, "digest binary, bands array<bigint>", keep_text=False))
+    signed = materialize(map_texts(texts, "text", sign, "digest binary, bands array<bigint>, size int", keep_text=False))
     equal = signed.where("digest IS NOT NULL").groupBy("digest")
-    equal = equal.agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n_copies"))
+    equal = equal.agg(
+        F.min("id").alias("id"),
+        F.first("bands").alias("bands"),
+        F.first("size").alias("size"),
+        F.count(F.lit(1)).alias("n_copies"),
+    )
     folded = materialize(equal)
-    pairs = candidate_pairs(folded.where("id IS NOT NULL").select("id", "bands"))
+    known = folded.where("id IS NOT NULL").select("id", "bands", "size")
+    pairs = candidate_pairs(known)
     runs = map_texts(texts.where("id IS NOT NULL"), "text", list_runs, "runs binary", keep_text=False)
     sides = pairs.join(runs.select(F.col("id").alias("a"), F.col("runs").alias("of_a")), "a")
     sides = sides.join(
@@ -217,6 +320,12 @@ def find_near_duplicates(
     kind = texts.schema["id"].dataType.simpleString()
     links = sides.mapInArrow(verify, f"a {kind}, b {kind}")
     groups = connected_components(links).withColumnRenamed("node", "id")
+    joined = known.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members = materialize(open_groups(joined))
+    if not members.isEmpty():
+        stars = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(stars.union(links_in_groups(members, runs, weights, threshold)))
+        groups = groups.withColumnRenamed("node", "id")
     found = folded.join(groups, "id", "left").select(
         "digest", "n_copies", F.coalesce("component", "id").alias("component_id")
     )

@@ -6,8 +6,11 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
+
 from salescope.llm.components import connected_components
-from salescope.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from salescope.llm.near_duplicates import COUNTERS, drop_near_duplicates, find_near_duplicates, near_pairs, shingles
+from salescope.llm.near_duplicates import similarity as similarity_of_runs
 from tests.llm.corpora import documents, odd_documents, prose
 
 
@@ -66,6 +69,36 @@ def test_large_family_and_shared_passage(spark):
     assert all(found[i] == {i} for i, _ in others)
 
 
+def variant(original: str, seed: int, changes: int = 4) -> str:
+    """The text with one word changed in each of ``changes`` equal stretches."""
+    generator, words = random.Random(seed), original.split()
+    for k in range(changes):
+        words[k * len(words) // changes + generator.randrange(5, len(words) // changes - 5)] = f"variant{seed}part{k}"
+    return " ".join(words)
+
+
+def test_variants_that_are_close_to_their_original_only(spark, monkeypatch):
+    original = prose(1, words=240)
+    variants = {i: variant(original, i) for i in range(200)}
+    pages = {1000 + i: variant(original, 1000 + i, 12) for i in range(50)}
+    assert similarity(original, variants[0]) > 0.8 > 0.75 > similarity(variants[0], variants[1])
+    docs = documents(spark, [*variants.items(), *pages.items(), (5000, original)], "doc_id long, text string")
+    for tile in (1024, 50):
+        monkeypatch.setattr("salescope.llm.near_duplicates.TILE", tile)
+        found = groups(find_near_duplicates(docs).collect())
+        assert found == {0: {*variants, 5000}} | {i: {i} for i in pages}
+
+
+def test_near_pairs_match_single_comparisons():
+    texts = [edited(prose(i % 3, words=90) + " again and again" * (i % 4), i % 5, i) for i in range(40)]
+    found, weights = shingles(texts)[0], np.linspace(1, 2, COUNTERS, dtype=np.float32)
+    expected = {(i, j) for i in range(40) for j in range(40) if similarity_of_runs(found[i], found[j], weights) >= 0.7}
+    x, y = near_pairs(found, found, weights, 0.7)
+    assert set(zip(x.tolist(), y.tolist(), strict=True)) == {(i, j) for i, j in expected if i != j}
+    x, y = near_pairs(found[:15], found[15:], weights, 0.7)
+    assert set(zip(x.tolist(), (y + 15).tolist(), strict=True)) == {(i, j) for i, j in expected if i < 15 <= j}
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark)
     found = find_near_duplicates(docs)
