@@ -44,25 +44,47 @@ def pair_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return pairs, starts
 
 
-def best_passage(pairs: np.ndarray, template: np.ndarray, threshold: float) -> tuple[float, int, int] | None:
-    """Dice coefficient, first and last word of the passage most like the template, if it reaches the threshold."""
-    size = len(template)
-    if 2 * len(pairs) < threshold * (len(pairs) + size):
-        return None
+def distinct_ahead(pairs: np.ndarray, known: np.ndarray, size: int) -> np.ndarray:
+    """For each position, how many different known pairs the next ``size`` positions hold."""
+    at = np.flatnonzero(known)
+    order = at[np.argsort(pairs[at], kind="stable")]
+    before = np.full(len(pairs), -1)
+    same = pairs[order[1:]] == pairs[order[:-1]]
+    before[order[1:][same]] = order[:-1][same]
+    # A pair counts for every start after its previous occurrence that reaches it.
+    change = np.bincount(np.maximum(before[at] + 1, np.maximum(at - size + 1, 0)), minlength=len(pairs) + 1)
+    return np.cumsum(change - np.bincount(at + 1, minlength=len(pairs) + 1))[:-1]
+
+
+def passages(pairs: np.ndarray, template: np.ndarray, threshold: float) -> list[tuple[int, float, int, int]]:
+    """Shared pairs, Dice coefficient, first and last word of all separate passages that reach the threshold."""
+    size, found, parts = len(template), [], [(0, len(pairs))]
     known = np.isin(pairs, template)
-    if 2 * known.sum() < threshold * size:
-        return None
-    running = np.concatenate([[0], np.cumsum(known)])
-    starts = np.flatnonzero(known)
-    held = running[np.minimum(starts + size, len(pairs))] - running[starts]
-    best = None
-    for start in starts[held == held.max()][:1]:
-        end = int(np.flatnonzero(known[: start + size])[-1]) + 1
-        passage = np.unique(pairs[start:end])
-        dice = 2 * np.isin(passage, template).sum() / (len(passage) + size)
-        if dice >= threshold:
-            best = float(dice), int(start), end
-    return best
+    least = threshold * size / (2 - threshold)
+    while parts:
+        low, high = parts.pop()
+        if high - low < least:
+            continue
+        own, own_known = pairs[low:high], known[low:high]
+        held = distinct_ahead(own, own_known, size)
+        starts = np.flatnonzero(own_known & (held >= least - 1e-9))
+        taken, hits = np.zeros(len(own), bool), []
+        for start in starts[np.argsort(-held[starts], kind="stable")]:
+            if taken[start]:
+                continue
+            end = int(start + np.flatnonzero(own_known[start : start + size])[-1]) + 1
+            if taken[start:end].any():
+                continue
+            dice = 2 * held[start] / (len(np.unique(own[start:end])) + size)
+            if dice >= threshold:
+                taken[start:end] = True
+                hits.append((int(held[start]), float(dice), low + int(start), low + end))
+        if hits:
+            found += hits
+            # What lies between may hold shorter passages, whose windows reached into these.
+            edges = [low, *(e for h in sorted(hits, key=lambda h: h[2]) for e in h[2:]), high]
+            parts += zip(edges[::2], edges[1::2], strict=True)
+    return found
 
 
 def scan_licenses(
@@ -75,18 +97,23 @@ def scan_licenses(
 
     Each entry of licenses has name, dice and the numbers of the passage's first
     and last word. Of templates that match overlapping words only the most
-    similar is listed, by name on a tie; of several passages like one template,
-    the best. Texts without a notice, and NULL, have NULL and an empty list.
+    similar is listed, by name on a tie; separate passages are listed each, the
+    most similar first. Texts without a notice, and NULL, have NULL and an empty list.
     """
     known = templates or TEMPLATES
     patterns = {name: np.unique(pair_hashes([value])[0][:-1]) for name, value in sorted(known.items())}
     every = np.unique(np.concatenate([*patterns.values()]))
 
     def matches(pairs: np.ndarray) -> list[dict]:
-        found = [(name, *hit) for name, pattern in patterns.items() if (hit := best_passage(pairs, pattern, threshold))]
-        kept: list[dict] = []
-        for name, dice, first, last in sorted(found, key=lambda f: (-f[1], f[0])):
-            if all(last < k["first_word"] or first > k["last_word"] for k in kept):
+        found = [
+            (name, *hit)
+            for name, pattern in patterns.items()
+            for hit in passages(pairs, pattern, threshold)
+        ]
+        taken, kept = np.zeros(len(pairs) + 1, bool), []
+        for name, _, dice, first, last in sorted(found, key=lambda f: (-f[2], f[0], f[3])):
+            if not taken[first : last + 1].any():
+                taken[first : last + 1] = True
                 kept.append({"name": name, "dice": dice, "first_word": first, "last_word": last})
         return kept
 

@@ -25,6 +25,15 @@ def test_changed_and_similar_notices(spark):
     ] == [["BSD"], ["Apache-2.0", "MIT"], [], []]
 
 
+def test_every_separate_passage_is_found(spark):
+    second = "This work is licensed under GNU General Public License, version 3"
+    joined = f"{TEMPLATES['GPL-2.0']}. {prose(1)} {second}. {prose(2)} {TEMPLATES['MIT']}. {TEMPLATES['MIT']}."
+    assert [sorted(f) for f in found(spark, joined, f"{second}. {TEMPLATES['GPL-3.0']}")] == [
+        ["GPL-2.0", "GPL-3.0", "MIT", "MIT"],
+        ["GPL-3.0", "GPL-3.0"],
+    ]
+
+
 def test_positions_and_best_name(spark):
     row = scan_licenses(
         documents(spark, [(1, "Before it: " + TEMPLATES["MIT"] + " and after")], "doc_id long, text string")
