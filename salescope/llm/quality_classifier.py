@@ -8,8 +8,9 @@ text must cause, never below zero. That needs the share of good documents among
 the unlabelled ones, which is estimated from how much rarer unlabelled documents
 are than trusted ones among those that look best.
 
-Training uses bounded samples; scoring reads every whole text once, in Arrow
-batches without a shuffle.
+Training uses bounded samples. The share of good documents is counted over all
+documents. That and scoring each read every whole text once, in Arrow batches
+without a shuffle.
 """
 
 from __future__ import annotations
@@ -104,47 +105,76 @@ def minimise(
     return w[:-1], float(w[-1])
 
 
-def estimated_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Share of good rows in ``mixed`` from scores of held-back rows.
+def score_cuts(good: np.ndarray) -> np.ndarray:
+    """Scores at which good and mixed rows are compared."""
+    return np.quantile(good, np.linspace(0.02, 0.9, 45))
+
+
+def estimated_prior(good: np.ndarray, mixed: np.ndarray, times: np.ndarray | None = None) -> float:
+    """Share of good rows in ``mixed`` from scores of held-back rows; each mixed score counts ``times``.
 
     Above a score that no bad row reaches, mixed rows are rarer than good ones
     by exactly that share, so the least ratio over all cuts estimates it. Each
     ratio gets an allowance for small counts.
     """
-    cuts = np.quantile(good, np.linspace(0.02, 0.9, 45))
+    times = np.ones(len(mixed)) if times is None else times
+    cuts = score_cuts(good)
     above_good = np.array([(good >= c).mean() for c in cuts])
-    above_mixed = np.array([(mixed >= c).mean() for c in cuts])
-    slack = np.sqrt(1 / len(good)) + np.sqrt(1 / len(mixed))
+    above_mixed = np.array([times[mixed >= c].sum() for c in cuts]) / times.sum()
+    slack = np.sqrt(1 / len(good)) + np.sqrt(1 / times.sum())
     best = np.argmin((above_mixed + slack) / above_good)
     return float(np.clip(above_mixed[best] / above_good[best], 0.05, 0.98))
 
 
-def cross_fitted_prior(good: np.ndarray, mixed: np.ndarray, splits: int = 3) -> float:
-    """The mean estimate over random halves, one half scored by a model of the other.
-
-    An allowance for the sample's size is added: a share set too high spares
-    good text, one set too low rejects some.
-    """
+def half_models(good: np.ndarray, mixed: np.ndarray, splits: int = 3) -> list[tuple[np.ndarray, float, np.ndarray]]:
+    """Weights and bias learned from random halves, and the scores of the good rows in the other half."""
     generator = np.random.default_rng(0)
     found = []
     for _ in range(splits):
-        halves = [[rows[part] for part in np.array_split(generator.permutation(len(rows)), 2)] for rows in (good, mixed)]
+        halves = [np.array_split(generator.permutation(len(rows)), 2) for rows in (good, mixed)]
         for learn, score in ((0, 1), (1, 0)):
-            w, b = minimise(halves[0][learn], halves[1][learn], 0.5, steps=150)
-            found.append(estimated_prior(halves[0][score] @ w + b, halves[1][score] @ w + b))
-    return min(float(np.mean(found)) + len(mixed) ** -0.5, 0.98)
+            w, b = minimise(good[halves[0][learn]], mixed[halves[1][learn]], 0.5, steps=150)
+            found.append((w, b, good[halves[0][score]] @ w + b))
+    return found
 
 
-def fit(good: np.ndarray, mixed: np.ndarray, prior: float | None = None) -> LinearModel:
-    """A model from feature rows of trusted and of unlabelled documents."""
-    rows = np.vstack([good, mixed])
-    mean, scale = rows.mean(0), rows.std(0) + np.float32(0.01)
-    rows -= mean
-    rows /= scale
-    good, mixed = rows[: len(good)], rows[len(good) :]
-    if prior is None:
-        prior = cross_fitted_prior(good, mixed)
-    return LinearModel(mean, scale, *minimise(good, mixed, prior), prior)
+def score_counts(
+    docs: DataFrame, text: str, models: list[tuple[np.ndarray, float, np.ndarray]], mean: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    """For each model (row), how many of all ``docs`` score below the first cut, from each cut to the next, and above."""
+    weights, bias = np.stack([w for w, _, _ in models], 1), np.array([b for _, b, _ in models], np.float32)
+    cuts = [score_cuts(good) for _, _, good in models]
+    width = len(cuts[0]) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(cuts), width), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                rows = features([t or "" for t in batch.column(0).slice(at, ROWS).to_pylist()])
+                scores = (rows - mean) / scale @ weights + bias
+                for own, edges, column in zip(total, cuts, scores.T, strict=True):
+                    own += np.bincount(np.searchsorted(edges, column, "right"), minlength=width)
+        yield pa.RecordBatch.from_pydict({"part": np.arange(total.size), "n": total.ravel()})
+
+    sums = docs.select(text).mapInArrow(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).collect()
+    return np.array([r.n for r in sorted(sums, key=lambda r: r.part)]).reshape(len(cuts), width)
+
+
+def counted_prior(
+    docs: DataFrame, text: str, good: np.ndarray, mixed: np.ndarray, mean: np.ndarray, scale: np.ndarray
+) -> float:
+    """The mean estimate over models of random halves, each from the scores of all ``docs``.
+
+    An allowance for the sample's size is added: a share set too high spares
+    good text, one set too low rejects some.
+    """
+    models = half_models(good, mixed)
+    counts = score_counts(docs, text, models, mean, scale)
+    found = [
+        estimated_prior(scores, np.append(-np.inf, score_cuts(scores)), times)
+        for (_, _, scores), times in zip(models, counts, strict=True)
+    ]
+    return min(float(np.mean(found)) + len(mixed) ** -0.5, 0.98)
 
 
 def sample_features(docs: DataFrame, ids: DataFrame, limit: int, doc_id: str, text: str) -> np.ndarray:
@@ -157,10 +187,16 @@ def sample_features(docs: DataFrame, ids: DataFrame, limit: int, doc_id: str, te
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 found = features([t or "" for t in batch.column(0).slice(at, ROWS).to_pylist()])
-                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in found], pa.binary())], ["row"])
-
-    found = rows.mapInArrow(measure, "row binary").limit(limit).collect()
-    return np.frombuffer(b"".join(r.row for r in found), np.float32).reshape(-1, WIDTH)
+                # Most shares are zero, so only the others travel.
+                places = [np.flatnonzero(r).astype(np.uint16) for r in found]
+                values = [r[p].tobytes() for r, p in zip(found, places, strict=True)]
+                yield pa.RecordBatch.from_pydict({"places": [p.tobytes() for p in places], "shares": values})
+
+    found = rows.mapInArrow(measure, "places binary, shares binary").limit(limit).collect()
+    out = np.zeros((len(found), WIDTH), np.float32)
+    for row, r in zip(out, found, strict=True):
+        row[np.frombuffer(r.places, np.uint16)] = np.frombuffer(r.shares, np.float32)
+    return out
 
 
 def train_quality_model(
@@ -168,14 +204,14 @@ def train_quality_model(
     trusted: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
-    sample: int = 2_000,
+    sample: int = 5_000,
     prior: float | None = None,
 ) -> LinearModel:
     """Learn from the documents whose id is in ``trusted`` and from unlabelled ones.
 
     ``sample`` bounds both groups; the unlabelled sample is drawn from all
-    documents. ``prior`` is the share of good documents among them, estimated
-    if not given. With fewer than two documents in either group nothing can be
+    documents. ``prior`` is the share of good documents among all, estimated
+    from all of them if not given. With fewer than two documents in either group nothing can be
     learned and every text scores 0.5.
     """
     good = sample_features(docs, trusted, sample, doc_id, text)
@@ -183,7 +219,16 @@ def train_quality_model(
     if min(len(good), len(mixed)) < 2:
         none = np.zeros(WIDTH, np.float32)
         return LinearModel(none, none + 1, none, 0.0, 0.5)
-    return fit(good, mixed, prior)
+    rows = np.vstack([good, mixed])
+    n_good = len(good)
+    del good, mixed
+    mean, scale = rows.mean(0), rows.std(0) + np.float32(0.01)
+    rows -= mean
+    rows /= scale
+    good, mixed = rows[:n_good], rows[n_good:]
+    if prior is None:
+        prior = counted_prior(docs, text, good, mixed, mean, scale)
+    return LinearModel(mean, scale, *minimise(good, mixed, prior), prior)
 
 
 def score_quality(docs: DataFrame, model: LinearModel, text: str = "text", keep_text: bool = True) -> DataFrame:

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 
-from salescope.llm.quality_classifier import estimated_prior, score_quality, train_quality_model
+from salescope.llm.quality_classifier import (
+    estimated_prior,
+    features,
+    half_models,
+    score_counts,
+    score_cuts,
+    score_quality,
+    train_quality_model,
+)
 from tests.llm.corpora import documents, junk, odd_documents, prose
 
 
@@ -30,6 +38,18 @@ def test_prior_of_known_mixtures():
         assert abs(estimated_prior(good, mixed) - share) < 0.08
 
 
+def test_share_of_good_text_is_counted_over_all_documents(spark):
+    texts = [junk(i) if i % 4 == 0 else prose(i) for i in range(600)]
+    rows = features(texts)
+    models = half_models(rows[1:80:2], rows[:80], splits=1)
+    docs = documents(spark, list(enumerate(texts)), "doc_id long, text string")
+    counts = score_counts(docs, "text", models, np.zeros_like(rows[0]), np.ones_like(rows[0]))
+    assert counts.sum(1).tolist() == [600, 600]
+    for (w, b, good), times in zip(models, counts, strict=True):
+        whole = estimated_prior(good, rows @ w + b)
+        assert abs(estimated_prior(good, np.append(-np.inf, score_cuts(good)), times) - whole) < 0.01
+
+
 def test_odd_documents_get_scores(spark):
     docs = odd_documents(spark)
     model = train_quality_model(docs, docs.select("doc_id"))
