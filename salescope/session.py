@@ -58,6 +58,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
+def stored(df: DataFrame, name: str = "tables") -> DataFrame:
+    """``df`` written as a table of its own in the shared folder, and read back.
+
+    Cuts lineage as :func:`materialize` does, but Spark also learns the table's
+    size, so it sends small ones to all tasks and joins large ones by a shuffle.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 _shipped: set[str] = set()
 
 
