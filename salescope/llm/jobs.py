@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from salescope.llm import (
     byte_bpe,
+    contamination,
     embedding_duplicates,
     language_id,
     license_scan,
+    merkle_manifest,
     near_duplicates,
+    phrases,
     quality_classifier,
     quality_rules,
     source_mixing,
@@ -109,3 +112,42 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc_archive.write_archives(pages, target, written_at="2025-01-01T00:00:00Z")
     records = warc_archive.resolve_revisits(warc_archive.read_archives(spark, target))
     return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def verify_document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the root of all, each seventh one after a change to its length column."""
+    changed = F.col("n_chars") + F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(1)).otherwise(F.lit(0))
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    digest = lambda n_chars: merkle_manifest.record_digest(*(n_chars if c == "n_chars" else F.col(c) for c in fields))
+    leaves = table(spark, folder, "documents").select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), digest(changed).alias("received")
+    )
+    proved = merkle_manifest.build_manifest(leaves, "leaf", "lang", ["doc_id"])
+    folded = proved.withColumn("folded_root", merkle_manifest.fold_proof(F.col("received"), F.col("proof")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(merkle_manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def mine_document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of two to four words of each language."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a passage of ten words of some benchmark item, and those items."""
+    found = contamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
