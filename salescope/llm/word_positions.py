@@ -11,14 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from salescope.llm.hashing import mix
 
 WORD, SPACE, BREAK = 0, 1, 2
 #: Bytes hashed at a time, so that the numbers kept for each byte stay few.
 BLOCK = 1 << 20
-#: Rows and characters of the texts that are handled together, about.
-ROWS, CHARACTERS = 4096, 1 << 22
+#: Rows and bytes of the texts that are handled together, about.
+ROWS, BYTES = 4096, 1 << 21
 
 _BYTE = np.random.default_rng(12).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -95,13 +96,13 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut into parts of few rows and characters; a very long text is a part of its own."""
+    """The batches cut into parts of few rows and bytes; a very long text is a part of its own."""
     for batch in batches:
-        sizes = np.array([len(t) if t is not None else 0 for t in batch.column(text).to_pylist()], np.int64)
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64)
         total, at = np.cumsum(sizes), 0
         while at < batch.num_rows:
             before = total[at - 1] if at else 0
-            upto = int(np.searchsorted(total, before + CHARACTERS, "right"))
+            upto = int(np.searchsorted(total, before + BYTES, "right"))
             upto = min(max(upto, at + 1), at + ROWS)
             yield batch.slice(at, upto - at)
             at = upto
