@@ -7,7 +7,7 @@ it to leave most rows where they are and to check the rest exactly.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bits for each member, and the most bits (32 MB) whatever the number of members.
@@ -35,3 +35,11 @@ def may_hold(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each of the unsigned hashes may be a member."""
     place = hashes >> np.uint64(64 - (len(found) * 64).bit_length() + 1)
     return (found[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def may_be_member(spark: SparkSession, found: np.ndarray, hashes: Column) -> Column:
+    """:func:`may_hold` as a column condition on long hashes; the filter is sent along as a single value."""
+    bits = spark.createDataFrame([(found.view(np.int64).tolist(),)], "bits array<long>").scalar()
+    place = F.shiftrightunsigned(hashes, 64 - (len(found) * 64).bit_length() + 1)
+    word = F.get(bits, F.shiftright(place, 6).cast("int"))
+    return word.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))) != 0

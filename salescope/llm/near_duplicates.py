@@ -13,11 +13,12 @@ What keeps this linear on hostile data:
 * Equal texts are folded into one representative first, however many there are.
 * Document frequencies live in a fixed table of hashed counters, summed over all
   documents. Rare runs share a counter's background, so they weigh alike.
-* A band value shared by many different texts is never expanded into rows of
-  pairs. Its texts are first compared with a few pivots of the group, other ones
-  in every band, which joins families of close copies. Where that leaves several
-  components, all texts of the group are compared in tiles, inside tasks that
-  return one link per text at most.
+* Only band values that several texts share are looked at, and only the word runs
+  of those texts are moved.
+* Texts that share a band value are first compared with two pivots of their group,
+  other ones in every band, which joins families of close copies. Where that leaves
+  several components, the rest is compared completely: small groups pair by pair,
+  large ones in tiles, inside tasks that return one link per text at most.
 """
 
 from __future__ import annotations
@@ -27,19 +28,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.batches import ROWS, map_texts
+from salescope.llm.bit_filter import bit_filter, may_be_member
 from salescope.llm.components import connected_components
 from salescope.llm.embedding_duplicates import smallest_linked
 from salescope.llm.hashing import mix, word_hashes
-from salescope.session import materialize
+from salescope.session import stored
 
 BANDS, DEPTH = 20, 4
 SHINGLE = 5
 COUNTERS = 1 << 17
-#: Groups of one band value up to this size are expanded into pairs.
+#: Groups of one band value up to this size are compared pair by pair.
 SMALL_GROUP = 16
 #: Texts and word runs in one tile of a larger group, about.
 TILE, TILE_RUNS = 1024, 1 << 20
@@ -206,12 +209,46 @@ def near_pairs(
     return np.nonzero(near)
 
 
-def open_groups(texts: DataFrame) -> DataFrame:
-    """Members (band, tiles, tile, id) of the large groups that hold texts of several components.
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """band, node, size and weight of the ``texts`` (node, bands, size, weight) for each band value that several hold."""
+    rows = texts.select(F.explode("bands").alias("band"), "node", "size", "weight")
+    several = stored(rows.groupBy("band").count().where("count > 1").select("band"), "near_duplicates")
+    known = bit_filter(several, "band", several.count())
+    passing = rows.where(may_be_member(texts.sparkSession, known, F.col("band")))
+    return stored(passing.join(several, "band"), "near_duplicates")
 
-    ``texts`` has id, bands, size (its number of runs) and component.
-    """
-    rows = texts.select("id", "size", "component", F.explode("bands").alias("band"))
+
+def can_be_near(threshold: float) -> Column:
+    """Whether the sizes or total weights of two texts (size and weight, other_size and other_weight) allow it."""
+    within = lambda x, y: F.least(x, y) >= F.greatest(x, y) * (threshold - 1e-6)
+    return within("size", "other_size") | within("weight", "other_weight")
+
+
+def pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b), a < b, of each text with the first and with a drawn text of every group."""
+    text = F.struct("node", "size", "weight")
+    groups = members.groupBy("band").agg(
+        F.min(text).alias("low"), F.min_by(text, F.xxhash64("node", "band")).alias("drawn")
+    )
+    pivots = stored(groups.select("band", F.explode(F.array("low", "drawn")).alias("other")), "near_duplicates")
+    pairs = members.join(pivots, "band").select(
+        "node", "size", "weight", F.col("other.size").alias("other_size"), F.col("other.weight").alias("other_weight"),
+        F.col("other.node").alias("other"),
+    )
+    return ordered_pairs(pairs.where(can_be_near(threshold)))
+
+
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    pairs = pairs.where("node <> other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    return pairs.distinct()
+
+
+def open_groups(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` with component and n, of the groups that hold texts of several components."""
+    found = components.withColumnRenamed("node", "_node")
+    rows = members.join(found, F.col("node") == F.col("_node"), "left").withColumn(
+        "component", F.coalesce("component", "node")
+    ).drop("_node")
     groups = rows.groupBy("band").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("size").alias("runs"),
@@ -219,65 +256,76 @@ def open_groups(texts: DataFrame) -> DataFrame:
         F.max("component").alias("high"),
     )
     tiles = F.ceil(F.greatest(F.col("n") / TILE, F.col("runs") / TILE_RUNS))
-    groups = groups.where((F.col("n") > SMALL_GROUP) & (F.col("low") < F.col("high"))).select("band", tiles.alias("tiles"))
-    return rows.join(groups, "band").select("band", "tiles", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), "id")
+    groups = groups.where("n > 2 AND low < high").select("band", "n", tiles.alias("tiles"))
+    return stored(rows.join(stored(groups, "near_duplicates"), "band"), "near_duplicates")
+
+
+def remaining_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b), a < b, of different components in the small groups of :func:`open_groups`."""
+    text = F.struct("node", "size", "weight", "component")
+    small = members.where(F.col("n") <= SMALL_GROUP).groupBy("band").agg(F.sort_array(F.collect_list(text)).alias("texts"))
+    each = small.select("texts", F.posexplode("texts").alias("at", "one"))
+    pairs = each.select("one", F.explode(F.slice("texts", F.col("at") + 2, F.lit(SMALL_GROUP))).alias("two"))
+    pairs = pairs.where("one.component <> two.component").select(
+        F.col("one.node").alias("node"),
+        F.col("two.node").alias("other"),
+        *(F.col(f"one.{c}").alias(c) for c in ("size", "weight")),
+        *(F.col(f"two.{c}").alias(f"other_{c}") for c in ("size", "weight")),
+    )
+    return ordered_pairs(pairs.where(can_be_near(threshold)))
+
+
+def links_of_pairs(pairs: DataFrame, runs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose :func:`similarity` is at least ``threshold``, from ``runs`` (node, runs)."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column(2), batch.column(3), strict=True)
+            near = [
+                similarity(
+                    *(np.frombuffer(z.as_buffer(), np.uint32) for z in pair), weights
+                ) >= threshold for pair in pairs
+            ]
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    sides = pairs.join(runs.select(F.col("node").alias("a"), F.col("runs").alias("of_a")), "a")
+    sides = sides.join(runs.select(F.col("node").alias("b"), F.col("runs").alias("of_b")), "b")
+    return sides.select("a", "b", "of_a", "of_b").mapInArrow(verify, "a binary, b binary")
 
 
 def links_in_groups(members: DataFrame, runs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """Links (a, b) that connect all near pairs of each group, from :func:`open_groups` and ``runs`` (id, runs)."""
-    kind = runs.schema["id"].dataType.simpleString()
+    """Links (a, b) that connect all near pairs of each large group of :func:`open_groups`.
+
+    A group's texts are dealt over its tiles, and every two tiles are compared in one task.
+    """
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = [tile for batch in batches for tile in batch.column("texts")]
-        ids = pa.concat_arrays([tile.values.field("id") for tile in pair])
-        found = [[np.frombuffer(r.as_buffer(), np.uint32) for r in tile.values.field("runs")] for tile in pair]
+        rows = pa.Table.from_batches(batches)
+        tiles = [rows.filter(pc.equal(rows["tile"], t)) for t in rows["tile"].unique().sort()]
+        if key[1] != key[2] and len(tiles) == 1:
+            return  # the other tile got no text
+        nodes = pa.concat_arrays([chunk for tile in tiles for chunk in tile["node"].chunks])
+        found = [[np.frombuffer(r.as_buffer(), np.uint32) for r in tile["runs"]] for tile in tiles]
         x, y = near_pairs(found[0], found[-1], weights, threshold)
-        label = smallest_linked(len(ids), x, y + (len(found[0]) if len(found) > 1 else 0))
-        linked = np.flatnonzero(label != np.arange(len(ids)))
-        yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(label[linked]))], ["a", "b"])
+        label = smallest_linked(len(nodes), x, y + (len(found[0]) if len(found) > 1 else 0))
+        linked = np.flatnonzero(label != np.arange(len(nodes)))
+        yield pa.RecordBatch.from_arrays(
+            [nodes.take(pa.array(linked)), nodes.take(pa.array(label[linked]))], ["a", "b"]
+        )
 
-    packed = members.join(runs, "id").groupBy("band", "tiles", "tile").agg(
-        F.collect_list(F.struct("id", "runs")).alias("texts")
-    )
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other")
-    pairs = packed.select("band", "tile", "texts", other)
-    pairs = pairs.select("band", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "texts")
-    return pairs.groupBy("band", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
-
-
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of ids to verify from ``texts`` (id, bands): all of small groups, those with pivots of large ones."""
-    rows = texts.select("id", F.explode("bands").alias("band"))
-    groups = rows.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min(
-            F.struct(F.xxhash64("id", "band").alias("h"), "id")
-        ).alias("drawn")
-    )
-    members = rows.join(groups.where("n > 1"), "band")
-    small = members.where(F.col("n") <= SMALL_GROUP).groupBy("band").agg(
-        F.sort_array(F.collect_list("id")).alias("ids")
+    tile = F.pmod(F.xxhash64("node"), "tiles").alias("tile")
+    places = members.where(F.col("n") > SMALL_GROUP).select("band", "node", tile, other)
+    return (
+        places.select("band", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "node")
+        .join(runs, "node")
+        .groupBy("band", "i", "j")
+        .applyInArrow(compare, "a binary, b binary")
     )
-    each = small.select("ids", F.posexplode("ids").alias("at", "a"))
-    complete = each.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.lit(SMALL_GROUP))).alias("b"))
-    large = members.where(F.col("n") > SMALL_GROUP)
-    spread = large.select("id", F.explode(F.array("low", "drawn.id")).alias("pivot")).where("id <> pivot")
-    return complete.union(spread.select(F.least("id", "pivot"), F.greatest("id", "pivot"))).distinct()
 
 
-def find_near_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8
-) -> DataFrame:
-    """One row per document: doc_id, component_id, n_copies and kept.
-
-    component_id is the smallest id among the documents reachable through texts
-    whose similarity is at least ``threshold``; that one is kept. n_copies
-    counts the documents with the same words in the same order, itself included.
-    Texts without words are duplicates only of equal texts, and a NULL text of
-    none. Rows with the same id and text are copies of each other. A row without
-    an id joins the group of its text, or stays alone with a NULL component and
-    is kept.
-    """
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+def text_groups(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each row of ``texts`` (id, text) as id, digest, component_id, n_copies and kept; see :func:`find_near_duplicates`."""
     weights = run_weights(texts, "text")
 
     def sign(values: list[str | None]) -> list[pa.Array]:
@@ -286,67 +334,93 @@ def find_near_duplicates(
         bands = band_values(found, weights).view(np.int64)
         rows = [row if len(runs) else row[:0] for row, runs in zip(bands, found, strict=True)]
         sizes = pa.array([len(runs) for runs in found], pa.int32())
-        return [pa.array(digests, pa.binary()), pa.array(rows, pa.list_(pa.int64())), sizes]
+        total = pa.array([weights[runs & np.uint32(COUNTERS - 1)].sum(dtype=np.float64) for runs in found], pa.float64())
+        return [pa.array(digests, pa.binary()), pa.array(rows, pa.list_(pa.int64())), sizes, total]
 
     def list_runs(values: list[str | None]) -> list[pa.Array]:
-        return [pa.array([runs.tobytes() for runs in shingles([v or "" for v in values])[0]], pa.binary())]
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch.column(2), batch.column(3), strict=True)
-            near = [
-                similarity(
-                    *(np.frombuffer(z.as_buffer(), np.uint32) for z in pair), weights
-                ) >= threshold for pair in pairs
-            ]
-            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+        found, digests = shingles([v or "" for v in values])
+        return [pa.array(digests, pa.binary()), pa.array([runs.tobytes() for runs in found], pa.binary())]
 
-    signed = materialize(map_texts(texts, "text", sign, "digest binary, bands array<bigint>, size int", keep_text=False))
-    equal = signed.where("digest IS NOT NULL").groupBy("digest")
-    equal = equal.agg(
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    columns = "digest binary, bands array<bigint>, size int, weight double"
+    signed = stored(map_texts(keyed, "text", sign, columns, keep_text=False), "near_duplicates")
+    equal = signed.where("digest IS NOT NULL").groupBy(F.col("digest").alias("node")).agg(
         F.min("id").alias("id"),
-        F.first("bands").alias("bands"),
-        F.first("size").alias("size"),
+        F.first(F.struct("bands", "size", "weight", "key")).alias("one"),
         F.count(F.lit(1)).alias("n_copies"),
     )
-    folded = materialize(equal)
-    known = folded.where("id IS NOT NULL").select("id", "bands", "size")
-    pairs = candidate_pairs(known)
-    runs = map_texts(texts.where("id IS NOT NULL"), "text", list_runs, "runs binary", keep_text=False)
-    sides = pairs.join(runs.select(F.col("id").alias("a"), F.col("runs").alias("of_a")), "a")
-    sides = sides.join(
-        runs.select(F.col("id").alias("b"), F.col("runs").alias("of_b")), "b"
-    ).select("a", "b", "of_a", "of_b")
-    kind = texts.schema["id"].dataType.simpleString()
-    links = sides.mapInArrow(verify, f"a {kind}, b {kind}")
-    groups = connected_components(links).withColumnRenamed("node", "id")
-    joined = known.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    members = materialize(open_groups(joined))
-    if not members.isEmpty():
-        stars = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(stars.union(links_in_groups(members, runs, weights, threshold)))
-        groups = groups.withColumnRenamed("node", "id")
-    found = folded.join(groups, "id", "left").select(
-        "digest", "n_copies", F.coalesce("component", "id").alias("component_id")
+    folded = stored(equal.select("node", "id", "n_copies", "one.*"), "near_duplicates")
+    members = shared_bands(folded.where("id IS NOT NULL"))
+
+    # Word runs of one copy of each text that shares a band value; others that pass the filter are dropped later.
+    sharing = stored(
+        members.select("node").distinct().join(folded, "node").select("node", "key"), "near_duplicates"
     )
-    component = F.coalesce("component_id", "doc_id")
-    return (
-        signed.select("digest", F.col("id").alias("doc_id"))
-        .join(found, "digest", "left")
-        .select(
-            "doc_id",
-            component.alias("component_id"),
-            F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
-            F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"),
-        )
+    passing = may_be_member(texts.sparkSession, bit_filter(sharing, "key", sharing.count()), F.col("key"))
+    runs = map_texts(keyed.where(passing), "text", list_runs, "node binary, runs binary", keep_text=False)
+    runs = runs.join(sharing.withColumnRenamed("key", "_key"), "node").where("key = _key")
+    runs = stored(runs.select("node", "runs").groupBy("node").agg(F.first("runs").alias("runs")), "near_duplicates")
+
+    links = links_of_pairs(pivot_pairs(members, threshold), runs, weights, threshold)
+    groups = connected_components(links)
+    rest = open_groups(members, groups)
+    if not rest.isEmpty():
+        found = links_of_pairs(remaining_pairs(rest, threshold), runs, weights, threshold)
+        found = found.union(links_in_groups(rest, runs, weights, threshold))
+        groups = connected_components(groups.toDF("a", "b").union(found))
+    joined = folded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    first = joined.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("first"))
+    found = joined.join(stored(first, "near_duplicates"), "component").select(
+        F.col("node").alias("digest"),
+        "n_copies",
+        F.col("first.id").alias("component_id"),
+        F.col("first.node").alias("kept_text"),
+    )
+    component = F.coalesce("component_id", "id")
+    same_text = F.coalesce(F.col("digest") == F.col("kept_text"), F.lit(True))
+    return signed.select("digest", "id", "key").join(stored(found, "near_duplicates"), "digest", "left").select(
+        "id",
+        "key",
+        component.alias("component_id"),
+        F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
+        F.coalesce((F.col("id") == component) & same_text, component.isNull()).alias("kept"),
     )
 
 
+def find_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8
+) -> DataFrame:
+    """One row per document: doc_id, component_id, n_copies and kept.
+
+    component_id is the smallest id among the documents reachable through texts
+    whose similarity is at least ``threshold``; that one is kept. n_copies
+    counts the documents with the same words in the same order, itself included.
+    Texts without words are duplicates only of equal texts, and a NULL text of
+    none. Rows with the same id and text are copies of each other; different texts
+    with one id are told apart. A row without an id joins the group of its text, or
+    stays alone with a NULL component and is kept.
+    """
+    found = text_groups(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), threshold)
+    return found.select(F.col("id").alias("doc_id"), "component_id", "n_copies", "kept")
+
+
 def drop_near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`find_near_duplicates` keeps, one for each group."""
-    found = find_near_duplicates(docs, doc_id, text, threshold)
-    kept = found.where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_kept")).distinct()
-    one = docs.join(kept, docs[doc_id] == kept["_kept"], "left_semi").dropDuplicates([doc_id])
-    return one.unionByName(docs.where(F.col(doc_id).isNull()))
+    """The rows of ``docs`` that :func:`find_near_duplicates` keeps, one for each group, and all rows without an id.
+
+    Only rows that may be dropped are moved; the others stay where they are read.
+    """
+    found = text_groups(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), threshold)
+    rows = found.where("id IS NOT NULL").groupBy("id", "key").agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")
+    )
+    listed = stored(
+        rows.where("NOT kept OR n > 1").withColumn("row_hash", F.xxhash64("id", "key")), "near_duplicates"
+    )
+    suspects = bit_filter(listed, "row_hash", listed.count())
+    whole = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("key"))
+    suspect = F.col("id").isNotNull() & may_be_member(docs.sparkSession, suspects, F.xxhash64("id", "key"))
+    moved = whole.where(suspect).join(listed.select("id", "key", "kept"), ["id", "key"], "left")
+    moved = moved.where("coalesce(kept, true)").dropDuplicates(["id", "key"])
+    return whole.where(~suspect).select("row.*").union(moved.select("row.*"))
