@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
-from salescope.session import materialize
+from salescope.session import materialize, stored
 
 TILE = 4096
 BLOCK = 1024
@@ -122,24 +122,24 @@ def find_duplicate_vectors(
 
     n_links counts the other vectors whose cosine reaches ``threshold``.
     component_id is the smallest id reachable by such links, itself included,
-    and that vector is kept. Vectors without a direction (see :func:`usable`),
-    without an id, or of another length than most have no links. The rotation
-    is fitted on at most ``sample`` vectors.
+    and that vector is kept. Vectors without a direction (see :func:`usable`) or
+    without an id have no links, and vectors of different lengths none with each
+    other. The rotation is fitted on at most ``sample`` vectors of the most common
+    length; those of other lengths are compared as they are.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     rows = rows.withColumn("vector", F.when(usable(F.col("vector")) & F.col("vec_id").isNotNull(), F.col("vector")))
-    common = rows.where("vector IS NOT NULL").groupBy(
-        F.size("vector").alias("width")
-    ).count().orderBy(F.desc("count"), "width").first()
-    width = common.width if common else 0
-    rows = rows.withColumn("vector", F.when(F.size("vector") == width, F.col("vector")))
-    distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(
-        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")
+    distinct = materialize(
+        rows.where("vector IS NOT NULL").groupBy("vector").agg(
+            F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")
+        )
     )
-    distinct = materialize(distinct)
-    tiles = -(-distinct.count() // TILE)
+    widths = stored(distinct.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n")), "vectors")
+    tiles = F.ceil(F.col("n") / TILE).alias("tiles")
+    common = widths.orderBy(F.desc("n"), "width").first()
+    width = common.width if common else 0
 
-    drawn = distinct.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").collect()
+    drawn = distinct.where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").collect()
     units = np.array([r.vector for r in drawn]).reshape(-1, max(width, 1))
     units = units / np.abs(units).max(1, keepdims=True, initial=1e-300)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
@@ -151,7 +151,7 @@ def find_duplicate_vectors(
         parts = [table["id"].to_numpy().astype(np.int64), table["copies"].to_numpy(), flat]
         yield pa.RecordBatch.from_pydict(
             {
-                "tile": [key[0].as_py()],
+                **{n: [k.as_py()] for n, k in zip(("width", "tiles", "tile"), key, strict=True)},
                 **{n: [p.tobytes()] for n, p in zip(("ids", "copies", "flat"), parts, strict=True)},
             }
         )
@@ -160,16 +160,19 @@ def find_duplicate_vectors(
         pair = []
         for row in (r for batch in batches for r in batch.select(["ids", "copies", "flat"]).to_pylist()):
             ids, copies = (np.frombuffer(row[n], np.int64) for n in ("ids", "copies"))
-            pair.append(Tile(ids, copies, np.frombuffer(row["flat"], np.float64).reshape(len(ids), -1), rotation))
-        yield compare(pair[0], pair[-1], threshold)
-
-    tile = F.pmod(F.xxhash64("id"), F.lit(max(tiles, 1))).alias("tile")
-    packed = distinct.select(tile, "id", "copies", "vector").groupBy("tile").applyInArrow(
-        pack, "tile long, ids binary, copies binary, flat binary"
+            own = np.frombuffer(row["flat"], np.float64).reshape(len(ids), -1)
+            pair.append(Tile(ids, copies, own, rotation if own.shape[1] == width else np.eye(own.shape[1])))
+        if key[1] == key[2] or len(pair) == 2:  # else the other tile got no vector
+            yield compare(pair[0], pair[-1], threshold)
+
+    placed = distinct.withColumn("width", F.size("vector")).join(widths, "width").select("*", tiles)
+    tile = F.pmod(F.xxhash64("id"), "tiles").alias("tile")
+    packed = placed.select("width", "tiles", tile, "id", "copies", "vector").groupBy("width", "tiles", "tile").applyInArrow(
+        pack, "width long, tiles long, tile long, ids binary, copies binary, flat binary"
     )
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(tiles - 1, 0)).cast("long"))).alias("other")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other")
     pairs = packed.select("*", other).groupBy(
-        F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")
+        "width", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")
     )
     found = materialize(pairs.applyInArrow(compare_pair, "id long, links long, low long"))
 

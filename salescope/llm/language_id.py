@@ -15,7 +15,6 @@ once in Arrow batches without a shuffle.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,11 +29,12 @@ from salescope.session import materialize
 ORDER = 3
 #: Texts are joined with this many line ends, so each starts after the same context.
 GAP = b"\n" * ORDER
-LETTER = re.compile(r"[^\W\d_]")
 #: Byte positions scored at a time.
 POSITIONS = 1 << 19
-#: Four-byte strings kept for each language.
-MAX_GRAMS = 1 << 16
+#: Four-byte strings kept for each language, and for all together.
+MAX_GRAMS, ALL_GRAMS = 1 << 16, 1 << 22
+#: Contexts kept for all languages together, at 4 kB each.
+ALL_CONTEXTS = 1 << 15
 #: Language names up to this number are sent to all tasks; more are joined by a shuffle.
 MOST_BROADCAST = 10_000
 
@@ -113,19 +113,27 @@ def with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 2_000, max_contexts: int = 2_048
+    labelled: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    doc_id: str = "doc_id",
+    sample: int = 2_000,
+    max_contexts: int = 2_048,
 ) -> dict[str, ContextTree]:
     """A context tree for each language among ``labelled`` texts.
 
-    About ``sample`` texts of each language are read, chosen by a hash of the
-    text. Rows whose text or language is NULL teach nothing.
+    About ``sample`` texts of each language are read, chosen by a hash of the id
+    and text. Rows whose text or language is NULL teach nothing. With very many
+    languages each keeps fewer contexts, so that all models together stay small.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(doc_id).alias("id"))
+    known = known.dropna(subset=["text", "lang"])
     shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
     shares = materialize(shares)
-    if shares.count() <= MOST_BROADCAST:
+    languages = max(shares.count(), 1)
+    if languages <= MOST_BROADCAST:
         shares = F.broadcast(shares)  # else Spark would move all texts before it knows how small this side is
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
+    draw = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) / F.lit(1 << 20)
     chosen = known.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +152,9 @@ def learn_languages(
         count, "lang string, code long, n long"
     ).groupBy("lang", "code").agg(F.sum("n").alias("n"))
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
-    grams = grams.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= MAX_GRAMS).toPandas()
+    most = min(MAX_GRAMS, max(ALL_GRAMS // languages, 1))
+    grams = grams.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= most).toPandas()
+    max_contexts = min(max_contexts, max(ALL_CONTEXTS // languages, 1))
     return {
         name: ContextTree.of(rows["code"].to_numpy(np.uint32), rows["n"].to_numpy(), max_contexts)
         for name, rows in grams.groupby("lang", sort=True)
@@ -181,7 +191,7 @@ def identify_languages(
         bits = bits_of_texts([t or "" for t in texts], models)
         best = bits.argmin(1)
         odds = 1 / np.exp2(np.clip(bits.min(1, keepdims=True) - bits, -1000, 0)).sum(1)
-        known = np.array([t is not None and LETTER.search(t) is not None for t in texts], bool)
+        known = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         return [
             pa.array([names[b] if k else "und" for b, k in zip(best, known, strict=True)]),
             pa.array(np.where(known, odds, 0.0)),

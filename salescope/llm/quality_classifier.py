@@ -8,9 +8,11 @@ text must cause, never below zero. That needs the share of good documents among
 the unlabelled ones, which is estimated from how much rarer unlabelled documents
 are than trusted ones among those that look best.
 
-Training uses bounded samples. The share of good documents is counted over all
-documents. That and scoring each read every whole text once, in Arrow batches
-without a shuffle.
+Training starts from bounded samples. The share of good documents is counted over
+all documents. The slope of the unlabelled text's risk is summed over all of them
+too, and corrects the sample's own (Jordan et al., 2019), so that rare kinds of junk
+count as often as they occur. Each such pass, and scoring, reads every whole text
+once, in Arrow batches without a shuffle of texts.
 """
 
 from __future__ import annotations
@@ -42,6 +44,10 @@ CLASSES = byte_classes()
 KINDS = int(CLASSES.max()) + 1
 REPETITION = 5
 WIDTH = KINDS * KINDS + REPETITION
+#: Parts of one that sums over all documents are counted in.
+FRACTIONS = 1 << 20
+#: How often the slope over all documents corrects the sample's.
+ROUNDS = 2
 
 
 def repetition(text: str) -> list[float]:
@@ -84,10 +90,20 @@ class LinearModel:
 
 
 def minimise(
-    good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, decay: float = 1e-2
+    good: np.ndarray,
+    mixed: np.ndarray,
+    prior: float,
+    steps: int = 400,
+    decay: float = 1e-2,
+    start: np.ndarray | None = None,
+    shift: np.ndarray | None = None,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias with the least non-negative risk under the logistic loss, by Adam."""
+    """Weights and bias with the least non-negative risk under the logistic loss, by Adam.
+
+    ``shift`` is added to the slope of the risk of ``mixed``.
+    """
     w, m, v = (np.zeros(good.shape[1] + 1, np.float32) for _ in range(3))
+    w = w if start is None else start.astype(np.float32)
     for step in range(1, steps + 1):
         z_good, z_mixed = (np.clip(rows @ w[:-1] + w[-1], -30, 30) for rows in (good, mixed))
         p_good, p_mixed = (1 / (1 + np.exp(-z)) for z in (z_good, z_mixed))
@@ -95,7 +111,7 @@ def minimise(
         slopes = [(prior * (p_good - 1) / len(good), good)]
         if excess > 0:
             slopes += [(-prior * p_good / len(good), good), (p_mixed / len(mixed), mixed)]
-        gradient = decay * w
+        gradient = decay * w if shift is None or excess <= 0 else decay * w + shift
         for slope, rows in slopes:
             gradient[:-1] += slope @ rows
             gradient[-1] += slope.sum()
@@ -177,6 +193,36 @@ def counted_prior(
     return min(float(np.mean(found)) + len(mixed) ** -0.5, 0.98)
 
 
+def slope_over_all(
+    docs: DataFrame, text: str, w: np.ndarray, mean: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    """The slope of the mean loss of calling a document bad, over all ``docs``, at the weights and bias ``w``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(len(w)), 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                rows = (features([t or "" for t in batch.column(0).slice(at, ROWS).to_pylist()]) - mean) / scale
+                p = 1 / (1 + np.exp(-np.clip(rows @ w[:-1] + w[-1], -30, 30)))
+                total += np.append(p @ rows, p.sum())
+                n += len(rows)
+        # Whole numbers have the same sum in any order.
+        sums = np.append(np.rint(total * FRACTIONS), n).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"part": np.arange(len(sums)), "total": sums})
+
+    sums = docs.select(text).mapInArrow(add, "part long, total long").groupBy("part").agg(
+        F.sum(F.col("total").cast("decimal(38)")).alias("total")
+    ).collect()
+    found = np.array([float(r.total) for r in sorted(sums, key=lambda r: r.part)])
+    return found[:-1] / FRACTIONS / max(found[-1], 1)
+
+
+def slope_of_sample(mixed: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """What :func:`slope_over_all` is for the sampled feature rows."""
+    p = 1 / (1 + np.exp(-np.clip(mixed @ w[:-1] + w[-1], -30, 30)))
+    return np.append(p @ mixed, p.sum()) / len(mixed)
+
+
 def sample_features(docs: DataFrame, ids: DataFrame, limit: int, doc_id: str, text: str) -> np.ndarray:
     """Feature rows of the documents in ``ids``, at most ``limit`` ids chosen by a hash."""
     chosen = ids.select(F.col(doc_id).alias("_chosen")).where("_chosen IS NOT NULL").distinct()
@@ -209,9 +255,10 @@ def train_quality_model(
 ) -> LinearModel:
     """Learn from the documents whose id is in ``trusted`` and from unlabelled ones.
 
-    ``sample`` bounds both groups; the unlabelled sample is drawn from all
-    documents. ``prior`` is the share of good documents among all, estimated
-    from all of them if not given. With fewer than two documents in either group nothing can be
+    ``sample`` bounds the trusted documents, and the unlabelled ones that training
+    starts from; it is then corrected with all of them. ``prior`` is the share of
+    good documents among all, estimated from all of them if not given. Repeated
+    rows each count. With fewer than two documents in either group nothing can be
     learned and every text scores 0.5.
     """
     good = sample_features(docs, trusted, sample, doc_id, text)
@@ -228,7 +275,11 @@ def train_quality_model(
     good, mixed = rows[:n_good], rows[n_good:]
     if prior is None:
         prior = counted_prior(docs, text, good, mixed, mean, scale)
-    return LinearModel(mean, scale, *minimise(good, mixed, prior), prior)
+    w = np.append(*minimise(good, mixed, prior))
+    for _ in range(ROUNDS):
+        shift = slope_over_all(docs, text, w, mean, scale) - slope_of_sample(mixed, w)
+        w = np.append(*minimise(good, mixed, prior, steps=150, start=w, shift=shift.astype(np.float32)))
+    return LinearModel(mean, scale, w[:-1].astype(np.float32), float(w[-1]), prior)
 
 
 def score_quality(docs: DataFrame, model: LinearModel, text: str = "text", keep_text: bool = True) -> DataFrame:

@@ -19,10 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.words import let, words
+from salescope.session import stored
 
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 8
+#: Ids of trusted documents up to this number are sent to all tasks.
+MOST_BROADCAST = 1_000_000
 
 
 def repeated_words(word_list: Column, window: int = WINDOW) -> Column:
@@ -96,20 +99,20 @@ def trusted_ratio_model(
     text: str = "text",
     buckets: int = 1 << 16,
     smoothing: float = 50.0,
-    max_trusted: int = 50_000,
 ) -> DataFrame:
     """One row, column ``ratios``: the log ratio of trusted to raw frequency for each bucket.
 
-    Raw counts cover every document. Trusted counts cover the documents whose
-    id is in ``trusted``, at most ``max_trusted`` of them (chosen by a hash of
-    the id), which bounds the broadcast. Raw counts are scaled to the trusted
+    Raw counts cover every document, trusted counts all documents whose id is in
+    ``trusted``. Raw counts are scaled to the trusted
     total and both get ``smoothing`` added, so rare buckets stay near zero.
     Without trusted documents all ratios are zero.
     """
     ids = trusted.select(F.col(doc_id).alias("_trusted")).where("_trusted IS NOT NULL").distinct()
-    ids = ids.orderBy(F.xxhash64("_trusted"), "_trusted").limit(max_trusted)
+    ids = stored(ids, "trusted_ids")
+    if ids.count() <= MOST_BROADCAST:
+        ids = F.broadcast(ids)  # more are joined by a shuffle, with the same result
     marked = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
-        F.broadcast(ids), F.col("_id") == F.col("_trusted"), "left"
+        ids, F.col("_id") == F.col("_trusted"), "left"
     )
     grams = marked.select(
         F.col("_trusted").isNotNull().cast("long").alias("t"), F.explode(

@@ -99,7 +99,8 @@ def with_copies(
     at = F.col("_end._offset") + F.coalesce(F.sum("_size").over(in_slice), F.lit(0))
     ordered = placed.where(last).withColumn("_chosen", at + F.col("_size") / 2 < F.col("_rest"))
     whole = placed.where(~last).withColumn("_chosen", F.coalesce(F.col("_slice") < F.col("_end._slice"), F.lit(True)))
-    return whole.unionByName(ordered).withColumn("_copies", F.col("_epochs") + F.col("_chosen").cast("int"))
+    part = F.when(F.col("_chosen") & (F.col("_size") > 0), F.lit(1)).otherwise(F.lit(0))
+    return whole.unionByName(ordered).withColumn("_copies", F.col("_epochs") + part)
 
 
 def mix_sources(

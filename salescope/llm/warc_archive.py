@@ -18,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.bit_filter import bit_filter, may_be_member
+from salescope.session import stored
+
 END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.IGNORECASE)
@@ -39,25 +42,33 @@ def mark_revisits(records: DataFrame, min_payload: int = 0) -> DataFrame:
     """``records`` (id, payload, ...) with payload_bytes, payload_digest and refers_to.
 
     Among equal payloads of at least ``min_payload`` bytes the largest id is the
-    response, and refers_to of the others names it. It is NULL for responses.
+    response, and refers_to of the others names it. It is NULL for responses. Records
+    without an id refer to others, but none refers to them.
+
+    Only ids and digests are shuffled to find the revisits. Payloads stay where they
+    are, but for those that a filter of the revisits' digests lets pass.
     """
     payload = F.encode(F.coalesce("payload", F.lit("")), "UTF-8")
     digested = records.withColumns(
         {"payload_bytes": F.length(payload).cast("long"), "payload_digest": base32_sha1(payload)}
     )
     large = digested.where(F.col("payload_bytes") >= min_payload)
-    originals = large.groupBy("payload_digest").agg(
-        F.max("id").alias("_last"), F.count(F.lit(1)).alias("_n")
-    ).where("_n > 1").drop("_n")
-    joined = digested.join(originals, "payload_digest", "left")
-    repeats = (F.col("payload_bytes") >= min_payload) & (F.col("id") != F.col("_last"))
-    return joined.withColumn("refers_to", F.when(repeats, F.col("_last"))).drop("_last")
+    originals = large.groupBy("payload_digest").agg(F.max("id").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    originals = originals.where("_n > 1 AND _last IS NOT NULL").select("payload_digest", "_last")
+    originals = stored(originals.withColumn("_hash", F.xxhash64("payload_digest")), "revisits")
+    known = bit_filter(originals, "_hash", originals.count())
+    repeated = may_be_member(records.sparkSession, known, F.xxhash64("payload_digest"))
+    joined = digested.where(repeated).join(originals.drop("_hash"), "payload_digest", "left")
+    repeats = (F.col("payload_bytes") >= min_payload) & ~F.col("id").eqNullSafe(F.col("_last"))
+    marked = joined.withColumn("refers_to", F.when(repeats, F.col("_last"))).drop("_last")
+    kind = marked.schema["refers_to"].dataType
+    return marked.unionByName(digested.where(~repeated).withColumn("refers_to", F.lit(None).cast(kind)))
 
 
 def record_text(written_at: str) -> Column:
     """A whole WARC record but for its two closing line ends, from the columns of :func:`mark_revisits` and url."""
     revisit = F.col("refers_to").isNotNull()
-    urn = lambda c: F.concat(F.lit("<urn:record:"), c.cast("string"), F.lit(">"))
+    urn = lambda c: F.concat(F.lit("<urn:record:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     lines = lambda *parts: F.concat_ws(END, *parts)
     http = lines(
         F.lit("HTTP/1.1 200 OK"),
@@ -89,7 +100,8 @@ def write_archives(
 ) -> None:
     """Write one record for each row of ``pages`` (id, url, payload) as gzipped archives into a new folder.
 
-    A NULL payload is written as an empty one. Ids must be unique and not NULL.
+    A NULL payload is written as an empty one and a NULL id as an empty name.
+    Repeated ids give records of the same name.
     """
     records = mark_revisits(pages.select("id", "url", "payload"), min_payload)
     text = records.select(record_text(written_at).alias("value"))
@@ -135,7 +147,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "url", "record_type", "payload_digest", "refers_to", "payload"]
-        bare = lambda value: int(value.removeprefix("<urn:record:").removesuffix(">")) if value else None
+        bare = lambda value: int(found) if (found := (value or "")[len("<urn:record:") : -1]) else None
         rows = []
         schema = pa.schema(
             [
@@ -177,11 +189,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """``records`` without payload but with payload_bytes, which a revisit takes from the response it refers to.
 
-    A revisit whose response isn't in the archives has NULL.
+    A revisit whose response isn't in the archives has NULL. Where several responses
+    have the same id, a revisit belongs to one with its own digest.
     """
-    measured = records.withColumn("_own", F.length("payload").cast("long")).drop("payload")
-    responses = measured.where("record_type = 'response'").select(
-        F.col("id").alias("_response"), F.col("_own").alias("_its")
-    )
-    joined = measured.join(responses, F.col("refers_to") == F.col("_response"), "left")
-    return joined.withColumn("payload_bytes", F.coalesce("_own", "_its")).drop("_own", "_its", "_response")
+    measured = stored(records.withColumn("_own", F.length("payload").cast("long")).drop("payload"), "revisits")
+    responses = measured.where("record_type = 'response'").groupBy(
+        F.col("id").alias("refers_to"), "payload_digest"
+    ).agg(F.max("_own").alias("_its"))
+    referred = measured.where("record_type = 'revisit'").select("refers_to", "payload_digest").distinct()
+    needed = stored(responses.join(referred, ["refers_to", "payload_digest"]), "revisits")
+    joined = measured.join(needed, ["refers_to", "payload_digest"], "left")
+    return joined.withColumn("payload_bytes", F.coalesce("_own", "_its")).drop("_own", "_its")

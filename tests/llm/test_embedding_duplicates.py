@@ -72,3 +72,10 @@ def test_vectors_without_a_direction(spark):
     assert sorted(found, key=str) == sorted([*alone, (7, 2, 7), (8, 2, 7), (8, 2, 7)], key=str)
     assert find_duplicate_vectors(frame.limit(0)).count() == 0
     assert find_duplicate_vectors(frame.limit(1)).count() == 1
+
+
+def test_vectors_of_different_lengths(spark):
+    short, long = ([[1.0, 0.01 * i] for i in range(4)], [[1.0, 0.0, 0.01 * i] for i in range(3)])
+    frame = spark.createDataFrame(list(enumerate(short + long)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in find_duplicate_vectors(frame).collect()}
+    assert found == {i: (3, 0) for i in range(4)} | {i: (2, 4) for i in range(4, 7)}

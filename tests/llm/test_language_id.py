@@ -58,3 +58,16 @@ def test_texts_without_letters_or_languages(spark):
     assert found[None] == ("und", 0.0)
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(docs)).collect()} == {"und"}
     assert identify_languages(docs.limit(0), trees).count() == 0
+
+
+def test_equal_texts_do_not_hide_a_language(spark):
+    names = [f"l{i}" for i in range(6)]
+    rows = [(i, f"{name} {prose(1)}", name, None) for name in names for i in range(600)]
+    assert list(learn_languages(documents(spark, rows), sample=100)) == names
+
+
+def test_only_letters_make_a_language(spark):
+    trees = learn_languages(documents(spark, [(1, prose(1), "en", None), (2, prose(2, "de"), "de", None)]))
+    texts = ["½ ² 12", "Ⅷ ①", "_", "ª", "漢", "12 a"]
+    found = identify_languages(documents(spark, list(enumerate(texts)), "doc_id long, text string"), trees)
+    assert [r.lang_pred == "und" for r in found.orderBy("doc_id").collect()] == [True, True, True, False, False, False]

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 
-from salescope.llm.quality_rules import apply_quality_rules
+import pytest
+
+from salescope.llm import quality_rules
+from salescope.llm.quality_rules import apply_quality_rules, trusted_ratio_model
 from tests.llm.corpora import documents, junk, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,3 +60,15 @@ def test_keeps_text_like_the_trusted_and_drops_spoilt_text(spark):
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert apply_quality_rules(docs, docs).count() == 0
+
+
+def test_all_trusted_documents_count_however_they_are_joined(spark, monkeypatch):
+    docs = documents(spark, [(i, "good words" if i % 2 else "bad news", "en", None) for i in range(3_000)])
+    trusted = docs.where("doc_id % 2 = 1")
+    models = []
+    for most in (1_000_000, 10):
+        monkeypatch.setattr(quality_rules, "MOST_BROADCAST", most)
+        models.append(trusted_ratio_model(docs, trusted, smoothing=1.0).first().ratios)
+    assert models[0] == models[1]
+    # 4,500 trusted n-grams of 9,000: a word of all trusted documents has 1,500 and 1,500 halved counts
+    assert max(models[0]) == pytest.approx(math.log(1501 / 751))

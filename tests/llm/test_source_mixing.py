@@ -67,3 +67,13 @@ def test_mixed_documents_repeat_whole_rows(spark):
 def test_empty_table(spark):
     assert mix_sources(documents(spark, [])).count() == 0
     assert mixed_documents(documents(spark, [])).count() == 0
+
+
+def test_documents_without_words_follow_complete_epochs_only(spark):
+    rows = [(i, prose(i, words=30), "en", "big") for i in range(60)]
+    rows += [(100, prose(100, words=12), "en", "small"), (101, "", "en", "small"), (102, None, "en", "small")]
+    rows += [(200, " ", "en", "wordless"), (201, None, "en", "wordless")]
+    docs = documents(spark, rows)
+    copies = {r.doc_id: r.copies for r in mix_sources(docs).collect()}
+    assert copies[101] == copies[102] == 3 and copies[200] == copies[201] == 1
+    assert mixed_documents(docs).where("doc_id = 101").count() == 3

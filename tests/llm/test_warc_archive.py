@@ -63,3 +63,14 @@ def test_no_pages(spark):
     folder = f"{run_folder(spark, 'test_archives')}/{uuid.uuid4().hex}"
     write_archives(spark.createDataFrame([], "id long, url string, payload string"), folder, "2025-01-01T00:00:00Z")
     assert read_archives(spark, folder).count() == 0
+
+
+def test_missing_and_repeated_ids(spark):
+    folder = run_folder(spark, "test_archives")
+    rows = [(None, "a"), (None, "b"), (1, "b"), (2, "c"), (2, "c"), (3, "c"), (3, "d"), (4, "d")]
+    pages = spark.createDataFrame([(i, None, p) for i, p in rows], "id long, url string, payload string")
+    write_archives(pages, folder, "2025-01-01T00:00:00Z")
+    found = resolve_revisits(read_archives(spark, folder)).collect()
+    assert sorted((r.id or 0, r.refers_to or 0, r.payload_bytes) for r in found) == [
+        (0, 0, 1), (0, 1, 1), (1, 0, 1), (2, 3, 1), (2, 3, 1), (3, 0, 1), (3, 4, 1), (4, 0, 1)
+    ]
