@@ -11,6 +11,8 @@ from salescope.llm.quality_classifier import (
     score_counts,
     score_cuts,
     score_quality,
+    slope_of_sample,
+    slope_over_all,
     train_quality_model,
 )
 from tests.llm.corpora import documents, junk, odd_documents, prose
@@ -63,3 +65,13 @@ def test_nothing_trusted_or_empty_tables(spark):
     model = train_quality_model(docs, docs.limit(0))
     assert [r.score for r in score_quality(docs, model).collect()] == [0.5]
     assert score_quality(docs.limit(0), model).count() == 0
+
+
+def test_slope_over_all_documents(spark):
+    texts = [junk(i) if i % 4 == 0 else prose(i) for i in range(300)] + [None]
+    rows = features([t or "" for t in texts])
+    mean, scale = rows.mean(0), rows.std(0) + np.float32(0.01)
+    w = np.random.default_rng(1).normal(size=len(mean) + 1) / 10
+    docs = documents(spark, list(enumerate(texts)), "doc_id long, text string")
+    found = slope_over_all(docs.repartition(5), "text", w, mean, scale)
+    assert np.allclose(found, slope_of_sample((rows - mean) / scale, w), atol=1e-4)
