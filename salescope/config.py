@@ -93,6 +93,7 @@ ACTIVE_PRINCIPAL_PREFIX = "LUMARA"
 # Report defaults: the latest complete month of the exports and the sample clock.
 DEFAULT_START = date(2025, 1, 1)
 DEFAULT_END = date(2025, 9, 1)
+HISTORY_START = date(2019, 1, 1)
 DEFAULT_AS_OF = datetime(2025, 10, 1)
 DEFAULT_N = 10
 GROWTH_N = 20

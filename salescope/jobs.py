@@ -23,21 +23,25 @@ from salescope.operators.pricing import latest_purchase_price as _latest_price
 from salescope.operators.visits import visit_counts as _visit_counts
 from salescope.period import Period
 from salescope.plans import (
+    buying_rhythm,
     contacts,
     conversions,
     cross_sell,
     customers,
+    drilldown,
     forecast,
+    lots,
     margins,
     packs,
     pipeline,
+    pipeline_history,
     retention,
     samples,
     stages,
     trends,
     win_scores,
 )
-from salescope.session import run_folder, snapshot_folder
+from salescope.session import run_folder, ship_package, snapshot_folder
 from salescope.sources import ingest
 from salescope.sources.tables import Tables
 from salescope.workspace import Inputs
@@ -394,6 +398,39 @@ def unmatched_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def margin_by_purchase_lot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each purchased lot earned, and what is left of it, with goods sold in the order they were bought."""
+    t = Tables(spark, base_dir)
+    return lots.margin_by_purchase_lot(t.ledger, t.purchases)
+
+
+def pipeline_at_month_ends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open projects per principal and status at every month end from January 2019 on."""
+    inp = _inputs(spark, base_dir)
+    return pipeline_history.pipeline_at_month_ends(inp.clean, inp.tables.status_changes, config.HISTORY_START, END)
+
+
+def subtotals_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, last year's and budget, with subtotals from the whole company down to product groups."""
+    return drilldown.subtotals_by_segment(Tables(spark, base_dir).ledger, PERIOD)
+
+
+def sales_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each principal's change in sales since last year by price, volume, mix, and business gained and lost."""
+    return drilldown.sales_change_drivers(_inputs(spark, base_dir).sales, PERIOD)
+
+
+def reorders_due(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers that should have reordered a product group by now, by their own rhythm."""
+    return buying_rhythm.reorders_due(Tables(spark, base_dir).ledger, config.DEFAULT_AS_OF.date())
+
+
+def sales_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of steady monthly kg of every customer, and by how much each differs from the one before."""
+    ship_package(spark)
+    return buying_rhythm.sales_level_shifts(_inputs(spark, base_dir).sales, END)
+
+
 # -- packs -------------------------------------------------------------------------------------
 
 
