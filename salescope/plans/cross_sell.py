@@ -13,7 +13,9 @@ def cross_sell_candidates(sales: DataFrame, n: int = 5, min_buyers: int = MIN_BU
 
     The rate of b given a is the share of a's buyers that also buy b, used when
     at least ``min_buyers`` buy both. Sales shrink to one row per customer and
-    product group first, so joins work on the product range of a customer.
+    product group first. A customer that has bought m product groups then needs only
+    the first ``n`` + m entries of each group's list, best first: at most m of them
+    are known to it, and whatever comes later has ``n`` better offers before it.
     """
     known = sales.where(F.col("customer").isNotNull() & F.col("product_group").isNotNull())
     pairs = known.groupBy("customer", "product_group").agg((F.coalesce(F.sum("kg"), F.lit(0)) > 0).alias("buys"))
@@ -25,9 +27,13 @@ def cross_sell_candidates(sales: DataFrame, n: int = 5, min_buyers: int = MIN_BU
     rates = together.where(F.col("both") >= min_buyers).join(buyers, "a").select(
         "a", "b", (F.col("both") / F.col("buyers")).alias("rate")
     )
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("rate"), "b"))
+    listed = rates.withColumn("place", place)
+    known_groups = pairs.groupBy("customer").agg(F.count(F.lit(1)).alias("m"))
+    reached = bought.join(known_groups, "customer").join(listed, "a").where(F.col("place") <= F.col("m") + n)
     # The highest rate, and of those that give it the lowest name.
     best = F.min(F.struct((-F.col("rate")).alias("r"), "a")).alias("best")
-    offers = bought.join(rates, "a").groupBy("customer", F.col("b").alias("product_group")).agg(best)
+    offers = reached.groupBy("customer", F.col("b").alias("product_group")).agg(best)
     fresh = offers.join(pairs, ["customer", "product_group"], "left_anti")
     place = F.row_number().over(Window.partitionBy("customer").orderBy("best.r", "product_group")).alias("rank")
     ranked = fresh.select(

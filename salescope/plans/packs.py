@@ -44,14 +44,14 @@ def principal_quarterly_members(
     period = Period.year_to_date(end)
     c, lp, s = inp.clean, inp.latest_price, inp.sales
     return {
-        "purchases_three_year": trends.purchases_three_year(inp.tables.purchases, quarter, principals, purchase_budget),
+        "purchases_three_year": trends.purchases_three_year(inp.purchases, quarter, principals, purchase_budget),
         "sales_three_year_vs_budget": trends.sales_three_year_vs_budget(inp.ledger, quarter, principals),
         "new_projects_yoy": pipeline.new_projects_yoy(c, quarter, principals),
         "projects_opened": pipeline.projects_opened(c, lp, quarter, principals, None, n),
         "lost_projects_mix": pipeline.lost_projects_mix(c, quarter, principals),
         "rejected_projects": pipeline.rejected_projects(c, lp, quarter, principals, None, n),
         "converted_products": conversions.converted_products(s, lp, quarter, principals, None, n),
-        "purchases_vs_budget": trends.purchases_vs_budget(inp.tables.purchases, period, principals, purchase_budget),
+        "purchases_vs_budget": trends.purchases_vs_budget(inp.purchases, period, principals, purchase_budget),
         "customers_declining": customers.customers_declining(s, period, principals, n, products=True),
         "customers_lost": customers.customers_lost(s, period, principals, n, products=True),
         "customers_growing": customers.customers_growing(s, period, principals, n, products=True),
@@ -136,10 +136,10 @@ def custom_members(
         "sample_wait_aging": lambda: samples.sample_wait_aging(inp.clean, inp.raw, period, as_of),
         "sample_sent_aging": lambda: samples.sample_sent_aging(inp.clean, inp.raw, period, as_of),
         "purchases_vs_budget": lambda: trends.purchases_vs_budget(
-            inp.tables.purchases, period, principals, purchase_budget
+            inp.purchases, period, principals, purchase_budget
         ),
         "purchases_three_year": lambda: trends.purchases_three_year(
-            inp.tables.purchases, period, principals, purchase_budget
+            inp.purchases, period, principals, purchase_budget
         ),
         "sales_three_year_vs_budget": lambda: trends.sales_three_year_vs_budget(inp.ledger, period, principals),
         "customers_declining": lambda: customers.customers_declining(inp.sales, period, principals, n, products),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.period import add_months, ts_lit
+from salescope.period import ts_lit
 
 #: How many projects with the overall share a group's own projects are mixed with.
 PRIOR = 50.0
@@ -22,8 +22,8 @@ def open_project_win_scores(clean: DataFrame, as_of: datetime, prior: float = PR
     known when a project is created are used, and no test project is learned from.
     """
     closed = F.col("stage").isin("won", "canceled", "rejected")
-    end = date(as_of.year, as_of.month, as_of.day)
-    recent = (F.col("created_at") >= ts_lit(add_months(end, -12))) & (F.col("created_at") < ts_lit(end))
+    year_before = ts_lit(as_of) - F.expr("interval 12 months")
+    recent = (F.col("created_at") >= year_before) & (F.col("created_at") < ts_lit(as_of))
     won = (F.col("stage") == "won").cast("double")
     learned = clean.where(closed & ~recent)
     counts = lambda *by: learned.groupBy(*by).agg(F.sum(won).alias("won"), F.count(F.lit(1)).alias("n"))

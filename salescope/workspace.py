@@ -2,8 +2,8 @@
 
 ``Inputs`` builds the sales and budget views, the cleaned opportunities, the
 latest-price table and the folded contact log once per snapshot, each when a
-report first asks for it. With ``shared=True`` (report packs) they are stored, so
-member reports neither clean the opportunities nor scan the ledger again.
+report first asks for it. With ``shared=True`` (report packs) they are stored, as are the
+CRM lines and purchases, so each export is read once however many reports use it.
 """
 
 from __future__ import annotations
@@ -44,17 +44,21 @@ class Inputs:
         """The ledger; shared reports get its monthly sums, which are all they use."""
         return materialize(ledger_ops.monthly_sums(self.tables.ledger)) if self.shared else self.tables.ledger
 
-    @property
+    @cached_property
     def raw(self) -> DataFrame:
-        return self.tables.raw_opportunities
+        return self._keep(self.tables.raw_opportunities)
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return self._keep(self.tables.purchases)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._keep(clean_opportunities(self.tables.raw_opportunities, self.rules))
+        return self._keep(clean_opportunities(self.raw, self.rules))
 
     @cached_property
     def latest_price(self) -> DataFrame:
-        return self._keep(latest_purchase_price(self.tables.purchases))
+        return self._keep(latest_purchase_price(self.purchases))
 
     @cached_property
     def visits(self) -> DataFrame:
