@@ -15,6 +15,8 @@ read as a scalar subquery, so scoring is a plain scan without a join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ WINDOW = 8
 MOST_BROADCAST = 1_000_000
 
 
+def neighbours(items: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of each item with the one ``step`` places later; ``items`` must be cheap to read again."""
+    n = F.greatest(F.size(items) - step, F.lit(0))
+    return F.zip_with(F.slice(items, F.lit(1), n), F.slice(items, F.lit(1 + step), n), combine)
+
+
 def repeated_words(word_list: Column, window: int = WINDOW) -> Column:
     """Number of words inside a window of ``window`` words whose content occurs at least twice.
 
@@ -48,11 +56,12 @@ def repeated_words(word_list: Column, window: int = WINDOW) -> Column:
         total = lambda lengths: F.aggregate(lengths, F.lit(0).cast("long"), lambda a, x: a + x)
         return total(let(let(by_content, positions), spans))
 
-    def of_hashes(h: Column) -> Column:
-        starts = F.slice(h, F.lit(1), F.greatest(F.size(h) - window + 1, F.lit(0)))
-        return F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, window)]))
-
-    windows = let(F.transform(word_list, lambda w: F.xxhash64(w)), of_hashes)
+    # Hashes of ever longer runs, each from two shorter ones that lie next to each other or overlap.
+    joined = lambda step: lambda h: neighbours(h, step, lambda a, b: F.xxhash64(a, b))
+    windows, size = F.transform(word_list, lambda w: F.xxhash64(w)), 1
+    while size < window:
+        step = min(size, window - size)
+        windows, size = let(windows, joined(step)), size + step
     return let(
         windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("long")).otherwise(covered(w))
     )
@@ -84,12 +93,27 @@ def ngram_buckets(text: Column, buckets: int) -> Column:
     recognised whatever word it repeats.
     """
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
-    bucket = lambda *c: F.pmod(F.xxhash64(*c), F.lit(buckets)).cast("int")
-    pair = lambda a, b: F.when(a == b, bucket(F.lit("same"), F.lit("again"))).otherwise(bucket(a, b))
-    pairs = lambda t: F.transform(
-        F.slice(t, F.lit(2), F.greatest(F.size(t) - 1, F.lit(0))), lambda x, i: pair(F.get(t, i), x)
+    pair = lambda a, b: F.when(a == b, F.lit(0)).otherwise(F.xxhash64(a, b))
+    grams = let(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.concat(h, neighbours(h, 1, pair)))
+    return F.transform(grams, lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+
+
+def ngram_rows(docs: DataFrame, text: str, buckets: int) -> DataFrame:
+    """``docs`` without the text, one row for each number ``b`` in its :func:`ngram_buckets`.
+
+    Tokens become rows before they are hashed, which Spark compiles, unlike functions on arrays.
+    """
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
+    listed = docs.withColumn("_tokens", tokens).drop(text)
+    after = F.slice("_tokens", F.lit(2), F.greatest(F.size("_tokens"), F.lit(1)))
+    others = [c for c in listed.columns if c != "_tokens"]
+    zipped = F.arrays_zip(F.col("_tokens").alias("token"), after.alias("following"))
+    rows = listed.select(*others, F.inline(zipped)).select(
+        *others, F.xxhash64("token").alias("a"), F.when(F.col("following").isNotNull(), F.xxhash64("following")).alias("b")
     )
-    return let(tokens, lambda t: F.concat(F.transform(t, lambda x: bucket(x)), pairs(t)))
+    pair = F.when(F.col("a") == F.col("b"), F.lit(0)).when(F.col("b").isNotNull(), F.xxhash64("a", "b"))
+    grams = rows.select(*others, F.explode(F.array("a", pair)).alias("gram")).where("gram IS NOT NULL")
+    return grams.select(*others, F.pmod("gram", F.lit(buckets)).cast("int").alias("b"))
 
 
 def trusted_ratio_model(
@@ -114,11 +138,7 @@ def trusted_ratio_model(
     marked = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
         ids, F.col("_id") == F.col("_trusted"), "left"
     )
-    grams = marked.select(
-        F.col("_trusted").isNotNull().cast("long").alias("t"), F.explode(
-            ngram_buckets(F.col("_text"), buckets)
-        ).alias("b")
-    )
+    grams = ngram_rows(marked.select(F.col("_trusted").isNotNull().cast("long").alias("t"), "_text"), "_text", buckets)
     counts = grams.groupBy("b").agg(F.count(F.lit(1)).alias("raw"), F.sum("t").alias("trusted"))
     zeros = docs.sparkSession.range(buckets).select(
         F.col("id").cast("int").alias("b"), F.lit(0).alias("raw"), F.lit(0).alias("trusted")

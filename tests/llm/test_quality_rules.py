@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from salescope.llm import quality_rules
-from salescope.llm.quality_rules import apply_quality_rules, trusted_ratio_model
+from salescope.llm.quality_rules import apply_quality_rules, ngram_buckets, ngram_rows, trusted_ratio_model
 from tests.llm.corpora import documents, junk, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,3 +73,10 @@ def test_all_trusted_documents_count_however_they_are_joined(spark, monkeypatch)
     assert models[0] == models[1]
     # 4,500 trusted n-grams of 9,000: a word of all trusted documents has 1,500 and 1,500 halved counts
     assert max(models[0]) == pytest.approx(math.log(1501 / 751))
+
+
+def test_counted_and_scored_ngrams_are_the_same(spark):
+    docs = odd_documents(spark).select("doc_id", "text").union(documents(spark, [(50, prose(1))], "doc_id long, text string"))
+    scored = docs.select("doc_id", F.explode(ngram_buckets(F.col("text"), 1 << 16)).alias("b"))
+    counts = [Counter(tuple(r) for r in frame.collect()) for frame in (scored, ngram_rows(docs, "text", 1 << 16))]
+    assert counts[0] == counts[1] and counts[0].total() > 100_000
