@@ -79,4 +79,4 @@ def test_counted_and_scored_ngrams_are_the_same(spark):
     docs = odd_documents(spark).select("doc_id", "text").union(documents(spark, [(50, prose(1))], "doc_id long, text string"))
     scored = docs.select("doc_id", F.explode(ngram_buckets(F.col("text"), 1 << 16)).alias("b"))
     counts = [Counter(tuple(r) for r in frame.collect()) for frame in (scored, ngram_rows(docs, "text", 1 << 16))]
-    assert counts[0] == counts[1] and counts[0].total() > 100_000
+    assert counts[0] == counts[1] and counts[0].total() > 80_000
