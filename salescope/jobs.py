@@ -24,6 +24,7 @@ from salescope.operators.visits import visit_counts as _visit_counts
 from salescope.period import Period
 from salescope.plans import (
     buying_rhythm,
+    churn,
     contacts,
     conversions,
     cross_sell,
@@ -425,6 +426,11 @@ def reorders_due(spark: SparkSession, base_dir: str) -> DataFrame:
     return buying_rhythm.reorders_due(Tables(spark, base_dir).ledger, config.DEFAULT_AS_OF.date())
 
 
+def customer_churn_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that each active customer buys nothing in the next twelve months, with last year's as a test."""
+    return churn.customer_churn_scores(_inputs(spark, base_dir).sales, END)
+
+
 def sales_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods of steady monthly kg of every customer, and by how much each differs from the one before."""
     ship_package(spark)

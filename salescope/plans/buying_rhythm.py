@@ -55,19 +55,16 @@ def level_periods(kg: np.ndarray) -> list[int]:
     sums, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (kg, kg**2))
     penalty = np.log(n) * np.mean(np.diff(kg) ** 2)
     same = 1e-9 * (squares[-1] + 1)
-    best: list[tuple[float, list[int]] | None] = [(-penalty, [])] + [None] * n
+    costs, starts = np.full(n + 1, np.inf), [[] for _ in range(n + 1)]
+    costs[0] = -penalty
     for end in range(SHORTEST, n + 1):
-        for start in range(0, end - SHORTEST + 1):
-            if best[start] is None:
-                continue
-            spread = squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start)
-            cost, starts = best[start][0] + penalty + max(spread, 0.0), [*best[start][1], start]
-            known = best[end]
-            if known is None or cost < known[0] - same or (
-                cost <= known[0] + same and (len(starts), starts) < (len(known[1]), known[1])
-            ):
-                best[end] = (cost, starts)
-    return best[n][1]
+        first = np.arange(end - SHORTEST + 1)
+        spread = squares[end] - squares[first] - (sums[end] - sums[first]) ** 2 / (end - first)
+        cost = costs[first] + penalty + np.maximum(spread, 0)
+        cheapest = np.flatnonzero(cost <= cost.min() + same)
+        starts[end] = min(([*starts[i], int(i)] for i in cheapest), key=lambda s: (len(s), s))
+        costs[end] = cost[starts[end][-1]]
+    return starts[n]
 
 
 def sales_level_shifts(sales: DataFrame, until: date) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from fractions import Fraction
 from math import log
 
@@ -15,8 +16,10 @@ from salescope import config, jobs, refresh
 from salescope.operators.opportunities import clean_opportunities
 from salescope.period import Period
 from salescope.plans import packs
+from salescope.plans.churn import customer_churn_scores
 from salescope.plans.cross_sell import cross_sell_candidates
 from salescope.plans.forecast import sales_forecast
+from salescope.plans.restatements import restated_months
 from salescope.plans.win_scores import open_project_win_scores
 from salescope.publishing import published_folder
 from salescope.session import run_folder
@@ -156,3 +159,42 @@ def test_packs_read_each_export_once(spark, small):
     monthly = packs.principal_monthly_members(inp, end)
     alone = packs.principal_monthly_members(Inputs(Tables(spark, small)), end)
     assert Counter({n: t.count() for n, t in monthly.items()}) == Counter({n: t.count() for n, t in alone.items()})
+
+
+def test_churn_scores(spark, data_root):
+    last = date(2025, 9, 1)
+    sales = Inputs(Tables(spark, f"{data_root}/sf0.1")).sales.persist()
+    found = customer_churn_scores(sales, last).collect()
+    months, usd = defaultdict(set), defaultdict(int)
+    for r in sales.where("customer IS NOT NULL").groupBy("customer", "year", "month").agg(F.sum("usd").alias("usd")).collect():
+        months[r.customer].add(12 * r.year + r.month)
+        usd[r.customer, 12 * r.year + r.month] = r.usd or 0
+    expected = {}
+    for at, is_test in ((12 * 2025 + 9, False), (12 * 2024 + 9, True)):
+        for customer, own in months.items():
+            if any(at - 12 < m <= at for m in own):
+                stopped = not any(at < m <= at + 12 for m in own) if is_test else None
+                expected[customer, is_test] = (stopped, sum(usd[customer, m] for m in range(at - 11, at + 1)))
+    assert {(r.customer, r.is_test): (r.stopped, r.usd_12m) for r in found} == expected and len(found) == len(expected)
+    assert all(0 < r.stop_probability < 1 for r in found)
+    tested = [r for r in found if r.is_test]
+    share = sum(r.stopped for r in tested) / len(tested)
+    loss = lambda odds: -sum(log(p if r.stopped else 1 - p) for r, p in zip(tested, odds, strict=True))
+    assert len(tested) >= 1000 and loss([r.stop_probability for r in tested]) <= 0.9 * loss([share] * len(tested))
+    # Test scores know nothing of the last twelve months.
+    earlier = customer_churn_scores(sales.where(F.col("month_start") <= F.lit(date(2024, 9, 1))), last).where("is_test")
+    assert {r.customer: r.stop_probability for r in earlier.collect()} == pytest.approx(
+        {r.customer: r.stop_probability for r in tested}
+    )
+
+
+def test_restated_months(spark):
+    columns = "principal string, month_start date, product string, kg decimal(18,2), usd decimal(18,2)"
+    june, july = date(2025, 6, 1), date(2025, 7, 1)
+    amount = lambda v: None if v is None else Decimal(v)
+    version = lambda *rows: spark.createDataFrame([(*r[:3], amount(r[3]), amount(r[4])) for r in rows], columns)
+    before = version(("P", june, "a", 1, 10), ("P", june, "a", 1, 10), ("P", july, None, None, 5), (None, june, "b", 2, 2), ("Q", june, "c", 1, 1))
+    after = version(("P", june, "a", 1, 10), ("P", july, None, None, 5), ("P", july, "a", 1, 10), (None, june, "b", 3, 2), ("Q", june, "c", 1, 1))
+    assert {tuple(r) for r in restated_months(before, after).collect()} == {
+        ("P", june, 0, 1, 2, 1, 20, 10), ("P", july, 1, 0, 0, 1, 5, 15), (None, june, 1, 1, 2, 3, 2, 2)
+    }
