@@ -9,7 +9,14 @@ from itertools import combinations
 import numpy as np
 
 from salescope.llm.components import connected_components
-from salescope.llm.near_duplicates import COUNTERS, drop_near_duplicates, find_near_duplicates, near_pairs, shingles
+from salescope.llm.near_duplicates import (
+    COUNTERS,
+    drop_near_duplicates,
+    find_near_duplicates,
+    near_pairs,
+    run_weights,
+    shingles,
+)
 from salescope.llm.near_duplicates import similarity as similarity_of_runs
 from tests.llm.corpora import documents, odd_documents, prose
 
@@ -119,3 +126,20 @@ def test_components_of_chains_and_stars(spark):
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 150)}
     assert connected_components(links.limit(0)).count() == 0
+
+
+def test_joins_all_pairs_that_an_exact_comparison_finds(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    rows = [r for r in docs.select("doc_id", "text").collect() if r.text]
+    weights = run_weights(docs, "text")
+    found = shingles([r.text for r in rows])[0]
+    x, y = near_pairs(found, found, weights, 0.8)
+    component = {r.doc_id: r.component_id for r in find_near_duplicates(docs).collect()}
+    apart = [(rows[i].doc_id, rows[j].doc_id) for i, j in zip(x, y) if component[rows[i].doc_id] != component[rows[j].doc_id]]
+    assert len(x) > 20 and not apart
+
+
+def test_different_texts_of_one_id_are_both_kept(spark):
+    rows = [(1, prose(1)), (1, prose(2)), (1, prose(1)), (2, prose(3)), (3, prose(3).upper())]
+    kept = drop_near_duplicates(documents(spark, rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([rows[0], rows[1], rows[3]])
