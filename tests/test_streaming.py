@@ -5,15 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
+from salescope.config import DEFAULT_AS_OF
 from salescope.operators.opportunities import clean_opportunities
 from salescope.sources.tables import Tables
+from salescope.sql_files import load_all
 from salescope.streaming import clean_opportunities as clean_stream
-from salescope.streaming import ledger_totals
 from salescope.session import run_folder
-from tests.helpers import opportunity_lines, rows_of
+from salescope.sources.schemas import STATUS_CHANGES
+from salescope.streaming import ledger_totals, stalled_projects
+from tests.helpers import duckdb_rows, opportunity_lines, rows_of
 
 
 def _deliver(df, folder, waves):
@@ -92,3 +96,81 @@ def test_a_batch_leaves_other_scopes_alone(spark):
     assert got == rows_of(clean_opportunities(first.union(second)).select(*clean_stream.STREAM_COLUMNS))
     logged = spark.read.parquet(f"{root}/log").where("batch_id = 1").select("final_customer").distinct().collect()
     assert [r.final_customer for r in logged] == ["A"]
+
+
+def status_changes(spark, rows):
+    start = dt.datetime(2025, 1, 1)
+    return spark.createDataFrame(
+        [(i, status, None if day is None else start + dt.timedelta(days=day)) for i, status, day in rows], STATUS_CHANGES
+    )
+
+
+def test_stalled_projects_follow_late_changes(spark):
+    """Alerts after each delivery of made-up changes, as of day 300 with a patience of 100 days."""
+    root = run_folder(spark, "test_stalled")
+    start = dt.datetime(2025, 1, 1)
+    deliveries = [
+        (
+            [(1, "Aprovado", 0), (2, "Aprovado", 0), (3, "Faturado", 0), (4, "Negociação", 200), (5, "Aprovado", 199)],
+            {(1, "Aprovado", 0, None), (2, "Aprovado", 0, None), (5, "Aprovado", 199, None)},
+        ),
+        # 1 moved on in time and stalls later, 2 only repeats its status, 5 was cancelled after 100 days exactly.
+        (
+            [(1, "Negociação", 50), (1, "Faturado", 250), (2, "Aprovado", 90), (5, "Cancelado", 299), (2, "Aprovado", 0)],
+            {(1, "Negociação", 50, 250), (2, "Aprovado", 0, None)},
+        ),
+        ([(2, "unknown", 10), (None, "Aprovado", 0), (6, "Aprovado", None), (6, "Aprovado", 301), (2, None, 20)], None),
+        # At one time, the lower priority comes first, so 7 stalls in the higher one. 2 was approved again on day 90.
+        (
+            [(7, "Aprovado", 10), (7, "Teste piloto", 10), (2, "Reprovado", 60)],
+            {(1, "Negociação", 50, 250), (2, "Aprovado", 90, None), (7, "Aprovado", 10, None)},
+        ),
+        ([], None),
+    ]
+    day = lambda time: None if time is None else (time - start).days
+    valid = set()
+    for rows, expected in deliveries:
+        status_changes(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        stalled_projects.start_stalled_projects(
+            spark, f"{root}/source", f"{root}/alerts", f"{root}/checkpoint",
+            start + dt.timedelta(days=300), dt.timedelta(days=100),
+        ).awaitTermination()
+        found = stalled_projects.read_stalled_projects(spark, f"{root}/alerts").collect()
+        valid = valid if expected is None else expected
+        assert len(found) == len(valid)
+        assert {(r.opportunity_id, r.status, day(r.entered_at), day(r.moved_at)) for r in found} == valid
+        assert all(r.alert_at - r.entered_at == dt.timedelta(days=100) for r in found)
+    # Each change of an opportunity's alerts was reported once.
+    reports = spark.read.parquet(f"{root}/alerts").groupBy("opportunity_id").agg(F.max("version"), F.count("*"))
+    assert {tuple(r) for r in reports.collect()} == {(1, 2, 2), (2, 2, 2), (5, 2, 2), (7, 1, 1)}
+
+
+def test_a_stall_is_reported_when_its_time_comes(spark):
+    """Without any new change, a timer reports the project; no alert is due when the change arrives."""
+    root = run_folder(spark, "test_stalled")
+    entered = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    spark.createDataFrame([(1, "Aprovado", entered)], STATUS_CHANGES).write.parquet(f"{root}/source")
+    query = stalled_projects.start_stalled_projects(
+        spark, f"{root}/source", f"{root}/alerts", f"{root}/checkpoint", patience=dt.timedelta(seconds=20), interval="1 second"
+    )
+    try:
+        until = time.monotonic() + 90
+        found = []
+        while not found and time.monotonic() < until and query.isActive:
+            time.sleep(1)
+            if query.lastProgress:
+                found = stalled_projects.read_stalled_projects(spark, f"{root}/alerts").collect()
+    finally:
+        query.stop()
+    assert [(r.opportunity_id, r.entered_at, r.moved_at) for r in found] == [(1, entered, None)]
+
+
+def test_stalled_projects_match_reference_sql(spark, small):
+    root = run_folder(spark, "test_stalled")
+    for _ in _deliver(Tables(spark, small).status_changes, f"{root}/source", 2):
+        stalled_projects.start_stalled_projects(
+            spark, f"{root}/source", f"{root}/alerts", f"{root}/checkpoint", DEFAULT_AS_OF, files_per_batch=1
+        ).awaitTermination()
+    names, expected = duckdb_rows(load_all()["stream_stalled_projects"], small)
+    alerts = stalled_projects.read_stalled_projects(spark, f"{root}/alerts")
+    assert alerts.columns == names and expected and rows_of(alerts) == expected
