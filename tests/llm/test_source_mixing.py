@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from salescope.llm.source_mixing import mix_sources, mixed_documents
+from salescope.llm.source_mixing import mix_sources, mixed_documents, sampling_key
 from tests.llm.corpora import documents, odd_documents, prose
 
 
@@ -54,6 +55,30 @@ def test_better_documents_are_taken_sooner(spark):
     assert sum(copies[r[0]] for r in clean) > 1.3 * sum(copies[r[0]] for r in marked)
 
 
+def test_partial_epochs_take_the_smallest_keys(spark):
+    """The documents taken once more are those that a walk in key order takes until the budget is filled."""
+    rows = [(i if i % 5 else None, prose(i, words=5 + i % 40), "en", "ab"[i % 3 == 0]) for i in range(900)]
+    docs = documents(spark, rows + rows[:20])
+    quality = F.length("text") % 7
+    keys = docs.select("source", "doc_id", sampling_key(F.col("doc_id"), F.col("text"), quality).alias("key"), "text")
+    words, order = Counter(), defaultdict(lambda: defaultdict(list))
+    for r in keys.collect():
+        words[r.source] += len(r.text.split())
+        order[r.source][r.key].append(len(r.text.split()))
+    expected, goal = Counter(), targets(words, {"a": 1, "b": 2})
+    for source, by_key in order.items():
+        epochs, rest = divmod(goal[source], words[source])
+        for key in sorted(by_key):
+            taken = rest - sum(by_key[key]) / 2 > 0
+            rest -= sum(by_key[key])
+            expected.update((source, size, epochs + taken) for size in by_key[key])
+    mixed = mix_sources(docs, quality=quality).collect()
+    name = {size: source for source, size in words.items()}
+    assert Counter((name[r.source_size], r.size, r.copies) for r in mixed) == expected
+    assert len({r.copies for r in mixed if name[r.source_size] == "a"}) == 2
+    assert mixed_documents(docs, quality=quality).count() == sum(n * copies for (_, _, copies), n in expected.items())
+
+
 def test_mixed_documents_repeat_whole_rows(spark):
     docs = odd_documents(spark).where("doc_id IS NULL OR doc_id <> 3")
     copies = {r.doc_id: r.copies for r in mix_sources(docs).collect()}
