@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 
 from salescope.llm.batches import map_texts
 
+#: Longer pieces are encoded each time, so that what a worker remembers has a bound in bytes.
+LONGEST_REMEMBERED = 64
 #: Above every rank.
 NEVER = 1 << 32
 #: Code points below this are Latin letters, their accents, digits and punctuation.
@@ -71,10 +73,10 @@ class ByteBpe:
 
     ``memo`` bounds how many pairs are remembered, and how many pieces in each of
     two generations: when the recent one is full it becomes the older one, and
-    pieces still in use move on.
+    pieces still in use move on. Only pieces of up to 64 characters are remembered.
     """
 
-    def __init__(self, ranks: dict[bytes, int], memo: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], memo: int = 100_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.memo = memo
@@ -191,10 +193,11 @@ class ByteBpe:
                 if ids is None:
                     found = self.encode_piece(piece.encode())
                     ids = struct.pack(f"<{len(found)}I", *found)
-                if len(recent) >= self.memo:
-                    self.older, self.recent = recent, {}
-                    recent = self.recent
-                recent[piece] = ids
+                if len(piece) <= LONGEST_REMEMBERED:
+                    if len(recent) >= self.memo:
+                        self.older, self.recent = recent, {}
+                        recent = self.recent
+                    recent[piece] = ids
             out.append(ids)
         return b"".join(out)
 

@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salescope.llm.byte_bpe import encode_documents, encoder_of
+from salescope.llm.byte_bpe import LONGEST_REMEMBERED, ByteBpe, encode_documents, encoder_of
 from salescope.llm.jobs import rank_file
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents
 
@@ -49,3 +49,12 @@ def test_documents(spark, encoders):
         assert found[i].decoded.decode() == (text or "")
     assert encode_documents(documents(spark, []), rank_file()).count() == 0
     assert os.path.dirname(rank_file()) == os.environ["TOKENIZER_DIR"]
+
+
+def test_what_is_remembered_is_bounded(encoders):
+    """Many different pieces, long ones among them, leave only short ones in memory, and no more than allowed."""
+    encoder = ByteBpe(encoders[0].ranks, memo=50)
+    texts = [f"word{i} " + chr(97 + i % 26) * (10 + i) for i in range(300)]
+    assert [encoder.encode(t) for t in texts] == [encoders[0].encode(t) for t in texts]
+    assert max(len(encoder.recent), len(encoder.older), len(encoder.compatible)) <= 50
+    assert max(map(len, [*encoder.recent, *encoder.older])) <= LONGEST_REMEMBERED
