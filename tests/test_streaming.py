@@ -174,3 +174,17 @@ def test_stalled_projects_match_reference_sql(spark, small):
     names, expected = duckdb_rows(load_all()["stream_stalled_projects"], small)
     alerts = stalled_projects.read_stalled_projects(spark, f"{root}/alerts")
     assert alerts.columns == names and expected and rows_of(alerts) == expected
+
+
+def test_stalled_projects_share_state_and_python_calls(spark):
+    """Opportunities are worked out by bucket, so state rows and calls don't grow with their number."""
+    root = run_folder(spark, "test_stalled")
+    status_changes(spark, [(i, "Aprovado", i % 4 * 90) for i in range(400)]).write.parquet(f"{root}/source")
+    query = stalled_projects.start_stalled_projects(
+        spark, f"{root}/source", f"{root}/alerts", f"{root}/checkpoint",
+        dt.datetime(2025, 1, 1) + dt.timedelta(days=300), dt.timedelta(days=100), buckets=5,
+    )
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 5
+    found = stalled_projects.read_stalled_projects(spark, f"{root}/alerts").collect()
+    assert sorted(r.opportunity_id for r in found) == [i for i in range(400) if i % 4 < 3]
