@@ -46,7 +46,8 @@ def ingest_ledger(
 ) -> DataFrame:
     """Store the ledger partitioned by year and its rejected rows beside it; returns the stored table."""
     valid, bad = split_ledger(read_table(spark, source, "ledger", fmt))
-    valid.write.mode("overwrite").partitionBy("year").parquet(target)
+    # Few files for each year, and no task sorts more than its share of one.
+    valid.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(target)
     bad.write.mode("overwrite").parquet(quarantine)
     return spark.read.schema(STORED_LEDGER).parquet(target).select(*LEDGER_COLUMNS)
 
