@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.operators.parts import deal
+from salescope.operators.ranking import rank_all
+from salescope.session import stored
+
 MIN_BUYERS = 5
 
 
@@ -28,15 +32,20 @@ def cross_sell_candidates(sales: DataFrame, n: int = 5, min_buyers: int = MIN_BU
         "a", "b", (F.col("both") / F.col("buyers")).alias("rate")
     )
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("rate"), "b"))
-    listed = rates.withColumn("place", place)
-    known_groups = pairs.groupBy("customer").agg(F.count(F.lit(1)).alias("m"))
-    reached = bought.join(known_groups, "customer").join(listed, "a").where(F.col("place") <= F.col("m") + n)
-    # The highest rate, and of those that give it the lowest name.
-    best = F.min(F.struct((-F.col("rate")).alias("r"), "a")).alias("best")
-    offers = reached.groupBy("customer", F.col("b").alias("product_group")).agg(best)
-    fresh = offers.join(pairs, ["customer", "product_group"], "left_anti")
-    place = F.row_number().over(Window.partitionBy("customer").orderBy("best.r", "product_group")).alias("rank")
+    # By rank, the best offer of several is the one with the lowest number: the highest rate, then the lowest name.
+    listed = rank_all(rates.withColumn("place", place), [F.desc("rate"), F.col("a"), F.col("b")])
+    # Each group also leads to itself, in place 0, which marks what a customer has bought before.
+    itself = pairs.select(F.col("product_group").alias("a")).distinct().withColumns({"b": F.col("a"), "place": F.lit(0)})
+    lists = stored(listed.unionByName(itself, allowMissingColumns=True), "cross_sell_lists")
+    # Rows are dealt by customer once. Where the lists are small enough to go to all tasks, offers stay where they arise.
+    sized = deal(pairs, "customer").withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("customer")))
+    reached = (F.col("place") == 0) | (F.col("buys") & (F.col("place") <= F.col("m") + n))
+    offers = sized.join(lists, (F.col("product_group") == F.col("a")) & reached).groupBy("customer", "b").agg(
+        F.min("rank").alias("rank"), F.count_if(F.col("place") == 0).alias("known")
+    )
+    fresh = offers.where("known = 0").select("customer", "rank").join(lists.where("place > 0"), "rank")
+    place = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("rate"), "b")).alias("rank")
     ranked = fresh.select(
-        "customer", place, "product_group", F.col("best.a").alias("because_of"), (-F.col("best.r")).alias("confidence")
+        "customer", place, F.col("b").alias("product_group"), F.col("a").alias("because_of"), F.col("rate").alias("confidence")
     )
     return ranked.where(F.col("rank") <= n)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -26,6 +27,7 @@ from salescope.session import run_folder
 from salescope.sources.tables import Tables
 from salescope.workspace import Inputs
 from tests.helpers import opportunity_lines, rows_of
+from tests.test_plans import plan_text
 
 
 def test_sales_after_contacts(spark, small):
@@ -84,6 +86,15 @@ def test_cross_sell_candidates(spark, small):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 0
 
 
+def test_cross_sell_offers_stay_with_their_customer(spark):
+    """A customer's many offers are compared where they arise; only the groups that it bought move."""
+    sales = spark.range(500_000).selectExpr(
+        "CAST(id % 3001 AS string) AS customer", "CAST(id % 7 AS string) AS product_group", "CAST(1 AS decimal(18,2)) AS kg"
+    )
+    text = plan_text(cross_sell_candidates(sales))
+    assert "BroadcastHashJoin" in text and not re.search(r"hashpartitioning\(customer#\d+, b#", text)
+
+
 def test_forecast_is_not_worse_than_last_year(spark, medium):
     last = date(2025, 9, 1)
     sales = Inputs(Tables(spark, medium)).sales
