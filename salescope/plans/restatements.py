@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.plans.common import DEC, sum_where
+from salescope.operators.parts import deal
+from salescope.plans.common import sum_where
 
 
 def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -14,17 +15,23 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     Versions are compared as collections of whole rows: NULL equals NULL, and a row
     that one version repeats more often differs by the surplus. A line that moved to
     another month is removed there and added here. Months without a difference have no row.
+
+    Rows are told apart by a fingerprint of 128 bits over all columns, so only that and the month
+    move between tasks; the sums are added up where the rows are read.
     """
     both = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
-    lines = both.groupBy(*before.columns).agg(
-        F.sum("_side").alias("_surplus"),
-        F.count_if(F.col("_side") < 0).alias("_before"),
-        F.count_if(F.col("_side") > 0).alias("_after"),
-    )
-    amount = lambda column, times: F.coalesce(F.sum(F.col(column) * F.col(times).cast("decimal(10,0)")), F.lit(0)).cast(DEC)
-    months = lines.groupBy("principal", "month_start").agg(
+    month = ["principal", "month_start"]
+    # A hash passes over NULLs, so which columns are NULL goes into it too.
+    content = [*(F.col(c) for c in before.columns), *(F.col(c).isNull() for c in before.columns)]
+    prints = both.select(*month, "_side", *(F.xxhash64(F.lit(i), *content).alias(f"_print{i}") for i in (1, 2)))
+    # Few rows repeat within a task, so they are counted only after they have moved.
+    lines = deal(prints, "_print1", "_print2").groupBy(*month, "_print1", "_print2").agg(F.sum("_side").alias("_surplus"))
+    changed = lines.where("_surplus <> 0").groupBy(*month).agg(
         sum_where(F.col("_surplus") > 0, "_surplus", "long").alias("lines_added"),
         sum_where(F.col("_surplus") < 0, -F.col("_surplus"), "long").alias("lines_removed"),
-        *(amount(c, f"_{side}").alias(f"{c}_{side}") for c in ("kg", "usd") for side in ("before", "after")),
     )
-    return months.where("lines_added > 0 OR lines_removed > 0")
+    sums = both.groupBy(*month).agg(
+        *(sum_where(F.col("_side") == side, c).alias(f"{c}_{name}") for c in ("kg", "usd") for side, name in ((-1, "before"), (1, "after")))
+    )
+    same_month = changed["principal"].eqNullSafe(sums["principal"]) & changed["month_start"].eqNullSafe(sums["month_start"])
+    return changed.join(sums, same_month).select(changed["*"], *sums.columns[len(month):])

@@ -209,3 +209,7 @@ def test_restated_months(spark):
     assert {tuple(r) for r in restated_months(before, after).collect()} == {
         ("P", june, 0, 1, 2, 1, 20, 10), ("P", july, 1, 0, 0, 1, 5, 15), (None, june, 1, 1, 2, 3, 2, 2)
     }
+    # The same amount in another column is another row, and what moves to be compared is not the rows themselves.
+    moved = restated_months(version(("P", june, "a", 5, None)), version(("P", june, "a", None, 5)))
+    assert [tuple(r) for r in moved.collect()] == [("P", june, 1, 1, 5, 0, 0, 5)]
+    assert not re.search(r"hashpartitioning\([^)]*product#", plan_text(moved))
