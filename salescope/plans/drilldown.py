@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators import ledger as ledger_ops
+from salescope.operators.parts import deal
 from salescope.period import Period
 from salescope.plans.common import DEC, sum_where
 
@@ -17,12 +18,13 @@ def subtotals_by_segment(ledger: DataFrame, period: Period) -> DataFrame:
 
     All levels below the top come from one aggregate. The top row comes by itself, as
     it is there even without any data. Amounts are summed per customer first, so few
-    rows are repeated for the levels.
+    rows are repeated for the levels; the sales are dealt by customer before, so that no task holds more than its share.
     """
     sales, budget = ledger_ops.sales(ledger), ledger_ops.budget(ledger)
     now, before = (period.months("year", "month", [year]) for year in (period.year, period.year - 1))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast(DEC)
-    sold = sales.where(now | before).groupBy(*LEVELS, "customer").agg(
+    used = sales.where(now | before).select(*LEVELS, "customer", "year", "month", "kg", "usd")
+    sold = deal(used, *LEVELS, "customer").groupBy(*LEVELS, "customer").agg(
         *(sum_where(when, c).alias(f"{c}_{y}") for when, y in ((now, "y0"), (before, "y1")) for c in ("kg", "usd")),
         F.max(now).alias("bought_now"),
     )

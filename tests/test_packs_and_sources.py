@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope import jobs
+from salescope.operators.ledger import monthly_sums
 from salescope.plans import packs
 from salescope.period import Period
 from salescope.plans.pipeline import open_stage_mix
@@ -21,6 +22,7 @@ from salescope.sources.schemas import SCHEMAS
 from salescope.sources.tables import Tables, read_csv_export, read_table
 from salescope.workspace import Inputs
 from tests.helpers import rows_of
+from tests.test_plans import plan_text
 
 END = dt.date(2025, 9, 1)
 
@@ -179,3 +181,22 @@ def test_application_groups_overlap_and_drop(spark):
     got = sorted((r.application, r.app_group) for r in with_application_groups(df).collect())
     assert got == [("HAIR CARE - SHAMPOO", 2), ("HOUSEHOLD - HAIR CARE", 1), ("HOUSEHOLD - HAIR CARE", 2),
                    ("I&I - LAUNDRY", 1)]
+
+
+def test_stored_ledger_has_few_files_for_each_year(spark, small):
+    """However many tasks read the export, a year's rows come together before they are written."""
+    folder = run_folder(spark, "test_ingest")
+    Tables(spark, small).ledger.repartition(12).write.parquet(f"{folder}/ledger.parquet")
+    stored = ingest.ingest_ledger(spark, f"{folder}/ledger.parquet", f"{folder}/stored", f"{folder}/bad")
+    assert len(stored.inputFiles()) == stored.select("year").distinct().count()
+
+
+def test_monthly_sums_hold_one_part_of_the_groups(spark, small):
+    """Rows are dealt by group into parts of a given number before any task sums them."""
+    lines = plan_text(monthly_sums(Tables(spark, small).ledger)).splitlines()
+    dealt = next(i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line)
+    assert all(i < dealt for i, line in enumerate(lines) if "HashAggregate" in line)
+
+
+def test_subtotals_hold_one_part_of_the_customers(spark, small):
+    assert "REPARTITION_BY_NUM" in plan_text(jobs.subtotals_by_segment(spark, small))
