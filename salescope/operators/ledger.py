@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope import config
 from salescope.functions.expressions import month_key
+from salescope.operators.parts import deal
 
 
 def with_month_key(ledger: DataFrame) -> DataFrame:
@@ -65,8 +66,10 @@ def monthly_sums(ledger: DataFrame) -> DataFrame:
     """Sales, returns and budget summed per month and everything that reports group or filter by.
 
     Amounts keep the ledger's types, so a report gives the same result on these
-    rows as on the ledger itself.
+    rows as on the ledger itself. Few rows share a group, so they are dealt by group
+    before they are summed: a task then holds the sums of its groups only.
     """
     used = ledger.where(F.col("movement_type").isin([*config.SALE_TYPES, config.BUDGET]))
     amounts = ("kg", "usd", "budget_kg", "budget_usd")
-    return used.groupBy(*MONTHLY_KEYS).agg(*[F.sum(a).cast(ledger.schema[a].dataType).alias(a) for a in amounts])
+    dealt = deal(used.select(*MONTHLY_KEYS, *amounts), *MONTHLY_KEYS)
+    return dealt.groupBy(*MONTHLY_KEYS).agg(*[F.sum(a).cast(ledger.schema[a].dataType).alias(a) for a in amounts])
