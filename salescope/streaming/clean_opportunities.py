@@ -7,17 +7,20 @@ cleaned rows of a scope therefore depend only on the raw lines of that scope,
 and a new line can change or remove earlier survivors of its scope only.
 
 All stored tables are partitioned by ``scope_bucket``, a hash of the scope into
-a fixed number of buckets. Each micro-batch
+a fixed number of buckets. Buckets consist of slots, which hold a few scopes each.
+Each micro-batch
 
 1. appends its lines to the raw table (one folder per batch id, overwritten if
    the batch runs again after a failure, so lines are never stored twice);
-2. cleans the stored lines of just the scopes it touches, and logs their
+2. cleans the stored lines of just the slots it touches, and logs their
    cleaned rows under the batch id;
-3. rebuilds the buckets of these scopes in the cleaned table from the log, each
+3. rebuilds the buckets of these slots in the cleaned table from the log, each
    scope as its latest batch left it (dynamic partition overwrite).
 
-Cleaning work grows with the scopes a batch touches, not with the table. No step
-reads a table that it overwrites, so a batch can stop anywhere and run again.
+Cleaning work grows with the slots a batch touches, not with the table. Their
+number is limited, so every task can hold the touched ones, and no stored line
+moves just to find out whether it is affected. No step reads a table that it
+overwrites, so a batch can stop anywhere and run again.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from salescope.operators.opportunities import SCOPE, clean_opportunities
 from salescope.sources.schemas import RAW_OPPORTUNITIES
 
 DEFAULT_BUCKETS = 64
+SLOTS_PER_BUCKET = 4096
+SLOT = ["scope_bucket", "slot"]
 # Stored raw lines: the export's columns plus the two partition columns of the folder layout.
 STORED_RAW = StructType(
     RAW_OPPORTUNITIES.fields + [StructField("batch_id", LongType()), StructField("scope_bucket", IntegerType())]
@@ -45,29 +50,40 @@ def scope_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col("final_customer"), F.col("product_group")), F.lit(buckets)).cast("int")
 
 
+def with_slot(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("slot", scope_bucket(buckets * SLOTS_PER_BUCKET))
+
+
+def touched_slots(stored: DataFrame, batch_id: int) -> DataFrame:
+    return F.broadcast(stored.where(F.col("batch_id") == batch_id).select(*SLOT).distinct())
+
+
 def process_batch(
     spark: SparkSession, lines: DataFrame, batch_id: int, root: str, buckets: int, rules: CleaningRules
 ) -> None:
-    """Store one batch of raw lines, re-clean the scopes it touches and rebuild their buckets."""
+    """Store one batch of raw lines, re-clean the slots it touches and rebuild their buckets."""
     raw, log, clean = (f"{root}/{name}" for name in ("raw", "log", "clean"))
     part = f"batch_id={batch_id}"
     tagged = lines.withColumn("scope_bucket", scope_bucket(buckets))
     by_bucket(tagged).mode("overwrite").parquet(f"{raw}/{part}")
 
-    stored = spark.read.schema(STORED_RAW).parquet(raw)
-    touched = stored.where(F.col("batch_id") == batch_id).select("scope_bucket", *SCOPE).distinct()
-    affected = stored.join(touched, same_scope(stored, touched), "left_semi").select(*RAW_OPPORTUNITIES.names)
+    stored = with_slot(spark.read.schema(STORED_RAW).parquet(raw), buckets)
+    touched = touched_slots(stored, batch_id)
+    affected = stored.join(touched, SLOT, "left_semi").select(*RAW_OPPORTUNITIES.names)
     cleaned = clean_opportunities(affected, rules).withColumn("scope_bucket", scope_bucket(buckets))
     by_bucket(cleaned).mode("overwrite").parquet(f"{log}/{part}")
 
     # Cleaning leaves at least one row of every key it has seen, so a scope's latest batch is its whole state.
+    # That is this batch for the slots it touches; only the other slots of their buckets need a search.
     with_batch = StructType([*cleaned.schema, StructField("batch_id", LongType())])
-    logged = spark.read.schema(with_batch).parquet(log).join(
-        touched.select("scope_bucket").distinct(), "scope_bucket", "left_semi"
-    )
-    latest = logged.groupBy("scope_bucket", *SCOPE).agg(F.max("batch_id").alias("latest"))
-    current = logged.join(latest, same_scope(logged, latest) & (F.col("batch_id") == F.col("latest")), "left_semi")
-    by_bucket(current.drop("batch_id")).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(clean)
+    logged = with_slot(spark.read.schema(with_batch).parquet(log), buckets)
+    this_batch = F.col("batch_id") == batch_id
+    others = logged.where(~this_batch).join(touched.select("scope_bucket").distinct(), "scope_bucket", "left_semi")
+    others = others.join(touched, SLOT, "left_anti")
+    latest = others.groupBy("scope_bucket", *SCOPE).agg(F.max("batch_id").alias("latest"))
+    kept = others.join(latest, same_scope(others, latest) & (F.col("batch_id") == F.col("latest")), "left_semi")
+    current = logged.where(this_batch).unionByName(kept)
+    by_bucket(current.drop("batch_id", "slot")).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(clean)
 
 
 def by_bucket(rows: DataFrame) -> DataFrameWriter:

@@ -18,6 +18,7 @@ from salescope.session import run_folder
 from salescope.sources.schemas import STATUS_CHANGES
 from salescope.streaming import ledger_totals, stalled_projects
 from tests.helpers import duckdb_rows, opportunity_lines, rows_of
+from tests.test_plans import plan_text
 
 
 def _deliver(df, folder, waves):
@@ -98,6 +99,21 @@ def test_a_batch_leaves_other_scopes_alone(spark):
     assert [r.final_customer for r in logged] == ["A"]
 
 
+def test_stored_lines_stay_in_place_to_find_the_affected_ones(spark):
+    """However many scopes a batch touches, their slots go to the lines and not the lines to them."""
+    lines = opportunity_lines(spark, [{"opportunity_id": i, "final_customer": str(i)} for i in range(3)])
+    stored = lines.withColumns({"batch_id": F.lit(0), "scope_bucket": clean_stream.scope_bucket(8)})
+    stored = clean_stream.with_slot(stored, 8)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        affected = stored.join(clean_stream.touched_slots(stored, 0), clean_stream.SLOT, "left_semi")
+        assert "SortMergeJoin" not in plan_text(affected) and affected.count() == 3
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def status_changes(spark, rows):
     start = dt.datetime(2025, 1, 1)
     return spark.createDataFrame(
