@@ -2,8 +2,9 @@
 
 ``Inputs`` builds the sales and budget views, the cleaned opportunities, the
 latest-price table and the folded contact log once per snapshot, each when a
-report first asks for it. With ``shared=True`` (report packs) they are stored, as are the
-CRM lines and purchases, so each export is read once however many reports use it.
+report first asks for it. With ``shared=True`` (report packs) they are stored as tables, as are the
+CRM lines and purchases, so each export is read once however many reports use it, and a report
+reads only the columns and rows of them that it needs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from salescope.operators import ledger as ledger_ops
 from salescope.operators.opportunities import clean_opportunities
 from salescope.operators.pricing import latest_purchase_price
 from salescope.operators.visits import fold_visit_types
-from salescope.session import materialize
+from salescope.session import has_shared_root, materialize, stored
 from salescope.sources.tables import Tables
 
 
@@ -29,7 +30,9 @@ class Inputs:
         self.spark = tables.spark
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return materialize(df) if self.shared else df
+        if not self.shared:
+            return df
+        return stored(df, "inputs") if has_shared_root(self.spark) else materialize(df)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -42,7 +45,7 @@ class Inputs:
     @cached_property
     def ledger(self) -> DataFrame:
         """The ledger; shared reports get its monthly sums, which are all they use."""
-        return materialize(ledger_ops.monthly_sums(self.tables.ledger)) if self.shared else self.tables.ledger
+        return self._keep(ledger_ops.monthly_sums(self.tables.ledger)) if self.shared else self.tables.ledger
 
     @cached_property
     def raw(self) -> DataFrame:

@@ -102,6 +102,13 @@ def test_inputs_are_built_only_when_used(spark, small):
     assert "clean" not in vars(inp) and "latest_price" not in vars(inp)
 
 
+def test_reports_read_only_what_they_need_of_shared_inputs(spark, small):
+    inp = Inputs(Tables(spark, small), shared=True)
+    text = plan_text(sales_three_year_vs_budget(inp.ledger, Period.year_to_date(END)))
+    schemas = [part.splitlines()[0] for part in text.split("ReadSchema: ")[1:]]
+    assert schemas and all("customer" not in schema for schema in schemas)
+
+
 def test_ingest_rerun_replaces(spark, small):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = f"{small}/ledger.parquet"
