@@ -6,7 +6,7 @@ pair, after the period included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope import config
@@ -18,14 +18,12 @@ from salescope.period import Period
 from salescope.plans.common import DEC, principal_filter
 
 
+def _chosen(principals=None, segment_group=None) -> Column:
+    return application_group("segment", segment_group) & principal_filter(principals)
+
+
 def _pairs(sales: DataFrame, principals=None, segment_group=None) -> DataFrame:
-    rows = sales.where(
-        application_group("segment", segment_group)
-        & principal_filter(principals)
-        & F.col("customer").isNotNull()
-        & F.col("product_group").isNotNull()
-    )
-    return first_purchase(rows).withColumnRenamed("lifetime_kg", "kg")
+    return first_purchase(sales.where(_chosen(principals, segment_group))).withColumnRenamed("lifetime_kg", "kg")
 
 
 def converted_products(
@@ -45,17 +43,24 @@ def converted_products(
 
 def conversions_by_quarter(sales: DataFrame, period: Period, principals=None, segment_group=None) -> DataFrame:
     """Pairs first sold in the start year, per quarter of the first month: count, lifetime kg and
-    the kg the same customer and product group bought in that quarter of any year (all principals)."""
-    y = period.start.year
-    pairs = _pairs(sales, principals, segment_group).where(F.year("first_month") == y)
-    pairs = pairs.withColumn("quarter", F.quarter("first_month"))
-    same_quarter = (
+    the kg the same customer and product group bought in that quarter of any year (all principals).
+
+    One pass over the sales gives all of it, so no pair meets its own sales in a join."""
+    chosen = _chosen(principals, segment_group)
+    by_quarter = [F.sum(F.when(F.quarter("month_start") == q, F.col("kg"))).alias(f"kg_q{q}") for q in range(1, 5)]
+    pairs = (
         sales.where(F.col("customer").isNotNull() & F.col("product_group").isNotNull())
-        .groupBy("customer", "product_group", F.quarter("month_start").alias("quarter"))
-        .agg(F.sum("kg").alias("quarter_kg"))
+        .groupBy("customer", "product_group")
+        .agg(
+            F.min(F.when(chosen, F.col("month_start"))).alias("first_month"),
+            F.sum(F.when(chosen, F.col("kg"))).alias("kg"),
+            *by_quarter,
+        )
+        .where(F.year("first_month") == period.start.year)
+        .withColumn("quarter", F.quarter("first_month"))
     )
-    enriched = pairs.join(same_quarter, ["customer", "product_group", "quarter"], "left")
-    per = enriched.groupBy("quarter").agg(
+    quarter_kg = F.element_at(F.array(*[f"kg_q{q}" for q in range(1, 5)]), F.col("quarter"))
+    per = pairs.withColumn("quarter_kg", quarter_kg).groupBy("quarter").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.sum("kg").alias("lifetime_kg"),
         F.sum("quarter_kg").alias("quarter_kg"),

@@ -51,6 +51,10 @@ def test_only_needed_columns_are_read(spark, small):
     assert schemas and all("budget_usd" not in s and "salesperson" not in s for s in schemas)
 
 
+def test_conversions_by_quarter_read_the_sales_once(spark, small):
+    assert plan_text(jobs.conversions_by_quarter(spark, small)).count("ReadSchema") == 1
+
+
 def test_global_top_k_is_take_ordered(spark, small):
     text = plan_text(jobs.top_growth_customers(spark, small))
     assert "TakeOrderedAndProject" in text
