@@ -34,13 +34,16 @@ def data_freshness(sales_df: DataFrame) -> DataFrame:
 
 
 def first_purchase(sales_df: DataFrame, keys=("customer", "product_group")) -> DataFrame:
-    """First sale month and lifetime kg per key (NULL keys dropped)."""
+    """First sale month and lifetime kg per key (NULL keys dropped).
+
+    Few sales share a customer and product group, so they are dealt by key before they are summed.
+    """
     keys = list(keys)
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return (
-        sales_df.where(cond)
+        deal(sales_df.where(cond), *keys)
         .groupBy(*keys)
         .agg(
             F.min("month_start").alias("first_month"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salescope import config
 from salescope.functions.expressions import application_group
 from salescope.operators.ledger import first_purchase
+from salescope.operators.parts import deal
 from salescope.operators.pricing import USD, reprice
 from salescope.operators.ranking import with_total
 from salescope.period import Period
@@ -48,8 +49,9 @@ def conversions_by_quarter(sales: DataFrame, period: Period, principals=None, se
     One pass over the sales gives all of it, so no pair meets its own sales in a join."""
     chosen = _chosen(principals, segment_group)
     by_quarter = [F.sum(F.when(F.quarter("month_start") == q, F.col("kg"))).alias(f"kg_q{q}") for q in range(1, 5)]
+    sold = sales.where(F.col("customer").isNotNull() & F.col("product_group").isNotNull())
     pairs = (
-        sales.where(F.col("customer").isNotNull() & F.col("product_group").isNotNull())
+        deal(sold, "customer", "product_group")
         .groupBy("customer", "product_group")
         .agg(
             F.min(F.when(chosen, F.col("month_start"))).alias("first_month"),

@@ -198,12 +198,24 @@ def test_stored_ledger_has_few_files_for_each_year(spark, small):
     assert len(stored.inputFiles()) == stored.select("year").distinct().count()
 
 
-def test_monthly_sums_hold_one_part_of_the_groups(spark, small):
+def assert_dealt_before_summed(df):
     """Rows are dealt by group into parts of a given number before any task sums them."""
-    lines = plan_text(monthly_sums(Tables(spark, small).ledger)).splitlines()
+    lines = plan_text(df).splitlines()
     dealt = next(i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line)
     assert all(i < dealt for i, line in enumerate(lines) if "HashAggregate" in line)
 
 
+def test_monthly_sums_hold_one_part_of_the_groups(spark, small):
+    assert_dealt_before_summed(monthly_sums(Tables(spark, small).ledger))
+
+
+def test_first_purchases_hold_one_part_of_the_pairs(spark, small):
+    assert_dealt_before_summed(jobs.customer_first_purchase(spark, small))
+
+
+def test_conversions_hold_one_part_of_the_pairs(spark, small):
+    assert "REPARTITION_BY_NUM" in plan_text(jobs.conversions_by_quarter(spark, small))
+
+
 def test_subtotals_hold_one_part_of_the_customers(spark, small):
     assert "REPARTITION_BY_NUM" in plan_text(jobs.subtotals_by_segment(spark, small))
