@@ -165,8 +165,8 @@ def test_packs_read_each_export_once(spark, small):
         inp, ["sample_status_summary", "sample_wait_aging"], Period.year_to_date(end)
     )
     for name, table in members.items():
-        plan = table._jdf.queryExecution().optimizedPlan().toString()
-        assert "parquet" not in plan, name
+        assert small not in plan_text(table), name
+        assert not [file for file in table.inputFiles() if small in file], name
     monthly = packs.principal_monthly_members(inp, end)
     alone = packs.principal_monthly_members(Inputs(Tables(spark, small)), end)
     assert Counter({n: t.count() for n, t in monthly.items()}) == Counter({n: t.count() for n, t in alone.items()})
