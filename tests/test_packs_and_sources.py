@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salescope import jobs
 from salescope.operators.ledger import monthly_sums
+from salescope.operators.opportunities import clean_opportunities
 from salescope.plans import packs
 from salescope.period import Period
 from salescope.plans.pipeline import open_stage_mix
@@ -219,3 +220,11 @@ def test_conversions_hold_one_part_of_the_pairs(spark, small):
 
 def test_subtotals_hold_one_part_of_the_customers(spark, small):
     assert "REPARTITION_BY_NUM" in plan_text(jobs.subtotals_by_segment(spark, small))
+
+
+def test_cleaning_reads_the_lines_twice(spark, small):
+    """Once to decide the rules for each key and once to apply the decisions, beside the count of hot keys."""
+    cleaned = clean_opportunities(Tables(spark, small).raw_opportunities)
+    cleaned.collect()
+    final = plan_text(cleaned).split("Initial Plan")[0]
+    assert final.count("ReadSchema") == 2
