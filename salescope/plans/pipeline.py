Opportunities by customer: build all text lists in one pass

Symptom: Each of the three roll-ups by customer in pack_management scanned the cleaned opportunities seven times.
Evidence: The lists of principals, product groups and projects each had their own scan and join, and the count and the sums of the total row had one each.
Fix: One pass builds the three lists for the customers shown, and one pass makes the total row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1754 -> 1768 s, shuffle 7.00 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.74 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6756 -> 6430 s, shuffle 44.39 -> 36.71 GB, spill 1.29 -> 0.78 GB, read 33.18 -> 21.98 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1572 -> 1558 s, shuffle 6.69 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.48 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -59,8 +59,8 @@ def _management_by_customer(rows: DataFrame, n: int, with_close: bool = False) -
     """Roll-up per (BU group, customer) with joined principals, product groups and projects.
 
     Customers are ranked on their sums first; the text lists are then built
-    only for the N kept per group, from the distinct (customer, value) pairs
-    of their lines, so no list is gathered for a customer that is not shown.
+    only for the N kept per group, all three in one pass over their lines, so
+    no list is gathered for a customer that is not shown.
     The n_rows of the total counts lines before the roll-up, NULL customers
     included; its sums cover lines with a customer only. ``with_close`` adds the
     latest expected close of each customer's lines.
@@ -73,30 +73,29 @@ def _management_by_customer(rows: DataFrame, n: int, with_close: bool = False) -
         F.max("expected_close_at").alias("expected_close_at"),
     )
     top = top_k(per, [F.col("value_usd").desc(), F.col("customer").asc()], n, per=["bu_group"])
-    shown = top.select("bu_group", "customer")
-    lists = named.join(shown, ["bu_group", "customer"], "left_semi")
-
-    def joined(column: str, sep: str) -> DataFrame:
-        pairs = lists.where(F.col(column).isNotNull()).select("bu_group", "customer", column).distinct()
-        return pairs.groupBy("bu_group", "customer").agg(sorted_join(column, sep).alias(f"_{column}"))
-
+    texts = named.select("bu_group", "customer", "principal", "product_group", "project")
     lines = (
-        top.join(joined("principal", ", "), ["bu_group", "customer"], "left")
-        .join(joined("product_group", ", "), ["bu_group", "customer"], "left")
-        .join(joined("project", "/ "), ["bu_group", "customer"], "left")
+        texts.join(top, ["bu_group", "customer"])
+        .groupBy(*top.columns)
+        .agg(
+            sorted_join("principal", ", ").alias("principals"),
+            sorted_join("product_group", ", ").alias("product_groups"),
+            sorted_join("project", "/ ").alias("projects"),
+        )
         .select(
             "bu_group", F.col("rank").cast("int"), F.lit(False).alias("is_total"), "customer",
-            F.coalesce(F.col("_principal"), F.lit("")).alias("principals"),
-            F.coalesce(F.col("_product_group"), F.lit("")).alias("product_groups"),
-            F.coalesce(F.col("_project"), F.lit("")).alias("projects"),
-            "expected_close_at",
+            "principals", "product_groups", "projects", "expected_close_at",
             F.col("value_usd").cast(DEC), F.col("kg").cast(DEC), F.lit(None).cast("long").alias("n_rows"),
         )
     )
-    counts = grouped.groupBy("bu_group").agg(F.count(F.lit(1)).alias("n_rows"))
-    sums = named.groupBy("bu_group").agg(F.sum("value_usd").alias("value_usd"), F.sum("kg").alias("kg"))
+    has_customer = F.col("customer").isNotNull()
     tot = (
-        counts.join(sums, "bu_group", "left")
+        grouped.groupBy("bu_group")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum(F.when(has_customer, F.col("value_usd"))).alias("value_usd"),
+            F.sum(F.when(has_customer, F.col("kg"))).alias("kg"),
+        )
         .select(
             "bu_group",
             F.lit(None).cast("int").alias("rank"),

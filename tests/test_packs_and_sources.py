@@ -14,7 +14,7 @@ from salescope.operators.ledger import monthly_sums
 from salescope.operators.opportunities import clean_opportunities
 from salescope.plans import packs
 from salescope.period import Period
-from salescope.plans.pipeline import open_stage_mix
+from salescope.plans.pipeline import open_stage_mix, opportunities_created, opportunities_due
 from salescope.plans.trends import sales_three_year_vs_budget
 from salescope.sources import ingest
 from salescope.publishing import published_folder
@@ -22,7 +22,7 @@ from salescope.session import run_folder
 from salescope.sources.schemas import SCHEMAS
 from salescope.sources.tables import Tables, read_csv_export, read_table
 from salescope.workspace import Inputs
-from tests.helpers import rows_of
+from tests.helpers import opportunity_lines, rows_of
 from tests.test_plans import plan_text
 
 END = dt.date(2025, 9, 1)
@@ -222,6 +222,31 @@ def test_subtotals_hold_one_part_of_the_customers(spark, small):
     assert "REPARTITION_BY_NUM" in plan_text(jobs.subtotals_by_segment(spark, small))
 
 
+def scans(df) -> int:
+    return plan_text(df).count("ReadSchema")
+
+
+def test_customer_roll_up_reads_its_lines_three_times(spark, small):
+    """Once to rank customers, once for the texts of those shown and once for the totals."""
+    clean = Inputs(Tables(spark, small), shared=True).clean
+    assert scans(opportunities_due(clean, END, by_customer=True)) == 3
+
+
+def test_customer_roll_up_keeps_missing_texts_and_customers(spark):
+    lines = [
+        {"opportunity_id": 1, "project": "B", "customer": "X", "principal": None},
+        {"opportunity_id": 2, "project": "A", "customer": "X", "principal": None},
+        {"opportunity_id": 3, "project": "A", "customer": None, "final_customer": "Y"},
+        {"opportunity_id": 4, "project": "C", "customer": "Z", "value_usd": None},
+    ]
+    created = {"created_at": dt.datetime(2025, 9, 2)}
+    clean = clean_opportunities(opportunity_lines(spark, [line | created for line in lines]))
+    rows = opportunities_created(clean, Period.month(END), by_customer=True).collect()
+    shown = {r.customer: (r.rank, r.principals, r.projects, r.value_usd) for r in rows if not r.is_total}
+    assert shown == {"X": (1, "", "A/ B", 20), "Z": (2, "PR", "C", 0)}
+    assert [(r.n_rows, r.value_usd, r.kg) for r in rows if r.is_total] == [(4, 20, 3)]
+
+
 def test_cleaning_reads_the_lines_twice(spark, small):
     """Once to decide the rules for each key and once to apply the decisions, beside the count of hot keys."""
     cleaned = clean_opportunities(Tables(spark, small).raw_opportunities)
