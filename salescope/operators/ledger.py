Report packs: build what several reports start from once

Symptom: pack_period_and_quarter read the monthly ledger sums in full for twelve reports, and the cleaned opportunities up to nine times for one selection of them.
Evidence: Growth and decline rank the same sums per customer; declining, lost and growing customers start from the same kg; both windows of a report sum the same sales again.
Fix: The first report that needs such a table stores it for the pack, and the others read the stored, much smaller table. A report that runs alone works as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2656 -> 2397 s, shuffle 10.37 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 13.21 -> 8.67 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 11311 -> 8160 s, shuffle 67.82 -> 49.07 GB, spill 0.52 -> 0.26 GB, read 74.50 -> 49.32 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2078 -> 2219 s, shuffle 9.59 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 8.15 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -63,6 +63,7 @@ def lifetime_totals(sales_df: DataFrame) -> DataFrame:
 
 
 MONTHLY_KEYS = ("movement_type", "year", "month", "business_unit", "customer", "product_group", "principal", "segment")
+AMOUNTS = ("kg", "usd", "budget_kg", "budget_usd")
 
 
 def monthly_sums(ledger: DataFrame) -> DataFrame:
@@ -73,6 +74,14 @@ def monthly_sums(ledger: DataFrame) -> DataFrame:
     before they are summed: a task then holds the sums of its groups only.
     """
     used = ledger.where(F.col("movement_type").isin([*config.SALE_TYPES, config.BUDGET]))
-    amounts = ("kg", "usd", "budget_kg", "budget_usd")
-    dealt = deal(used.select(*MONTHLY_KEYS, *amounts), *MONTHLY_KEYS)
-    return dealt.groupBy(*MONTHLY_KEYS).agg(*[F.sum(a).cast(ledger.schema[a].dataType).alias(a) for a in amounts])
+    dealt = deal(used.select(*MONTHLY_KEYS, *AMOUNTS), *MONTHLY_KEYS)
+    return _summed(dealt, MONTHLY_KEYS)
+
+
+def principal_months(ledger: DataFrame) -> DataFrame:
+    """The ledger summed per month and principal: a few rows for reports that need neither customers nor products."""
+    return _summed(ledger, ("movement_type", "year", "month", "principal"))
+
+
+def _summed(ledger: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return ledger.groupBy(*keys).agg(*[F.sum(a).cast(ledger.schema[a].dataType).alias(a) for a in AMOUNTS])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,15 @@ from salescope.functions.expressions import bu_group, sorted_join
 DEC = "decimal(28,2)"
 
 
+#: Gives ``build(*args)``. A report takes the tables that other reports start from as well through such a function.
+Once = Callable[..., DataFrame]
+
+
+def alone(build: Callable[..., DataFrame], *args) -> DataFrame:
+    """Builds the table for one report only; :meth:`salescope.workspace.Inputs.once` shares it."""
+    return build(*args)
+
+
 def zero() -> Column:
     return F.lit(0).cast(DEC)
 

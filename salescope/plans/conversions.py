@@ -16,7 +16,7 @@ from salescope.operators.parts import deal
 from salescope.operators.pricing import USD, reprice
 from salescope.operators.ranking import with_total
 from salescope.period import Period
-from salescope.plans.common import DEC, principal_filter
+from salescope.plans.common import DEC, Once, alone, principal_filter
 
 
 def _chosen(principals=None, segment_group=None) -> Column:
@@ -27,12 +27,17 @@ def _pairs(sales: DataFrame, principals=None, segment_group=None) -> DataFrame:
     return first_purchase(sales.where(_chosen(principals, segment_group))).withColumnRenamed("lifetime_kg", "kg")
 
 
+def pairs_of_year(sales: DataFrame, year: int, principals=None, segment_group=None) -> DataFrame:
+    """Pairs first sold in one year, with their first month and lifetime kg."""
+    return _pairs(sales, principals, segment_group).where(F.year("first_month") == year)
+
+
 def converted_products(
     sales: DataFrame, latest_price: DataFrame, period: Period, principals=None, segment_group=None,
-    n: int = config.DEFAULT_N,
+    n: int = config.DEFAULT_N, once: Once = alone,
 ) -> DataFrame:
     """Pairs first sold in the period of the start year, lifetime kg repriced, top N by kg, with total."""
-    pairs = _pairs(sales, principals, segment_group)
+    pairs = once(pairs_of_year, sales, period.start.year, principals, segment_group)
     p = Period(period.start, period.end)
     first = pairs.where(p.dates("first_month", [period.start.year]))
     priced = reprice(first, latest_price)

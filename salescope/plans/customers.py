@@ -18,7 +18,9 @@ from salescope.functions.expressions import round_even
 from salescope.operators.ranking import top_k, with_total
 from salescope.operators.visits import visit_counts, with_visit_counts
 from salescope.period import Period
-from salescope.plans.common import DEC, principal_filter, zero, product_lists, sum_where, with_bu_group
+from salescope.plans.common import (
+    DEC, Once, alone, principal_filter, product_lists, sum_where, with_bu_group, zero,
+)
 
 CUSTOMER_COLUMNS = ["customer", "kg", "products"]
 
@@ -33,29 +35,40 @@ def _yearly_usd(sales: DataFrame, year: int, n_years: int, end_month: int | None
     return sales.where(cond).groupBy(*per).agg(*aggs)
 
 
-def _growth_table(sales: DataFrame, visits_folded: DataFrame, end: date, n: int, ascending: bool) -> DataFrame:
-    y = end.year
-    per = _yearly_usd(sales, y, 5, end.month).withColumn("delta", F.col("usd_y0") - F.col("usd_y1"))
+def usd_change(sales: DataFrame, end: date) -> DataFrame:
+    """USD to date of five years per customer, and the change since last year."""
+    return _yearly_usd(sales, end.year, 5, end.month).withColumn("delta", F.col("usd_y0") - F.col("usd_y1"))
+
+
+def _growth_table(
+    sales: DataFrame, visits_folded: DataFrame, end: date, n: int, ascending: bool, once: Once
+) -> DataFrame:
+    per = once(usd_change, sales, end)
     order = [F.col("delta").asc() if ascending else F.col("delta").desc(), F.col("customer").asc()]
     top = top_k(per, order, n)
-    out = with_visit_counts(top, visit_counts(visits_folded, end))
+    out = with_visit_counts(top, once(visit_counts, visits_folded, end))
     return out.select(
         "rank", "customer", "usd_y4", "usd_y3", "usd_y2", "usd_y1", "usd_y0", "delta", "calls", "visits"
     ).orderBy("rank")
 
 
-def top_growth_customers(sales: DataFrame, visits_folded: DataFrame, end: date, n: int = config.GROWTH_N) -> DataFrame:
+def top_growth_customers(
+    sales: DataFrame, visits_folded: DataFrame, end: date, n: int = config.GROWTH_N, once: Once = alone
+) -> DataFrame:
     """Customers whose year-to-date USD grew most against the prior year, with five years and contacts."""
-    return _growth_table(sales, visits_folded, end, n, ascending=False)
+    return _growth_table(sales, visits_folded, end, n, ascending=False, once=once)
 
 
-def top_decline_customers(sales: DataFrame, visits_folded: DataFrame, end: date, n: int = config.GROWTH_N) -> DataFrame:
+def top_decline_customers(
+    sales: DataFrame, visits_folded: DataFrame, end: date, n: int = config.GROWTH_N, once: Once = alone
+) -> DataFrame:
     """Customers whose year-to-date USD fell most against the prior year."""
-    return _growth_table(sales, visits_folded, end, n, ascending=True)
+    return _growth_table(sales, visits_folded, end, n, ascending=True, once=once)
 
 
 def dormant_customers(
-    sales: DataFrame, visits_folded: DataFrame, end: date, n: int = config.DEFAULT_N, ytd: bool = False
+    sales: DataFrame, visits_folded: DataFrame, end: date, n: int = config.DEFAULT_N, ytd: bool = False,
+    once: Once = alone,
 ) -> DataFrame:
     """Per BU group, customers with USD last year and none this year (whole years unless ``ytd``)."""
     y = end.year
@@ -63,7 +76,7 @@ def dormant_customers(
     per = _yearly_usd(grouped, y, 6, end.month if ytd else None, per=("bu_group", "customer"))
     kept = per.where((F.col("usd_y0") <= 0) & (F.col("usd_y1") > 0))
     top = top_k(kept, [F.col("usd_y1").desc(), F.col("customer").asc()], n, per=["bu_group"])
-    out = with_visit_counts(top, visit_counts(visits_folded, end))
+    out = with_visit_counts(top, once(visit_counts, visits_folded, end))
     return out.select(
         "bu_group", "rank", "customer", "usd_y5", "usd_y4", "usd_y3", "usd_y2", "usd_y1", "calls", "visits"
     )
@@ -87,27 +100,30 @@ def period_kg(sales: DataFrame, period: Period, principals=None) -> DataFrame:
     return per.withColumn("delta", (F.col("kg_y0") - F.col("kg_y1")).cast(DEC))
 
 
-def declining(sales: DataFrame, period: Period, principals=None) -> DataFrame:
-    per = period_kg(sales, period, principals)
+def declining(sales: DataFrame, period: Period, principals=None, once: Once = alone) -> DataFrame:
+    per = once(period_kg, sales, period, principals)
     return per.where((F.col("kg_y1") > 0) & (F.col("kg_y0") > 0) & (F.col("delta") < 0)).select(
         "customer", F.col("delta").alias("kg")
     )
 
 
-def lost(sales: DataFrame, period: Period, principals=None) -> DataFrame:
-    per = period_kg(sales, period, principals)
+def lost(sales: DataFrame, period: Period, principals=None, once: Once = alone) -> DataFrame:
+    per = once(period_kg, sales, period, principals)
     return per.where((F.col("kg_y1") > 0) & (F.col("kg_y0") == 0)).select("customer", F.col("delta").alias("kg"))
 
 
-def growing(sales: DataFrame, period: Period, principals=None) -> DataFrame:
-    per = period_kg(sales, period, principals)
+def growing(sales: DataFrame, period: Period, principals=None, once: Once = alone) -> DataFrame:
+    per = once(period_kg, sales, period, principals)
     return per.where((F.col("kg_y1") > 0) & (F.col("kg_y0") > 0) & (F.col("delta") > 0)).select(
         "customer", F.col("delta").alias("kg")
     )
 
 
 def activity_span(sales: DataFrame, period: Period, principals=None, kg_times_months: bool = False) -> DataFrame:
-    """Per customer over sales up to the end month: first month in Y, last month before Y, kg in Y."""
+    """Per customer over sales up to the end month: first month in Y, last month before Y, kg in Y.
+
+    Also the first month and the kg of all these sales.
+    """
     y = period.year
     s = _period_sales(sales, principals).where(
         (F.col("year") < y) | ((F.col("year") == y) & (F.col("month") <= period.end.month))
@@ -118,6 +134,8 @@ def activity_span(sales: DataFrame, period: Period, principals=None, kg_times_mo
         F.min(F.when(in_y, F.col("month_start"))).alias("first_in_y"),
         F.max(F.when(~in_y, F.col("month_start"))).alias("last_before_y"),
         kg.alias("kg"),
+        F.min("month_start").alias("first_month"),
+        F.coalesce(F.sum("kg"), zero()).alias("kg_all"),
         F.count_distinct(F.when(in_y, F.col("month_start"))).alias("_months"),
     )
     if kg_times_months:
@@ -126,8 +144,10 @@ def activity_span(sales: DataFrame, period: Period, principals=None, kg_times_mo
     return per.drop("_months")
 
 
-def reactivated(sales: DataFrame, period: Period, principals=None, kg_times_months: bool = False) -> DataFrame:
-    span = activity_span(sales, period, principals, kg_times_months)
+def reactivated(
+    sales: DataFrame, period: Period, principals=None, kg_times_months: bool = False, once: Once = alone
+) -> DataFrame:
+    span = once(activity_span, sales, period, principals, kg_times_months)
     keep = (
         F.col("first_in_y").isNotNull()
         & F.col("last_before_y").isNotNull()
@@ -137,17 +157,13 @@ def reactivated(sales: DataFrame, period: Period, principals=None, kg_times_mont
     return span.where(keep).select("customer", "kg")
 
 
-def new_customers(sales: DataFrame, period: Period, principals=None, include_start: bool = False) -> DataFrame:
-    y = period.year
-    s = _period_sales(sales, principals).where(
-        (F.col("year") < y) | ((F.col("year") == y) & (F.col("month") <= period.end.month))
-    )
-    per = s.groupBy("customer").agg(
-        F.min("month_start").alias("first_month"), F.coalesce(F.sum("kg"), zero()).alias("kg")
-    )
+def new_customers(
+    sales: DataFrame, period: Period, principals=None, include_start: bool = False, once: Once = alone
+) -> DataFrame:
+    span = once(activity_span, sales, period, principals, False)
     start = F.lit(period.start)
     keep = (F.col("first_month") >= start) if include_start else (F.col("first_month") > start)
-    return per.where(keep).select("customer", "kg")
+    return span.where(keep).select("customer", F.col("kg_all").alias("kg"))
 
 
 def _customer_table(
@@ -186,37 +202,42 @@ def _up_to_end(period: Period, principals):
     return principal_filter(principals) & (F.col("year") == y) & (F.col("month") <= period.end.month)
 
 
-def customers_declining(sales, period: Period, principals=None, n=config.DEFAULT_N, products=False):
+def customers_declining(
+    sales, period: Period, principals=None, n=config.DEFAULT_N, products=False, once: Once = alone
+):
     """Customers whose period kg fell from last year while staying positive; N most negative, total."""
-    return _customer_table(
-        declining(sales, period, principals), sales, n, False, products, _window_y(period, principals)
-    )
+    rows = declining(sales, period, principals, once)
+    return _customer_table(rows, sales, n, False, products, _window_y(period, principals))
 
 
-def customers_lost(sales, period: Period, principals=None, n=config.DEFAULT_N, products=False):
+def customers_lost(sales, period: Period, principals=None, n=config.DEFAULT_N, products=False, once: Once = alone):
     """Customers with period kg last year and exactly none this year; N largest losses, total."""
     window = principal_filter(principals) & (F.col("year") == period.year - 1)
-    return _customer_table(lost(sales, period, principals), sales, n, False, products, window)
+    return _customer_table(lost(sales, period, principals, once), sales, n, False, products, window)
 
 
-def customers_growing(sales, period: Period, principals=None, n=config.DEFAULT_N, products=False):
+def customers_growing(sales, period: Period, principals=None, n=config.DEFAULT_N, products=False, once: Once = alone):
     """Customers whose positive period kg grew from last year; N largest gains, total."""
-    return _customer_table(growing(sales, period, principals), sales, n, True, products, _window_y(period, principals))
+    rows = growing(sales, period, principals, once)
+    return _customer_table(rows, sales, n, True, products, _window_y(period, principals))
 
 
 def customers_reactivated(
-    sales, period: Period, principals=None, n=config.DEFAULT_N, products=False, kg_times_months=False
+    sales, period: Period, principals=None, n=config.DEFAULT_N, products=False, kg_times_months=False,
+    once: Once = alone,
 ):
     """Customers buying again in Y after more than 365 days without sales; N by kg in Y, total."""
     window = _up_to_end(period, principals)
-    rows = reactivated(sales, period, principals, kg_times_months)
+    rows = reactivated(sales, period, principals, kg_times_months, once)
     return _customer_table(rows, sales, n, True, products, window)
 
 
-def customers_new(sales, period: Period, principals=None, n=config.DEFAULT_N, products=False, include_start=False):
+def customers_new(
+    sales, period: Period, principals=None, n=config.DEFAULT_N, products=False, include_start=False, once: Once = alone
+):
     """Customers whose first-ever sale is after the period start; N by kg, total."""
     window = _up_to_end(period, principals)
-    rows = new_customers(sales, period, principals, include_start)
+    rows = new_customers(sales, period, principals, include_start, once)
     return _customer_table(rows, sales, n, True, products, window)
 
 

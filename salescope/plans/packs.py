@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope import config
+from salescope.operators.ledger import principal_months
 from salescope.period import Period
 from salescope.plans import conversions, customers, pipeline, samples, trends
-from salescope.plans.common import principal_filter
+from salescope.plans.common import Once, alone, principal_filter
 from salescope.plans.pipeline import active_principals
 from salescope.publishing import publish, published_folder
 from salescope.workspace import Inputs
@@ -25,14 +26,18 @@ from salescope.workspace import Inputs
 def management_members(inp: Inputs, end: date, n: int = config.DEFAULT_N) -> dict[str, DataFrame]:
     month = Period.month(end)
     out = {
-        "top_growth_customers": customers.top_growth_customers(inp.sales, inp.visits, end),
-        "top_decline_customers": customers.top_decline_customers(inp.sales, inp.visits, end),
-        "dormant_customers": customers.dormant_customers(inp.sales, inp.visits, end, n),
+        "top_growth_customers": customers.top_growth_customers(inp.sales, inp.visits, end, once=inp.once),
+        "top_decline_customers": customers.top_decline_customers(inp.sales, inp.visits, end, once=inp.once),
+        "dormant_customers": customers.dormant_customers(inp.sales, inp.visits, end, n, once=inp.once),
     }
     for by_customer, suffix in ((False, "_lines"), (True, "_by_customer")):
-        out["opportunities_due" + suffix] = pipeline.opportunities_due(inp.clean, end, n, by_customer)
-        out["opportunities_created" + suffix] = pipeline.opportunities_created(inp.clean, month, n, False, by_customer)
-        out["opportunities_won" + suffix] = pipeline.opportunities_won(inp.clean, month, n, False, by_customer)
+        out["opportunities_due" + suffix] = pipeline.opportunities_due(inp.clean, end, n, by_customer, inp.once)
+        out["opportunities_created" + suffix] = pipeline.opportunities_created(
+            inp.clean, month, n, False, by_customer, inp.once
+        )
+        out["opportunities_won" + suffix] = pipeline.opportunities_won(
+            inp.clean, month, n, False, by_customer, inp.once
+        )
     return out
 
 
@@ -52,11 +57,11 @@ def principal_quarterly_members(
         "rejected_projects": pipeline.rejected_projects(c, lp, quarter, principals, None, n),
         "converted_products": conversions.converted_products(s, lp, quarter, principals, None, n),
         "purchases_vs_budget": trends.purchases_vs_budget(inp.purchases, period, principals, purchase_budget),
-        "customers_declining": customers.customers_declining(s, period, principals, n, products=True),
-        "customers_lost": customers.customers_lost(s, period, principals, n, products=True),
-        "customers_growing": customers.customers_growing(s, period, principals, n, products=True),
-        "customers_reactivated": customers.customers_reactivated(s, period, principals, n, products=True),
-        "customers_new": customers.customers_new(s, period, principals, n, products=True),
+        "customers_declining": customers.customers_declining(s, period, principals, n, products=True, once=inp.once),
+        "customers_lost": customers.customers_lost(s, period, principals, n, products=True, once=inp.once),
+        "customers_growing": customers.customers_growing(s, period, principals, n, products=True, once=inp.once),
+        "customers_reactivated": customers.customers_reactivated(s, period, principals, n, products=True, once=inp.once),
+        "customers_new": customers.customers_new(s, period, principals, n, products=True, once=inp.once),
         "open_opportunities_full": pipeline.open_opportunities(c, lp, period, principals, False, None, n),
         "open_opportunities_due": pipeline.open_opportunities(c, lp, period, principals, True, None, n),
         "open_stage_mix_full": pipeline.open_stage_mix(c, period, principals, False),
@@ -112,26 +117,33 @@ CUSTOM_ORDER = (
 def custom_members(
     inp: Inputs, selection: Iterable[str], period: Period, principals=None, n: int = config.DEFAULT_N,
     as_of: datetime = config.DEFAULT_AS_OF, products: bool = False, due_in_y: bool = False, app_group=None,
-    purchase_budget=None,
+    purchase_budget=None, once: Once = alone,
 ) -> dict[str, DataFrame]:
-    """The chosen reports with one set of parameters, in the fixed order of ``CUSTOM_ORDER``."""
+    """The chosen reports with one set of parameters, in the fixed order of ``CUSTOM_ORDER``.
+
+    With ``inp.once``, reports that start from the same table of a shared input compute it once.
+    """
     chosen = set(selection)
     unknown = chosen - set(CUSTOM_ORDER)
     if unknown:
         raise ValueError(f"unknown reports: {sorted(unknown)}")
     end = period.end
     build = {
-        "top_growth_customers": lambda: customers.top_growth_customers(inp.sales, inp.visits, end),
-        "top_decline_customers": lambda: customers.top_decline_customers(inp.sales, inp.visits, end),
-        "dormant_customers": lambda: customers.dormant_customers(inp.sales, inp.visits, end, n),
-        "opportunities_due": lambda: pipeline.opportunities_due(inp.clean, end, n),
-        "opportunities_due_by_customer": lambda: pipeline.opportunities_due(inp.clean, end, n, by_customer=True),
-        "opportunities_created": lambda: pipeline.opportunities_created(inp.clean, period, n),
+        "top_growth_customers": lambda: customers.top_growth_customers(inp.sales, inp.visits, end, once=once),
+        "top_decline_customers": lambda: customers.top_decline_customers(inp.sales, inp.visits, end, once=once),
+        "dormant_customers": lambda: customers.dormant_customers(inp.sales, inp.visits, end, n, once=once),
+        "opportunities_due": lambda: pipeline.opportunities_due(inp.clean, end, n, once=once),
+        "opportunities_due_by_customer": lambda: pipeline.opportunities_due(
+            inp.clean, end, n, by_customer=True, once=once
+        ),
+        "opportunities_created": lambda: pipeline.opportunities_created(inp.clean, period, n, once=once),
         "opportunities_created_by_customer": lambda: pipeline.opportunities_created(
-            inp.clean, period, n, by_customer=True
+            inp.clean, period, n, by_customer=True, once=once
+        ),
+        "opportunities_won": lambda: pipeline.opportunities_won(inp.clean, period, n, once=once),
+        "opportunities_won_by_customer": lambda: pipeline.opportunities_won(
+            inp.clean, period, n, by_customer=True, once=once
         ),
-        "opportunities_won": lambda: pipeline.opportunities_won(inp.clean, period, n),
-        "opportunities_won_by_customer": lambda: pipeline.opportunities_won(inp.clean, period, n, by_customer=True),
         "sample_status_summary": lambda: samples.sample_status_summary(inp.clean, inp.raw, period),
         "sample_wait_aging": lambda: samples.sample_wait_aging(inp.clean, inp.raw, period, as_of),
         "sample_sent_aging": lambda: samples.sample_sent_aging(inp.clean, inp.raw, period, as_of),
@@ -141,12 +153,24 @@ def custom_members(
         "purchases_three_year": lambda: trends.purchases_three_year(
             inp.purchases, period, principals, purchase_budget
         ),
-        "sales_three_year_vs_budget": lambda: trends.sales_three_year_vs_budget(inp.ledger, period, principals),
-        "customers_declining": lambda: customers.customers_declining(inp.sales, period, principals, n, products),
-        "customers_lost": lambda: customers.customers_lost(inp.sales, period, principals, n, products),
-        "customers_growing": lambda: customers.customers_growing(inp.sales, period, principals, n, products),
-        "customers_reactivated": lambda: customers.customers_reactivated(inp.sales, period, principals, n, products),
-        "customers_new": lambda: customers.customers_new(inp.sales, period, principals, n, products),
+        "sales_three_year_vs_budget": lambda: trends.sales_three_year_vs_budget(
+            inp.ledger if once is alone else once(principal_months, inp.ledger), period, principals
+        ),
+        "customers_declining": lambda: customers.customers_declining(
+            inp.sales, period, principals, n, products, once=once
+        ),
+        "customers_lost": lambda: customers.customers_lost(
+            inp.sales, period, principals, n, products, once=once
+        ),
+        "customers_growing": lambda: customers.customers_growing(
+            inp.sales, period, principals, n, products, once=once
+        ),
+        "customers_reactivated": lambda: customers.customers_reactivated(
+            inp.sales, period, principals, n, products, once=once
+        ),
+        "customers_new": lambda: customers.customers_new(
+            inp.sales, period, principals, n, products, once=once
+        ),
         "new_projects_yoy": lambda: pipeline.new_projects_yoy(inp.clean, period, principals, app_group),
         "open_opportunities": lambda: pipeline.open_opportunities(
             inp.clean, inp.latest_price, period, principals, due_in_y, app_group, n
@@ -160,7 +184,7 @@ def custom_members(
             inp.clean, inp.latest_price, period, principals, app_group, n
         ),
         "converted_products": lambda: conversions.converted_products(
-            inp.sales, inp.latest_price, period, principals, app_group, n
+            inp.sales, inp.latest_price, period, principals, app_group, n, once
         ),
         "conversions_by_quarter": lambda: conversions.conversions_by_quarter(inp.sales, period, principals, app_group),
         "product_watchlist": lambda: pipeline.product_watchlist(inp.clean, inp.latest_price),
@@ -255,7 +279,7 @@ def windowed_members(
             due = name in ("open_opportunities_due", "open_stage_mix_due")
             report = name.removesuffix("_due") if due else report
             dates = Period.quarter_ending(period.end) if window == "quarter" else period
-            out[name, window] = custom_members(inp, [report], dates, due_in_y=due, **options)[report]
+            out[name, window] = custom_members(inp, [report], dates, due_in_y=due, once=inp.once, **options)[report]
     return out
 
 

@@ -17,7 +17,7 @@ from salescope.functions.expressions import application_group, share, sorted_joi
 from salescope.operators.pricing import USD, reprice
 from salescope.operators.ranking import top_k, with_total
 from salescope.period import Period, created_by, in_year
-from salescope.plans.common import DEC, principal_filter, with_bu_group
+from salescope.plans.common import DEC, Once, alone, principal_filter, with_bu_group
 
 def _line_order(measure: str) -> list:
     """Largest ``measure`` first (NULL last), then the opportunity id, then the rest of the key as tie-break."""
@@ -128,27 +128,31 @@ def won_rows(clean: DataFrame, period: Period, use_period: bool = False) -> Data
     return clean.where((F.col("stage") == F.lit("won")) & p.timestamps("closed_at", [p.year]))
 
 
-def opportunities_due(clean: DataFrame, end: date, n: int = config.DEFAULT_N, by_customer: bool = False) -> DataFrame:
+def opportunities_due(
+    clean: DataFrame, end: date, n: int = config.DEFAULT_N, by_customer: bool = False, once: Once = alone
+) -> DataFrame:
     """Per BU group, open opportunities expected to close in the end month's year."""
-    rows = due_rows(clean, end)
+    rows = once(due_rows, clean, end)
     return _management_by_customer(rows, n) if by_customer else _management_lines(rows, n, with_close=True)
 
 
 def opportunities_created(
-    clean: DataFrame, period: Period, n: int = config.DEFAULT_N, use_period: bool = False, by_customer: bool = False
+    clean: DataFrame, period: Period, n: int = config.DEFAULT_N, use_period: bool = False, by_customer: bool = False,
+    once: Once = alone,
 ) -> DataFrame:
     """Per BU group, opportunities of any status created in the end month (or the period)."""
-    rows = created_rows(clean, period, use_period)
+    rows = once(created_rows, clean, period, use_period)
     return _management_by_customer(
         rows, n, with_close=True
     ) if by_customer else _management_lines(rows, n, with_close=True)
 
 
 def opportunities_won(
-    clean: DataFrame, period: Period, n: int = config.DEFAULT_N, use_period: bool = False, by_customer: bool = False
+    clean: DataFrame, period: Period, n: int = config.DEFAULT_N, use_period: bool = False, by_customer: bool = False,
+    once: Once = alone,
 ) -> DataFrame:
     """Per BU group, won opportunities closed in the end month (or the period)."""
-    rows = won_rows(clean, period, use_period)
+    rows = once(won_rows, clean, period, use_period)
     return _management_by_customer(rows, n) if by_customer else _management_lines(rows, n, with_close=False)
 
 

@@ -9,9 +9,10 @@ reads only the columns and rows of them that it needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from salescope import config
 from salescope.operators import ledger as ledger_ops
@@ -22,18 +23,36 @@ from salescope.session import has_shared_root, materialize, stored
 from salescope.sources.tables import Tables
 
 
+def _same(a, b) -> bool:
+    """Whether two arguments are equal; tables and columns are only if they are one object."""
+    return a is b or not isinstance(a, (Column, DataFrame)) and not isinstance(b, (Column, DataFrame)) and a == b
+
+
 class Inputs:
     def __init__(self, tables: Tables, rules: config.CleaningRules = config.DEFAULT_RULES, shared: bool = False):
         self.tables = tables
         self.rules = rules
         self.shared = shared
         self.spark = tables.spark
+        self._built: list[tuple[tuple, DataFrame]] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.shared:
             return df
         return stored(df, "inputs") if has_shared_root(self.spark) else materialize(df)
 
+    def once(self, build: Callable[..., DataFrame], *args) -> DataFrame:
+        """``build(*args)``, stored with shared inputs, so that all reports which ask for it compute it once."""
+        if not self.shared:
+            return build(*args)
+        asked = (build, *args)
+        for known, table in self._built:
+            if len(known) == len(asked) and all(_same(a, b) for a, b in zip(known, asked)):
+                return table
+        table = self._keep(build(*args))
+        self._built.append((asked, table))
+        return table
+
     @cached_property
     def sales(self) -> DataFrame:
         return ledger_ops.sales(self.ledger)

@@ -226,6 +226,31 @@ def scans(df) -> int:
     return plan_text(df).count("ReadSchema")
 
 
+def test_reports_that_start_from_the_same_table_build_it_once(spark, small):
+    """Members of one pack read small tables that were made in one pass; the ledger's sums are not read for each."""
+    inp = Inputs(Tables(spark, small), shared=True)
+    chosen = [(name, "period") for name in packs.PERIOD_ONLY]
+    chosen += [("top_growth_customers", "none"), ("top_decline_customers", "none")]
+    both = ("converted_products", "sales_three_year_vs_budget")
+    chosen += [(name, window) for name in both for window in ("period", "quarter")]
+    members = packs.windowed_members(inp, chosen, Period.year_to_date(END))
+    sums = set(inp.ledger.inputFiles())
+    assert all(not sums & set(table.inputFiles()) for table in members.values())
+
+
+def test_shared_tables_are_kept_apart_by_what_they_are_built_from(spark, small):
+    inp = Inputs(Tables(spark, small), shared=True)
+    rows = spark.range(3)
+    first = inp.once(added, rows, 1, F.col("id") > 0)
+    assert inp.once(added, rows, 2, F.col("id") > 0) is not first
+    chosen = F.col("id") > 1
+    assert inp.once(added, rows, 1, chosen) is inp.once(added, rows, 1, chosen) is not first
+
+
+def added(rows, add, chosen):
+    return rows.where(chosen).select(F.col("id") + add)
+
+
 def test_customer_roll_up_reads_its_lines_three_times(spark, small):
     """Once to rank customers, once for the texts of those shown and once for the totals."""
     clean = Inputs(Tables(spark, small), shared=True).clean
