Quarterly principal pack: find the products of all listed customers in one pass

Symptom: pack_principal_quarterly scanned the monthly ledger sums ten times for its five customer reports.
Evidence: Each report scanned them once for its customers and once more for the product groups that these bought.
Fix: One pass stores the recent sales of all customers that the five reports show, and each report makes its lists from those. The reports also share their sums per customer since the change before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2238 -> 2068 s, shuffle 7.62 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 6.32 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 8155 -> 7527 s, shuffle 49.06 -> 39.98 GB, spill 0.52 -> 0.78 GB, read 55.06 -> 36.16 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1823 -> 1901 s, shuffle 7.20 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 5.87 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -171,9 +171,10 @@ def _customer_table(
     sales: DataFrame,
     n: int,
     descending: bool,
-    products: bool,
+    products: bool | DataFrame,
     product_window,
 ) -> DataFrame:
+    """Top N and total; ``products`` adds the product groups bought, from ``sales`` or from the sales given there."""
     order = [F.col("kg").desc() if descending else F.col("kg").asc(), F.col("customer").asc()]
     out = with_total(
         rows.withColumn("products", F.lit(None).cast("string")),
@@ -186,12 +187,17 @@ def _customer_table(
     )
     if products:
         lines = out.where(~F.col("is_total"))
-        lists = product_lists(sales, lines, product_window)
+        lists = product_lists(products if isinstance(products, DataFrame) else sales, lines, product_window)
         with_lists = lines.drop("products").join(lists, "customer", "left")
         out = with_lists.select(*out.columns).unionByName(out.where(F.col("is_total")))
     return out.select("rank", "is_total", "customer", "kg", "n_rows", "products")
 
 
+def recent_sales(sales: DataFrame, customers: DataFrame, year: int) -> DataFrame:
+    """Sales of a few ``customers`` since the year before ``year``: all that their product lists are made from."""
+    return sales.where(F.col("year") >= year - 1).join(customers.distinct(), "customer", "left_semi")
+
+
 def _window_y(period: Period, principals):
     y = period.year
     return principal_filter(principals) & period.months("year", "month", [y])

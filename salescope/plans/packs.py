@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ def principal_quarterly_members(
     quarter = Period.quarter_ending(end)
     period = Period.year_to_date(end)
     c, lp, s = inp.clean, inp.latest_price, inp.sales
+    movements = {
+        "customers_declining": customers.customers_declining,
+        "customers_lost": customers.customers_lost,
+        "customers_growing": customers.customers_growing,
+        "customers_reactivated": customers.customers_reactivated,
+        "customers_new": customers.customers_new,
+    }
+    # One pass over the sales finds those of all customers that the five reports show.
+    shown = [report(s, period, principals, n, once=inp.once).select("customer") for report in movements.values()]
+    recent = inp.once(customers.recent_sales, s, reduce(DataFrame.union, shown), period.year) if inp.shared else True
     return {
         "purchases_three_year": trends.purchases_three_year(inp.purchases, quarter, principals, purchase_budget),
         "sales_three_year_vs_budget": trends.sales_three_year_vs_budget(inp.ledger, quarter, principals),
@@ -57,11 +68,10 @@ def principal_quarterly_members(
         "rejected_projects": pipeline.rejected_projects(c, lp, quarter, principals, None, n),
         "converted_products": conversions.converted_products(s, lp, quarter, principals, None, n),
         "purchases_vs_budget": trends.purchases_vs_budget(inp.purchases, period, principals, purchase_budget),
-        "customers_declining": customers.customers_declining(s, period, principals, n, products=True, once=inp.once),
-        "customers_lost": customers.customers_lost(s, period, principals, n, products=True, once=inp.once),
-        "customers_growing": customers.customers_growing(s, period, principals, n, products=True, once=inp.once),
-        "customers_reactivated": customers.customers_reactivated(s, period, principals, n, products=True, once=inp.once),
-        "customers_new": customers.customers_new(s, period, principals, n, products=True, once=inp.once),
+        **{
+            name: report(s, period, principals, n, products=recent, once=inp.once)
+            for name, report in movements.items()
+        },
         "open_opportunities_full": pipeline.open_opportunities(c, lp, period, principals, False, None, n),
         "open_opportunities_due": pipeline.open_opportunities(c, lp, period, principals, True, None, n),
         "open_stage_mix_full": pipeline.open_stage_mix(c, period, principals, False),

@@ -251,6 +251,17 @@ def added(rows, add, chosen):
     return rows.where(chosen).select(F.col("id") + add)
 
 
+def test_product_lists_of_a_pack_look_at_the_sales_once(spark, small):
+    shared, alone = (Inputs(Tables(spark, small), shared=flag) for flag in (True, False))
+    alone.clean, alone.latest_price = shared.clean, shared.latest_price
+    members, expected = (packs.principal_quarterly_members(inp, END) for inp in (shared, alone))
+    sums = set(shared.ledger.inputFiles())
+    for name in packs.PERIOD_ONLY:
+        assert not sums & set(members[name].inputFiles()), name
+        assert members[name].dtypes == expected[name].dtypes
+        assert rows_of(members[name]) == rows_of(expected[name]), name
+
+
 def test_customer_roll_up_reads_its_lines_three_times(spark, small):
     """Once to rank customers, once for the texts of those shown and once for the totals."""
     clean = Inputs(Tables(spark, small), shared=True).clean
